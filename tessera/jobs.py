@@ -10,11 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans import quality, shop_reports
+from tessera.functions import standardize
+from tessera.functions.parse import parse_timestamp
+from tessera.operators import forecast as forecasting
+from tessera.operators import profiling
+from tessera.operators.dedup import drop_exact_duplicates
+from tessera.plans import identity, music, quality, shop_reports
 from tessera.plans.shop_contracts import DEFAULT_AS_OF
 from tessera.plans.shop_etl import ShopLoad, standardize_customers
 from tessera.plans.warehouse import StarSchema
-from tessera.sources.tables import read_shop_tables, read_table
+from tessera.sources.tables import SHOP_COLUMNS, SHOP_TABLES, read_shop_tables, read_table
 
 _LOADS: dict[tuple, tuple[ShopLoad, StarSchema]] = {}
 
@@ -198,3 +203,229 @@ def revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue series per product category and currency."""
     star = star_schema(spark, data_dir)
     return shop_reports.revenue_series(star.fact_orders, star.dim_product, star.dim_date)
+
+
+# -- cleaning of single columns -------------------------------------------
+
+def _distinct_raw(spark: SparkSession, data_dir: str, table: str, column: str, out: str) -> DataFrame:
+    raw = read_table(spark, data_dir, table)
+    return raw.select(F.col(column).alias(out)).where(F.col(out).isNotNull()).distinct()
+
+
+def clean_phone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """raw_phone, phone for every distinct raw customer phone."""
+    d = _distinct_raw(spark, data_dir, "shop_customers", "phone", "raw_phone")
+    return d.select("raw_phone", standardize.clean_phone("raw_phone").alias("phone"))
+
+
+def clean_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """raw_city, city for every distinct raw customer city."""
+    d = _distinct_raw(spark, data_dir, "shop_customers", "city", "raw_city")
+    return d.select("raw_city", standardize.clean_city("raw_city").alias("city"))
+
+
+def clean_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """raw_name, full_name for every distinct raw customer name."""
+    d = _distinct_raw(spark, data_dir, "shop_customers", "full_name", "raw_name")
+    return d.select("raw_name", standardize.clean_name("raw_name").alias("full_name"))
+
+
+def clean_email(spark: SparkSession, data_dir: str) -> DataFrame:
+    """raw_email, email for every distinct raw customer email."""
+    d = _distinct_raw(spark, data_dir, "shop_customers", "email", "raw_email")
+    return d.select("raw_email", standardize.clean_email("raw_email").alias("email"))
+
+
+def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """raw_text, parsed for every distinct raw timestamp text of the shop sources."""
+    parts = [_distinct_raw(spark, data_dir, t, c, "raw_text") for t, c in (
+        ("shop_customers", "created_at"), ("shop_orders", "order_timestamp"),
+        ("shop_payments", "payment_timestamp"), ("shop_events", "event_timestamp"))]
+    texts = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3]).distinct()
+    return texts.select("raw_text", parse_timestamp("raw_text").alias("parsed"))
+
+
+def contract_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw products with every column typed by the product contract."""
+    load = ShopLoad({"products": read_table(spark, data_dir, "shop_products")}, cache=False)
+    contract = load.contract("products")
+    ann = load.annotated("products")
+    return ann.select(*[F.col(f"_typed_{f.name}").cast(f.dtype).alias(f.name) for f in contract.fields])
+
+
+def fold_homoglyphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """raw_name, folded_name for every distinct raw product name."""
+    return identity.fold_product_names(read_table(spark, data_dir, "shop_products"))
+
+
+def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """song_id, duration_ms with missing durations set to the mean duration."""
+    return music.impute_mean(read_table(spark, data_dir, "songs"))
+
+
+# -- music ----------------------------------------------------------------
+
+def _music(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, n) for n in names]
+
+
+def dedup_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per listen_id of the play log."""
+    (listens,) = _music(spark, data_dir, "listens")
+    return music.distinct_plays(listens).select("listen_id", "user_id", "song_id", "listen_time", "region")
+
+
+def monthly_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays with a known song per calendar month."""
+    (listens,) = _music(spark, data_dir, "listens")
+    return music.monthly_listens(listens)
+
+
+def genre_region_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per genre and region."""
+    listens, songs, song_genres = _music(spark, data_dir, "listens", "songs", "song_genres")
+    return music.genre_region_listens(listens, songs, song_genres)
+
+
+def song_play_percent_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every played song with its plays and percent rank."""
+    (listens,) = _music(spark, data_dir, "listens")
+    return music.song_play_percent_rank(listens)
+
+
+def top_percentile_artist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist credited on the most top-20% songs."""
+    listens, song_artists, artists = _music(spark, data_dir, "listens", "song_artists", "artists")
+    return music.top_percentile_artist(listens, song_artists, artists)
+
+
+def top_album_in_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Album with the most plays of Rock songs."""
+    t = _music(spark, data_dir, "listens", "songs", "albums", "artists", "song_genres")
+    return music.top_album_in_genre(*t)
+
+
+def top_collab_album(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Album with the most collaboration songs."""
+    t = _music(spark, data_dir, "song_artists", "songs", "albums", "artists")
+    return music.top_collab_album(*t)
+
+
+def correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of song duration and distinct plays."""
+    songs, listens = _music(spark, data_dir, "songs", "listens")
+    return music.duration_play_correlation(songs, listens)
+
+
+# -- profiles -------------------------------------------------------------
+
+_TOKEN_SOURCES = ("customers", "payments", "products")
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of every column of the five shop sources after exact-duplicate removal."""
+    raw = read_shop_tables(spark, data_dir)
+    parts = [profiling.column_profile(drop_exact_duplicates(raw[s]), SHOP_TABLES[s]) for s in raw]
+    return _union(parts)
+
+
+def column_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of the play log with approximate distinct counts."""
+    return profiling.column_profile(read_table(spark, data_dir, "listens"), "listens", approximate=True)
+
+
+def null_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored nulls and text read as missing per column of the raw shop sources."""
+    raw = read_shop_tables(spark, data_dir)
+    return _union([profiling.null_census(raw[s], SHOP_TABLES[s], s in _TOKEN_SOURCES) for s in raw])
+
+
+def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequencies of the enumerated shop columns and the play log's region."""
+    spec = [("shop_events", ["event_type"]), ("shop_orders", ["status", "currency"]),
+            ("shop_payments", ["payment_method", "currency"]), ("listens", ["region"])]
+    return _union([profiling.value_counts(read_table(spark, data_dir, t), t, cols) for t, cols in spec])
+
+
+def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """count, mean, std, min, quartiles, max of clean order quantity and unit price."""
+    return profiling.numeric_summary(shop_load(spark, data_dir).clean("orders"), ["quantity", "unit_price"])
+
+
+def quarantine_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column profile of the payments rejected by validation."""
+    rejected = shop_load(spark, data_dir).validated("payments").where(~F.col("valid"))
+    return profiling.column_profile(rejected.select(*SHOP_COLUMNS["payments"]), "payment_quarantine")
+
+
+# -- entity resolution ----------------------------------------------------
+
+def id_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user id mapped to the smallest id of its chain of changes."""
+    return identity.id_chains(read_table(spark, data_dir, "id_changes"))
+
+
+def listens_by_resolved_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per listener after merging changed user ids."""
+    chains = identity.id_chains(read_table(spark, data_dir, "id_changes"))
+    return identity.listens_by_resolved_user(read_table(spark, data_dir, "listens"), chains)
+
+
+def homoglyph_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product rows grouped by their look-alike-folded names."""
+    return identity.homoglyph_groups(read_table(spark, data_dir, "shop_products"))
+
+
+def symmetric_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unordered pairs of products with the same name and category."""
+    return identity.symmetric_pairs(read_table(spark, data_dir, "shop_products"))
+
+
+def customer_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of clean customers with equal standardised name and city."""
+    return identity.customer_duplicate_pairs(shop_load(spark, data_dir).clean("customers"))
+
+
+# -- forecasting ----------------------------------------------------------
+
+def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly plays per main artist."""
+    listens, songs, albums = _music(spark, data_dir, "listens", "songs", "albums")
+    return music.artist_monthly_series(listens, songs, albums)
+
+
+def future_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History months and the next twelve month starts of every artist series."""
+    return forecasting.future_calendar(monthly_series(spark, data_dir))
+
+
+def forecast_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasting.forecast_series(monthly_series(spark, data_dir))
+
+
+def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next twelve months of every artist series: series_id, ds, yhat, trend, yearly."""
+    return forecast_all(spark, data_dir).where("is_future").select("series_id", "ds", "yhat", "trend", "yearly")
+
+
+def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted and predicted values of every artist series split into trend and yearly parts."""
+    return forecast_all(spark, data_dir).select("series_id", "ds", "is_future", "trend", "yearly", "yhat")
+
+
+def forecast_mape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-sample mean absolute percentage error of every artist series."""
+    return forecasting.in_sample_mape(forecast_all(spark, data_dir))
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next twelve months of every category and currency revenue series."""
+    return (forecasting.forecast_series(revenue_series(spark, data_dir)).where("is_future")
+            .select("series_id", "ds", "yhat", "trend", "yearly"))
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
