@@ -136,3 +136,17 @@ def numeric_summary(df: DataFrame, columns: list[str]) -> DataFrame:
         parts.append(joined.select(F.lit(c).alias("column_name"), F.col("count").cast("bigint"), "mean",
                                    "std", "min", *quantiles, "max"))
     return _union(parts)
+
+
+# Reference SQL (DuckDB dialect) for the profiles of the shop sources and logs.
+
+SHOP_VALUE_COUNTS_SQL = """
+SELECT 'shop_events' AS table_name, 'event_type' AS column_name, event_type AS value, count(*) AS count
+  FROM shop_events WHERE event_type IS NOT NULL GROUP BY 3
+UNION ALL SELECT 'shop_orders', 'status', status, count(*) FROM shop_orders WHERE status IS NOT NULL GROUP BY 3
+UNION ALL SELECT 'shop_orders', 'currency', currency, count(*) FROM shop_orders WHERE currency IS NOT NULL GROUP BY 3
+UNION ALL SELECT 'shop_payments', 'payment_method', payment_method, count(*) FROM shop_payments
+  WHERE payment_method IS NOT NULL GROUP BY 3
+UNION ALL SELECT 'shop_payments', 'currency', currency, count(*) FROM shop_payments WHERE currency IS NOT NULL GROUP BY 3
+UNION ALL SELECT 'listens', 'region', region, count(*) FROM listens WHERE region IS NOT NULL GROUP BY 3
+"""

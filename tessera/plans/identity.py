@@ -74,3 +74,42 @@ def customer_duplicate_pairs(clean_customers: DataFrame) -> DataFrame:
     """id1 < id2, full_name, city: clean customers equal on standardised name and city."""
     rows = clean_customers.select("customer_id", "full_name", "city")
     return _pairs(rows, "customer_id", ["full_name", "city"]).select("id1", "id2", "full_name", "city")
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+
+FOLD_PRODUCT_NAMES_SQL = """
+SELECT DISTINCT product_name AS raw_name,
+       translate(product_name, 'аосерхуікТВНМАОСЕ', 'aocepxyikTBHMAOCE') AS folded_name
+FROM shop_products WHERE product_name IS NOT NULL
+"""
+
+HOMOGLYPH_GROUPS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM shop_products),
+f AS (SELECT product_id, translate(product_name, 'аосерхуікТВНМАОСЕ', 'aocepxyikTBHMAOCE') AS name FROM d),
+g AS (SELECT name, CAST(row_number() OVER (ORDER BY name) - 1 AS BIGINT) AS group_id
+      FROM (SELECT DISTINCT name FROM f WHERE name IS NOT NULL))
+SELECT f.product_id, f.name, g.group_id FROM f LEFT JOIN g USING (name)
+"""
+
+SYMMETRIC_PAIRS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM shop_products),
+t AS (SELECT DISTINCT
+        CASE WHEN regexp_full_match(trim(product_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(product_id) AS BIGINT) END AS pid,
+        product_name, category FROM d)
+SELECT DISTINCT a.pid AS id1, b.pid AS id2, a.category
+FROM t a JOIN t b ON a.product_name IS NOT DISTINCT FROM b.product_name
+                 AND a.category IS NOT DISTINCT FROM b.category AND a.pid < b.pid
+WHERE a.pid IS NOT NULL AND b.pid IS NOT NULL
+"""
+
+ID_CHAINS_SQL = """
+WITH RECURSIVE e AS (
+    SELECT id AS a, new_id AS b FROM id_changes WHERE new_id IS NOT NULL
+    UNION SELECT new_id, id FROM id_changes WHERE new_id IS NOT NULL),
+v AS (SELECT id FROM id_changes UNION SELECT new_id FROM id_changes WHERE new_id IS NOT NULL),
+r(id, lbl) AS (
+    SELECT id, id FROM v
+    UNION SELECT e.a, r.lbl FROM r JOIN e ON e.b = r.id WHERE r.lbl < e.a)
+SELECT id, min(lbl) AS new_id FROM r GROUP BY id
+"""

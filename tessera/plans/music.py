@@ -148,3 +148,87 @@ def artist_monthly_series(listens: DataFrame, songs: DataFrame, albums: DataFram
     return (per_song_month.join(owner, "song_id")
             .groupBy(F.col("artist_id").alias("series_id"), "ds")
             .agg(F.sum("_plays").cast("bigint").alias("y")))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+
+DEDUP_LISTENS_SQL = """
+SELECT DISTINCT listen_id, user_id, song_id, listen_time, region FROM listens
+"""
+
+MONTHLY_LISTENS_SQL = """
+WITH p AS (SELECT DISTINCT listen_id, song_id, listen_time FROM listens)
+SELECT strftime(listen_time, '%Y-%m') AS year_month, count(song_id) AS total_listens
+FROM p GROUP BY 1
+"""
+
+GENRE_REGION_LISTENS_SQL = """
+WITH p AS (SELECT DISTINCT listen_id, song_id, region FROM listens WHERE song_id IS NOT NULL),
+g AS (SELECT DISTINCT song_id, genre_name FROM song_genres)
+SELECT g.genre_name AS genre, p.region, count(*) AS total_listens
+FROM p JOIN g USING (song_id)
+WHERE p.song_id IN (SELECT song_id FROM songs)
+GROUP BY 1, 2
+"""
+
+SONG_PLAY_PERCENT_RANK_SQL = """
+WITH p AS (SELECT DISTINCT listen_id, song_id, listen_time FROM listens WHERE song_id IS NOT NULL),
+s AS (SELECT song_id, count(listen_time) AS plays FROM p GROUP BY song_id)
+SELECT song_id, plays,
+       CASE WHEN count(*) OVER () = 1 THEN 0.0
+            ELSE (rank() OVER (ORDER BY plays DESC) - 1) / (count(*) OVER () - 1) END AS pr
+FROM s
+"""
+
+TOP_PERCENTILE_ARTIST_SQL = """
+WITH p AS (SELECT DISTINCT listen_id, song_id, listen_time FROM listens WHERE song_id IS NOT NULL),
+s AS (SELECT song_id, count(listen_time) AS plays FROM p GROUP BY song_id),
+r AS (SELECT song_id, CASE WHEN count(*) OVER () = 1 THEN 0.0
+            ELSE (rank() OVER (ORDER BY plays DESC) - 1) / (count(*) OVER () - 1) END AS pr FROM s),
+c AS (SELECT DISTINCT sa.song_id, a.name FROM song_artists sa JOIN artists a USING (artist_id)
+      WHERE sa.song_id IN (SELECT song_id FROM r WHERE pr <= 0.2))
+SELECT name AS artist, count(DISTINCT song_id) AS top_songs FROM c
+GROUP BY name ORDER BY top_songs DESC, artist LIMIT 1
+"""
+
+TOP_ALBUM_IN_GENRE_SQL = """
+WITH p AS (SELECT DISTINCT listen_id, song_id FROM listens
+           WHERE listen_time IS NOT NULL AND song_id IN
+             (SELECT song_id FROM song_genres WHERE genre_name = 'Rock'))
+SELECT al.title AS album, ar.name AS artist, count(*) AS listens
+FROM p JOIN songs s USING (song_id) JOIN albums al ON al.album_id = s.album_id
+JOIN artists ar ON ar.artist_id = al.artist_id
+GROUP BY 1, 2 ORDER BY listens DESC, album, artist LIMIT 1
+"""
+
+TOP_COLLAB_ALBUM_SQL = """
+WITH c AS (SELECT song_id FROM song_artists GROUP BY song_id HAVING count(DISTINCT artist_id) > 1)
+SELECT al.title AS album, ar.name AS artist, count(DISTINCT c.song_id) AS collab_count
+FROM c JOIN songs s USING (song_id) JOIN albums al ON al.album_id = s.album_id
+JOIN artists ar ON ar.artist_id = al.artist_id
+GROUP BY 1, 2 ORDER BY collab_count DESC, album, artist LIMIT 1
+"""
+
+IMPUTE_MEAN_SQL = """
+SELECT song_id, coalesce(CAST(duration_ms AS DOUBLE), (SELECT avg(duration_ms) FROM songs)) AS duration_ms
+FROM songs
+"""
+
+DURATION_PLAY_CORRELATION_SQL = """
+WITH p AS (SELECT song_id, count(DISTINCT listen_id) AS plays FROM listens
+           WHERE song_id IS NOT NULL GROUP BY song_id),
+x AS (SELECT CAST(s.duration_ms AS DOUBLE) AS d, CAST(coalesce(p.plays, 0) AS DOUBLE) AS n
+      FROM songs s LEFT JOIN p USING (song_id) WHERE s.duration_ms IS NOT NULL)
+SELECT count(*) AS n,
+       CASE WHEN count(*) < 2 OR stddev_pop(d) = 0 OR stddev_pop(n) = 0 THEN NULL
+            ELSE covar_pop(d, n) / (stddev_pop(d) * stddev_pop(n)) END AS r
+FROM x
+"""
+
+ARTIST_MONTHLY_SERIES_SQL = """
+WITH p AS (SELECT DISTINCT listen_id, song_id, listen_time FROM listens
+           WHERE listen_time IS NOT NULL AND song_id IS NOT NULL)
+SELECT al.artist_id AS series_id, CAST(date_trunc('month', p.listen_time) AS DATE) AS ds, count(*) AS y
+FROM p JOIN songs s USING (song_id) JOIN albums al ON al.album_id = s.album_id
+GROUP BY 1, 2
+"""

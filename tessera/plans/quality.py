@@ -131,3 +131,11 @@ def standardized_customers(raw_customers: DataFrame) -> DataFrame:
 
 def exact_distinct(df: DataFrame) -> DataFrame:
     return drop_exact_duplicates(df)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+
+DEDUP_EXACT_ROWS_SQL = """
+SELECT event_id, customer_id, event_type, event_timestamp, product_id, count(*) AS copies
+FROM shop_events GROUP BY ALL
+"""
