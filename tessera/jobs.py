@@ -18,7 +18,9 @@ from tessera.operators.dedup import drop_exact_duplicates
 from tessera.plans import identity, music, quality, shop_reports
 from tessera.plans.shop_contracts import DEFAULT_AS_OF
 from tessera.plans.shop_etl import ShopLoad, standardize_customers
+from tessera.plans.shop_publish import load_summary, publish_shop_load, register_star_views
 from tessera.plans.warehouse import StarSchema
+from tessera.session import scratch_path
 from tessera.sources.tables import SHOP_COLUMNS, SHOP_TABLES, read_shop_tables, read_table
 
 _LOADS: dict[tuple, tuple[ShopLoad, StarSchema]] = {}
@@ -429,3 +431,21 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# -- publishing -----------------------------------------------------------
+
+def shop_etl_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole shop load, publish its outputs under the shared checkpoint
+    folder and return the per-source summary of the committed run."""
+    root = scratch_path(spark, "shop_load")
+    publish_shop_load(shop_load(spark, data_dir), root, star_schema(spark, data_dir))
+    return load_summary(spark, root)
+
+
+def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and publish the star schema, register its tables as views, and
+    return each table's row count."""
+    root = scratch_path(spark, "shop_load")
+    publish_shop_load(shop_load(spark, data_dir), root, star_schema(spark, data_dir))
+    return register_star_views(spark, root)

@@ -30,16 +30,22 @@ RECORD_COLUMN = {"customers": "record_id", "products": "product_id", "orders": "
                  "payments": "payment_id", "events": "event_id"}
 
 
-def standardize_customers(raw: DataFrame) -> DataFrame:
+RAW_PREFIX = "_raw_"
+
+
+def standardize_customers(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Distinct raw customer rows in standard form, ready for validation.
 
     Export tokens such as 'N/A' read as null first; rows are never merged.
+    With ``keep_raw`` the stored text rides along as ``_raw_<column>`` so the
+    quarantine can show what was received.
     """
     d = drop_exact_duplicates(raw)
 
     def raw_col(name: str):
         return null_if_missing(F.col(name), tokens=True)
 
+    kept = [F.col(c).alias(RAW_PREFIX + c) for c in SHOP_COLUMNS["customers"]] if keep_raw else []
     return d.select(
         F.col("customer_id").alias("record_id"),
         clean_name(raw_col("full_name")).alias("full_name"),
@@ -47,13 +53,14 @@ def standardize_customers(raw: DataFrame) -> DataFrame:
         clean_phone(raw_col("phone")).alias("phone"),
         clean_city(raw_col("city")).alias("city"),
         parse_timestamp(raw_col("created_at")).alias("created_at"),
+        *kept,
     )
 
 
 def validation_input(source: str, raw: DataFrame) -> DataFrame:
     """What a source's contract checks: standardised customers, distinct raw rows otherwise."""
     if source == "customers":
-        return standardize_customers(raw)
+        return standardize_customers(raw, keep_raw=True)
     return drop_exact_duplicates(raw)
 
 
@@ -168,7 +175,10 @@ class ShopLoad:
 
         Column order is fixed: the source's columns, then the two reason columns.
         """
-        cols = output_columns(source)
+        if source == "customers":
+            cols = [F.col(RAW_PREFIX + c).alias(c) for c in SHOP_COLUMNS["customers"]]
+        else:
+            cols = [F.col(c) for c in SHOP_COLUMNS[source]]
         rejected = (self.annotated(source).where(~F.col("valid"))
                     .select(*cols, "failed", F.lit(None).cast("string").alias("fk_violation_reason")))
         if source not in CASCADED:
@@ -185,8 +195,9 @@ class ShopLoad:
 
     def quarantine_summary(self) -> DataFrame:
         """source, record_id, failed, fk_violation_reason over all five quarantines."""
+        first = {"customers": "customer_id"}
         parts = [self.quarantine(s).select(F.lit(s).alias("source"),
-                                           F.col(RECORD_COLUMN[s]).cast("string").alias("record_id"),
+                                           F.col(first.get(s, RECORD_COLUMN[s])).cast("string").alias("record_id"),
                                            "failed", "fk_violation_reason") for s in SOURCES]
         out = parts[0]
         for p in parts[1:]:
