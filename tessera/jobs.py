@@ -21,6 +21,7 @@ from tessera.plans.shop_etl import ShopLoad, standardize_customers
 from tessera.plans.shop_publish import load_summary, publish_shop_load, register_star_views
 from tessera.plans.warehouse import StarSchema
 from tessera.session import scratch_path
+from tessera.streaming import events, listens
 from tessera.sources.tables import SHOP_COLUMNS, SHOP_TABLES, read_shop_tables, read_table
 
 _LOADS: dict[tuple, tuple[ShopLoad, StarSchema]] = {}
@@ -449,3 +450,23 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "shop_load")
     publish_shop_load(shop_load(spark, data_dir), root, star_schema(spark, data_dir))
     return register_star_views(spark, root)
+
+
+# -- streams --------------------------------------------------------------
+
+def listens_stream_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly plays maintained by a streaming read of the play log, run until caught up."""
+    root = scratch_path(spark, "listens_stream")
+    schema = read_table(spark, data_dir, "listens").schema
+    stream = listens.table_stream(spark, data_dir, schema, "listens.parquet", max_files_per_trigger=1)
+    listens.start_monthly_listens(stream, f"{root}/sink", f"{root}/checkpoint").awaitTermination()
+    return listens.current_monthly_listens(spark, f"{root}/sink")
+
+
+def events_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean events maintained by a streaming, stateful validation of the event source."""
+    root = scratch_path(spark, "events_stream")
+    schema = read_table(spark, data_dir, "shop_events").schema
+    stream = listens.table_stream(spark, data_dir, schema, "shop_events.parquet", max_files_per_trigger=1)
+    events.start_event_validation(stream, f"{root}/sink", f"{root}/checkpoint").awaitTermination()
+    return events.current_clean_events(spark, f"{root}/sink")
