@@ -83,6 +83,7 @@ class ShopLoad:
         self.as_of = as_of
         self.cache = cache
         self._annotated: dict[str, DataFrame] = {}
+        self._inputs: list[DataFrame] = []
 
     # -- validation -------------------------------------------------------
     def contract(self, source: str):
@@ -91,7 +92,12 @@ class ShopLoad:
     def annotated(self, source: str) -> DataFrame:
         """Validated rows of a source: raw (or standardised) columns plus annotations."""
         if source not in self._annotated:
-            df = validate(validation_input(source, self.raw[source]), self.contract(source))
+            rows = validation_input(source, self.raw[source])
+            if self.cache:
+                # The distinct rows feed both the rules and the unique-key count.
+                rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+                self._inputs.append(rows)
+            df = validate(rows, self.contract(source))
             if self.cache:
                 df = df.persist(StorageLevel.MEMORY_AND_DISK)
             self._annotated[source] = df
@@ -205,7 +211,7 @@ class ShopLoad:
         return out
 
     def unpersist(self) -> None:
-        for df in self._annotated.values():
+        for df in [*self._annotated.values(), *self._inputs]:
             df.unpersist()
         for name in ("cascaded_orders", "cascaded_events", "cascaded_payments"):
             if name in self.__dict__:
