@@ -18,9 +18,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters that count as white space when trimming: ASCII controls tab to
+# carriage return, the information separators 0x1C-0x1F, space, next line,
+# no-break space, ogham space, the en/em spaces 0x2000-0x200A, line and
+# paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space.
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+              "\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip_whitespace(c: Column | str) -> Column:
-    """Trim Unicode white space (tabs and no-break spaces included) at both ends."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    """Trim white space (tabs and no-break spaces included) at both ends.
+
+    A character-set trim, not a regular expression: it runs once per value on
+    every field of every source, so it is kept to a plain scan.
+    """
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def collapse_whitespace(c: Column | str) -> Column:
@@ -30,7 +44,7 @@ def collapse_whitespace(c: Column | str) -> Column:
 
 def is_blank(c: Column | str) -> Column:
     """True for text that is empty or white space only (null stays null)."""
-    return _col(c).rlike(r"(?U)^\s*\z")
+    return strip_whitespace(c) == F.lit("")
 
 
 def is_missing(c: Column | str, tokens: bool = True) -> Column:

@@ -41,11 +41,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every vertex points at one vertex at most, and never at one that points further."""
-    parents = edges.select(F.col("u").alias("v")).distinct()
-    if edges.join(parents, "v", "left_semi").limit(1).count() > 0:
-        return False
-    return edges.groupBy("u").count().where(F.col("count") > 1).limit(1).count() == 0
+    """True when every vertex points at one vertex at most, and never at one that points further.
+
+    One job: per vertex, the number of edges leaving it and whether one enters it.
+    """
+    out_degree = edges.groupBy("u").agg(F.count(F.lit(1)).alias("_out"))
+    entered = edges.select(F.col("v").alias("u")).distinct().withColumn("_in", F.lit(True))
+    bad = (out_degree.join(entered, "u", "full_outer")
+           .where((F.col("_out") > 1) | (F.col("_out").isNotNull() & F.col("_in").isNotNull())))
+    return bad.limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,

@@ -93,7 +93,7 @@ def fit_predict(ds: pd.Series, y: pd.Series, periods: int = 12, iterations: int
         resid = ys - xh @ new_theta
         sigma2 = max(float(np.mean(resid ** 2)), 1e-6)
         delta_abs = np.abs(new_theta[2:2 + n_cp])
-        if np.max(np.abs(new_theta - theta)) < 1e-9:
+        if np.max(np.abs(new_theta - theta)) < 1e-7:
             theta = new_theta
             break
         theta = new_theta
