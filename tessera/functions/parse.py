@@ -20,50 +20,51 @@ TRUE_WORDS = ("true", "1", "yes")
 FALSE_WORDS = ("false", "0", "no")
 
 
-def parse_long(c: Column | str) -> Column:
+def parse_long(c: Column | str, stripped: bool = False) -> Column:
     """Optional sign and decimal digits, trimmed, within 64 bits; else null."""
-    s = strip_whitespace(c)
+    s = _col(c) if stripped else strip_whitespace(c)
     return F.when(s.rlike(INTEGER_PATTERN), s.try_cast("bigint"))
 
 
-def parse_double(c: Column | str) -> Column:
+def parse_double(c: Column | str, stripped: bool = False) -> Column:
     """Sign, digits, optional fraction and exponent, trimmed; else null."""
-    s = strip_whitespace(c)
+    s = _col(c) if stripped else strip_whitespace(c)
     return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
 
 
-def parse_bool(c: Column | str) -> Column:
+def parse_bool(c: Column | str, stripped: bool = False) -> Column:
     """true/false, 1/0, yes/no in any case, trimmed; else null."""
-    s = F.lower(strip_whitespace(c))
+    s = F.lower(_col(c) if stripped else strip_whitespace(c))
     return F.when(s.isin(*TRUE_WORDS), F.lit(True)).when(s.isin(*FALSE_WORDS), F.lit(False))
 
 
-def parse_timestamp(c: Column | str) -> Column:
+def parse_timestamp(c: Column | str, stripped: bool = False) -> Column:
     """'yyyy-MM-dd HH:mm:ss' naming a real moment, as a naive timestamp; else null.
 
-    The parts are checked field by field, so no session time zone is involved.
+    Once the layout matches, every field sits at a fixed position; the parts
+    are checked field by field, so no session time zone is involved.
     """
-    s = strip_whitespace(c)
+    s = _col(c) if stripped else strip_whitespace(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, TIMESTAMP_PATTERN, i).try_cast("int")
+    def part(start: int, length: int) -> Column:
+        return F.substring(s, start, length).try_cast("int")
 
-    second = part(6)
+    second = part(18, 2)
     return F.when(
         s.rlike(TIMESTAMP_PATTERN) & (second < 60),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), second))
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), second))
 
 
-def parse_as(c: Column | str, dtype: str) -> Column:
+def parse_as(c: Column | str, dtype: str, stripped: bool = False) -> Column:
     """Dispatch on a type name used by the contracts."""
     if dtype == "bigint":
-        return parse_long(c)
+        return parse_long(c, stripped)
     if dtype == "double":
-        return parse_double(c)
+        return parse_double(c, stripped)
     if dtype == "boolean":
-        return parse_bool(c)
+        return parse_bool(c, stripped)
     if dtype == "timestamp_ntz":
-        return parse_timestamp(c)
+        return parse_timestamp(c, stripped)
     if dtype == "string":
         return _col(c)
     raise ValueError(f"unknown type {dtype}")

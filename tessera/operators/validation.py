@@ -20,12 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.parse import parse_as
-from tessera.functions.text import is_missing
+from tessera.functions.text import MISSING_TOKENS, strip_whitespace
 
 # Prefixes of the helper columns that validate() adds next to the raw columns.
 TYPED = "_typed_"
 MISSING = "_missing_"
 VALUE = "_value_"
+STRIPPED = "_stripped_"
 
 
 @dataclass(frozen=True)
@@ -135,22 +136,36 @@ def validate(df: DataFrame, contract: Contract) -> DataFrame:
     out = df
     codes: list[Column] = []
     for f in contract.fields:
-        src = f.input_col
-        if src not in present:
-            out = out.withColumn(src, F.lit(None).cast("string"))
+        if f.input_col not in present:
+            out = out.withColumn(f.input_col, F.lit(None).cast("string"))
             codes.append(F.lit(f"{f.name}:missing_column"))
-        raw = F.col(src)
-        if f.missing == "raw":
-            missing = is_missing(raw, contract.missing_tokens)
+    # Stage 1: trim each text field once.
+    parsed = [f for f in contract.fields if not f.typed_input]
+    out = out.withColumns({STRIPPED + f.name: strip_whitespace(F.col(f.input_col)) for f in parsed})
+    # Stage 2: missing flags, from the raw value and its trimmed text.
+    flags = {}
+    for f in contract.fields:
+        raw = F.col(f.input_col)
+        if f.missing == "raw" and not f.typed_input:
+            s = F.col(STRIPPED + f.name)
+            cond = raw.isNull() | (s == F.lit(""))
+            if contract.missing_tokens:
+                cond = cond | s.isin(*MISSING_TOKENS)
+            flags[MISSING + f.name] = F.coalesce(cond, F.lit(True))
+        else:
+            flags[MISSING + f.name] = raw.isNull()
+    out = out.withColumns(flags)
+    # Stage 3: typed values and checked text, present values only.
+    typed = {}
+    for f in contract.fields:
+        raw, m = F.col(f.input_col), F.col(MISSING + f.name)
+        if f.typed_input or f.dtype == "string":
+            value = raw
         else:
-            missing = raw.isNull()
-        typed = raw if (f.typed_input or f.dtype == "string") else parse_as(raw, f.dtype)
-        typed = F.when(~missing, typed)
-        out = out.withColumns({
-            MISSING + f.name: missing,
-            TYPED + f.name: typed,
-            VALUE + f.name: F.when(~missing, _text(raw, f.dtype if f.typed_input else "string")),
-        })
+            value = parse_as(F.col(STRIPPED + f.name), f.dtype, stripped=True)
+        typed[TYPED + f.name] = F.when(~m, value)
+        typed[VALUE + f.name] = F.when(~m, _text(raw, f.dtype if f.typed_input else "string"))
+    out = out.withColumns(typed).drop(*[STRIPPED + f.name for f in parsed])
     for f in contract.fields:
         m, t = F.col(MISSING + f.name), F.col(TYPED + f.name)
         if f.required:
