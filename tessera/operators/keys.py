@@ -5,6 +5,11 @@ Instead the rows are range-partitioned on the ordering columns, numbered inside
 each partition, and shifted by the row count of all earlier partitions. The
 offset table has one row per partition, so broadcasting it is bounded by the
 partition count, not by the data.
+
+Partition number and position are materialised with a reliable checkpoint
+before the offsets are counted: a range exchange samples its boundaries, and
+recomputing it over input whose row order varies (any shuffled input) could
+draw other boundaries for the counting pass than for the numbering pass.
 """
 
 from __future__ import annotations
@@ -12,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -24,9 +31,11 @@ def with_dense_key(df: DataFrame, order_by: list[str], key: str, start: int = 1,
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
     ranged = (df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
               .withColumn("_kpid", F.spark_partition_id())
-              .withColumn("_kmid", F.monotonically_increasing_id()))
+              .withColumn("_kmid", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     sizes = ranged.groupBy("_kpid").agg(F.count(F.lit(1)).alias("_kn"))
     before = Window.orderBy("_kpid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_kpid", F.coalesce(F.sum("_kn").over(before), F.lit(0)).alias("_koff"))
