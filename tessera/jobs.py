@@ -37,7 +37,7 @@ def star_schema(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF)
 
 
 def _shop(spark: SparkSession, data_dir: str, as_of: str) -> tuple[ShopLoad, StarSchema]:
-    key = (id(spark.sparkContext._jsc), data_dir.rstrip("/"), as_of)
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), as_of)
     if key not in _LOADS:
         for old in list(_LOADS.values()):
             old[0].unpersist()
