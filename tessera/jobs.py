@@ -159,11 +159,11 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_customers_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw customers, products and orders to the ten largest spenders.
 
-    Only the three sources it needs are loaded: validation, the customer and
-    product checks of the cascade, the customer dimension and order facts.
+    Only the three sources it needs are read: validation, the customer and
+    product checks of the cascade, then spend per surviving customer. The
+    validated sources stay cached for the other jobs of the session.
     """
-    raw = read_shop_tables(spark, data_dir)
-    load = ShopLoad({k: raw[k] for k in ("customers", "products", "orders")}, cache=False)
+    load = shop_load(spark, data_dir)
     orders = load.survivors("orders")
     spend = orders.groupBy("customer_id").agg(
         F.sum(F.col("quantity") * F.col("unit_price")).alias("buy_sum"))
@@ -363,15 +363,25 @@ def quarantine_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- entity resolution ----------------------------------------------------
 
+_CHAINS: dict[tuple, DataFrame] = {}
+
+
 def id_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user id mapped to the smallest id of its chain of changes."""
-    return identity.id_chains(read_table(spark, data_dir, "id_changes"))
+    """Every user id mapped to the smallest id of its chain of changes.
+
+    The resolved table is checkpointed and shared by the jobs of one session,
+    as a team would keep it as a table next to the play log.
+    """
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    if key not in _CHAINS:
+        _CHAINS.clear()
+        _CHAINS[key] = identity.id_chains(read_table(spark, data_dir, "id_changes")).checkpoint()
+    return _CHAINS[key]
 
 
 def listens_by_resolved_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays per listener after merging changed user ids."""
-    chains = identity.id_chains(read_table(spark, data_dir, "id_changes"))
-    return identity.listens_by_resolved_user(read_table(spark, data_dir, "listens"), chains)
+    return identity.listens_by_resolved_user(read_table(spark, data_dir, "listens"), id_chains(spark, data_dir))
 
 
 def homoglyph_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,7 +126,12 @@ def forecast_series(series: DataFrame, periods: int = 12) -> DataFrame:
         out.insert(0, "series_id", pdf["series_id"].iloc[0])
         return out
 
+    # The input is small (monthly points) but the fits are CPU-bound: spread the
+    # series over every core with an explicit partition count, which adaptive
+    # execution does not coalesce into one task.
+    parallelism = series.sparkSession.sparkContext.defaultParallelism
     return (series.select("series_id", "ds", F.col("y").cast("double").alias("y"))
+            .repartition(parallelism, "series_id")
             .groupBy("series_id")
             .applyInPandas(per_series, FORECAST_SCHEMA.format(id_type=id_type)))
 
