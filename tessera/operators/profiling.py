@@ -29,21 +29,32 @@ def _unstack(wide: DataFrame, rows: list[Column]) -> DataFrame:
     return wide.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
 
 
+def _sketch_input(c: str, dtype: str) -> Column:
+    """A value the HLL sketch accepts (integers, strings) that keeps values distinct."""
+    if dtype in ("bigint", "int", "smallint", "tinyint", "string", "binary"):
+        return F.col(c)
+    if dtype.startswith("timestamp"):
+        return F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return F.col(c).cast("string")
+
+
 def column_profile(df: DataFrame, table_name: str, approximate: bool = False,
-                   rsd: float = 0.01) -> DataFrame:
+                   lg_k: int = 14) -> DataFrame:
     """table_name, column_name, dtype, rows, non_null, nulls, null_pct, distinct_values.
 
-    With ``approximate`` the distinct count is a HyperLogLog++ estimate of
-    relative standard deviation ``rsd``; the other figures stay exact.
+    With ``approximate`` the distinct count is a HyperLogLog sketch estimate
+    with 2^lg_k buckets (about 0.8% standard error at the default); the sketch
+    is one object per task, so its cost per row does not grow with precision.
+    The other figures stay exact.
     """
     cols = df.columns
+    types = dict(df.dtypes)
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
         aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
-        aggs.append((F.approx_count_distinct(F.col(c), rsd) if approximate
+        aggs.append((F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(c, types[c]), lg_k)) if approximate
                      else F.countDistinct(F.col(c))).alias(f"_d{i}"))
     wide = df.agg(*aggs)
-    types = dict(df.dtypes)
     rows = [F.struct(
         F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"), F.lit(types[c]).alias("dtype"),
         F.col("_rows").alias("rows"), F.col(f"_nn{i}").alias("non_null"),
