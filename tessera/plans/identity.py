@@ -53,13 +53,45 @@ def homoglyph_groups(products: DataFrame) -> DataFrame:
     return rows.join(codes, "name", "left").select("product_id", "name", "group_id")
 
 
-def _pairs(rows: DataFrame, id_col: str, keys: list[str]) -> DataFrame:
-    """Each unordered pair of distinct ids sharing every key (null equal to null), once."""
-    a, b = rows.alias("a"), rows.alias("b")
-    cond = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
-    cond.append(F.col(f"a.{id_col}") < F.col(f"b.{id_col}"))
-    return a.join(b, cond, "inner").select(
-        F.col(f"a.{id_col}").alias("id1"), F.col(f"b.{id_col}").alias("id2"), *[F.col(f"a.{k}").alias(k) for k in keys])
+def _pairs(rows: DataFrame, id_col: str, keys: list[str], hot_rows: int = 10_000,
+           buckets: int = 16) -> DataFrame:
+    """Each unordered pair of distinct ids sharing every key (null equal to null), once.
+
+    Groups are self-joined on their keys. A group larger than ``hot_rows`` would
+    put all of its n(n-1)/2 pairs in one join task, so its rows are spread over
+    ``buckets`` buckets by id and each row is replicated to the bucket pairs it
+    takes part in: the group's pairs are then produced by buckets(buckets+1)/2
+    tasks, every pair exactly once. Output: id1 < id2 and the keys.
+    """
+    r = rows.alias("r")
+    g = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).alias("g")
+    tagged = r.join(g, [F.col(f"r.{k}").eqNullSafe(F.col(f"g.{k}")) for k in keys], "inner") \
+        .select(*[F.col(f"r.{k}").alias(k) for k in keys], F.col(f"r.{id_col}").alias(id_col),
+                (F.col("g._n") > hot_rows).alias("_hot"))
+
+    def self_join(left: DataFrame, right: DataFrame, extra: list[str]) -> DataFrame:
+        a, b = left.alias("a"), right.alias("b")
+        cond = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
+        cond += [F.col(f"a.{k}") == F.col(f"b.{k}") for k in extra]
+        return a.join(b, cond, "inner")
+
+    plain = tagged.where(~F.col("_hot"))
+    normal = self_join(plain, plain, []).where(F.col(f"a.{id_col}") < F.col(f"b.{id_col}")).select(
+        F.col(f"a.{id_col}").alias("id1"), F.col(f"b.{id_col}").alias("id2"),
+        *[F.col(f"a.{k}").alias(k) for k in keys])
+
+    hot = tagged.where(F.col("_hot")).withColumn("_b", F.pmod(F.xxhash64(id_col), F.lit(buckets)))
+    every = F.sequence(F.lit(0), F.lit(buckets - 1))
+    as_left = hot.select("*", F.explode(F.filter(every, lambda c: c >= F.col("_b"))).alias("_hi")) \
+        .withColumnRenamed("_b", "_lo")
+    as_right = hot.select("*", F.explode(F.filter(every, lambda c: c <= F.col("_b"))).alias("_lo")) \
+        .withColumnRenamed("_b", "_hi")
+    a_id, b_id = F.col(f"a.{id_col}"), F.col(f"b.{id_col}")
+    spread = (self_join(as_left, as_right, ["_lo", "_hi"])
+              .where((a_id != b_id) & ((F.col("a._lo") < F.col("a._hi")) | (a_id < b_id)))
+              .select(F.least(a_id, b_id).alias("id1"), F.greatest(a_id, b_id).alias("id2"),
+                      *[F.col(f"a.{k}").alias(k) for k in keys]))
+    return normal.unionByName(spread)
 
 
 def symmetric_pairs(products: DataFrame) -> DataFrame:

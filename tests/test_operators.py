@@ -101,3 +101,16 @@ def test_forecast_recovers_planted_trend_and_season(spark):
     assert np.mean(np.abs(future["yhat"].to_numpy() - truth) / truth) < 0.05
     mape = in_sample_mape(fc).collect()[0]["mape"]
     assert mape < 3.0
+
+
+def test_pairs_of_a_hot_group_are_spread_and_exact(spark):
+    from tessera.plans.identity import _pairs
+
+    # One made-up group of 300 rows (hot), a small group, a null key group and a singleton.
+    rows = [(i, "lamp", "Home") for i in range(300)] + [(1000, "cup", "Home"), (1001, "cup", "Home")]
+    rows += [(2000, None, "Toys"), (2001, None, "Toys"), (3000, "solo", "Food")]
+    df = spark.createDataFrame(rows, "pid long, product_name string, category string")
+    got = _pairs(df, "pid", ["product_name", "category"], hot_rows=50, buckets=7).collect()
+    pairs = sorted((r["id1"], r["id2"]) for r in got)
+    want = sorted([(i, j) for i in range(300) for j in range(i + 1, 300)] + [(1000, 1001), (2000, 2001)])
+    assert pairs == want
