@@ -75,3 +75,44 @@ def clean_email(c: Column | str, pattern: str = EMAIL_PATTERN) -> Column:
     """Trimmed lower-case address; sentinels and malformed text to null."""
     s = F.lower(strip_whitespace(c))
     return F.when(~s.isin(*EMAIL_SENTINELS) & s.rlike(pattern), s)
+
+
+def _reference_sql() -> dict[str, str]:
+    from tessera.functions.text import WHITESPACE
+
+    strip = "trim({}, '" + WHITESPACE + "')"
+    email = f"""
+WITH d AS (SELECT DISTINCT email AS raw_email FROM shop_customers WHERE email IS NOT NULL),
+s AS (SELECT raw_email, lower({strip.format('raw_email')}) AS e FROM d)
+SELECT raw_email, CASE WHEN e IN ('unknown', 'nan', 'null', '')
+                         OR NOT regexp_full_match(e, '[a-z0-9._%+-]+@[a-z0-9.-]+\\.[a-z]{{2,}}') THEN NULL
+                       ELSE e END AS email
+FROM s
+"""
+    phone = f"""
+WITH d AS (SELECT DISTINCT phone AS raw_phone FROM shop_customers WHERE phone IS NOT NULL),
+t AS (SELECT raw_phone, {strip.format('raw_phone')} AS s FROM d),
+x AS (SELECT raw_phone, s, regexp_replace(s, '[\\s\\-.()]', '', 'g') AS digits FROM t)
+SELECT raw_phone,
+       CASE WHEN upper(s) IN ('UNKNOWN', 'N/A', 'NAN', '') THEN NULL
+            WHEN regexp_full_match(digits, '(\\+7|7|8)?[3489][0-9]{{9}}')
+              THEN '+7' || regexp_extract(digits, '^(\\+7|7|8)?([3489][0-9]{{9}})$', 2)
+            WHEN regexp_full_match(digits, '\\+[0-689][0-9]{{7,14}}') THEN digits END AS phone
+FROM x
+"""
+    timestamps = f"""
+WITH t AS (SELECT created_at AS raw_text FROM shop_customers UNION SELECT order_timestamp FROM shop_orders
+           UNION SELECT payment_timestamp FROM shop_payments UNION SELECT event_timestamp FROM shop_events),
+s AS (SELECT raw_text, {strip.format('raw_text')} AS x FROM t WHERE raw_text IS NOT NULL)
+SELECT raw_text,
+       CASE WHEN regexp_full_match(x, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+            THEN try_strptime(x, '%Y-%m-%d %H:%M:%S') END AS parsed
+FROM s
+"""
+    return {"clean_email": email, "clean_phone": phone, "parse_timestamps": timestamps}
+
+
+# Reference SQL (DuckDB dialect) for the single-column standardisations.
+CLEAN_EMAIL_SQL = _reference_sql()["clean_email"]
+CLEAN_PHONE_SQL = _reference_sql()["clean_phone"]
+PARSE_TIMESTAMPS_SQL = _reference_sql()["parse_timestamps"]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import is_missing
 from tessera.operators.dedup import drop_exact_duplicates
 from tessera.plans.shop_etl import CASCADED, SOURCES, ShopLoad, standardize_customers
-from tessera.sources.tables import SHOP_COLUMNS
+from tessera.sources.tables import SHOP_COLUMNS, SHOP_TABLES
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -139,3 +139,24 @@ DEDUP_EXACT_ROWS_SQL = """
 SELECT event_id, customer_id, event_type, event_timestamp, product_id, count(*) AS copies
 FROM shop_events GROUP BY ALL
 """
+
+
+def _null_census_sql() -> str:
+    """Reference SQL for the null census, one SELECT per column of the five sources."""
+    from tessera.functions.text import WHITESPACE
+
+    token_sources = {"shop_customers", "shop_payments", "shop_products"}
+    tokens = "'N/A', 'NA', 'n/a', 'NaN', 'nan', 'null', 'NULL', 'None'"
+    parts = []
+    for source, table in SHOP_TABLES.items():
+        for c in SHOP_COLUMNS[source]:
+            stripped = f"trim({c}, '{WHITESPACE}')"
+            missing = f"{c} IS NULL OR {stripped} = ''"
+            if table in token_sources:
+                missing += f" OR {stripped} IN ({tokens})"
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+                         f"count(*) - count({c}) AS nulls, count_if({missing}) AS missing FROM {table}")
+    return "\nUNION ALL ".join(parts)
+
+
+NULL_CENSUS_SQL = _null_census_sql()

@@ -4,6 +4,7 @@ Each statement is written for DuckDB over the tables of a data folder registered
 as views under their names; the tests run them next to the Spark jobs.
 """
 
+from tessera.functions.standardize import CLEAN_EMAIL_SQL, CLEAN_PHONE_SQL, PARSE_TIMESTAMPS_SQL
 from tessera.operators.profiling import SHOP_VALUE_COUNTS_SQL
 from tessera.plans.identity import (
     FOLD_PRODUCT_NAMES_SQL,
@@ -23,7 +24,7 @@ from tessera.plans.music import (
     TOP_COLLAB_ALBUM_SQL,
     TOP_PERCENTILE_ARTIST_SQL,
 )
-from tessera.plans.quality import DEDUP_EXACT_ROWS_SQL
+from tessera.plans.quality import DEDUP_EXACT_ROWS_SQL, NULL_CENSUS_SQL
 
 
 def reference_sql() -> dict[str, str]:
@@ -44,4 +45,8 @@ def reference_sql() -> dict[str, str]:
         "impute_mean": IMPUTE_MEAN_SQL,
         "correlation": DURATION_PLAY_CORRELATION_SQL,
         "monthly_series": ARTIST_MONTHLY_SERIES_SQL,
+        "clean_email": CLEAN_EMAIL_SQL,
+        "clean_phone": CLEAN_PHONE_SQL,
+        "parse_timestamps": PARSE_TIMESTAMPS_SQL,
+        "null_census": NULL_CENSUS_SQL,
     }
