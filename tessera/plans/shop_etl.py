@@ -119,14 +119,15 @@ class ShopLoad:
     # -- foreign keys -----------------------------------------------------
     @cached_property
     def _parent_keys(self) -> dict[str, DataFrame]:
+        # Clean ids are unique (the contracts' unique rule), so no distinct is needed.
         return {
-            "customer": self.clean("customers").select(F.col("customer_id").alias("_pk")).distinct(),
-            "product": self.clean("products").select(F.col("product_id").alias("_pk")).distinct(),
+            "customer": self.clean("customers").select(F.col("customer_id").alias("_pk")),
+            "product": self.clean("products").select(F.col("product_id").alias("_pk")),
         }
 
     @staticmethod
     def _flag(child: DataFrame, fk: str, parents: DataFrame, flag: str) -> DataFrame:
-        """Left-join a presence flag for ``fk`` in the distinct parent keys."""
+        """Left-join a presence flag for ``fk`` in the parent keys (unique per parent)."""
         marked = parents.select(F.col("_pk").alias(f"_pk_{flag}"), F.lit(True).alias(flag))
         return child.join(marked, child[fk] == marked[f"_pk_{flag}"], "left").drop(f"_pk_{flag}")
 
@@ -148,7 +149,7 @@ class ShopLoad:
 
     @cached_property
     def cascaded_payments(self) -> DataFrame:
-        orders = self.survivors("orders").select(F.col("order_id").alias("_pk")).distinct()
+        orders = self.survivors("orders").select(F.col("order_id").alias("_pk"))
         child = self._flag(self.clean("payments"), "order_id", orders, "_has_order")
         reason = F.when(F.col("order_id").isNotNull() & F.col("_has_order").isNull(), "order_not_found")
         return self._persist(child.withColumn("fk_violation_reason", reason).drop("_has_order"))
