@@ -38,8 +38,13 @@ def read_json_document(spark: SparkSession, path: str, columns: list[str], multi
 
 
 def read_xml(spark: SparkSession, path: str, columns: list[str], row_tag: str) -> DataFrame:
-    """XML with one row per ``row_tag`` element, every field as text; absent children are null."""
-    return spark.read.option("rowTag", row_tag).schema(text_schema(columns)).xml(path)
+    """XML with one row per ``row_tag`` element, every field as text; absent children are null.
+
+    Surrounding white space is kept: it is part of the stored value, and
+    trimming would merge rows that differ only there.
+    """
+    return (spark.read.option("rowTag", row_tag).option("ignoreSurroundingSpaces", False)
+            .schema(text_schema(columns)).xml(path))
 
 
 _SHEET_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
