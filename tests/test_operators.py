@@ -114,3 +114,25 @@ def test_pairs_of_a_hot_group_are_spread_and_exact(spark):
     pairs = sorted((r["id1"], r["id2"]) for r in got)
     want = sorted([(i, j) for i in range(300) for j in range(i + 1, 300)] + [(1000, 1001), (2000, 2001)])
     assert pairs == want
+
+
+def test_forecast_held_out_year_beats_last_year_repeat(spark, sf_dir):
+    """Fit total monthly plays without the last twelve months, predict them, and
+    compare with repeating the same months of the year before."""
+    from pyspark.sql import functions as F
+
+    from tessera import jobs
+    from tessera.operators.forecast import forecast_series
+
+    total = (jobs.monthly_series(spark, sf_dir).groupBy("ds").agg(F.sum("y").alias("y"))
+             .select(F.lit(0).cast("long").alias("series_id"), "ds", F.col("y").cast("double").alias("y")))
+    pdf = total.orderBy("ds").toPandas()
+    history, held_out = pdf.iloc[:-12], pdf.iloc[-12:]
+    fit = forecast_series(spark.createDataFrame(history, "series_id long, ds date, y double"))
+    predicted = fit.where("is_future").orderBy("ds").toPandas()
+    assert list(predicted["ds"]) == list(held_out["ds"])
+    actual = held_out["y"].to_numpy()
+    model_err = np.mean(np.abs(predicted["yhat"].to_numpy() - actual) / actual)
+    naive_err = np.mean(np.abs(history["y"].to_numpy()[-12:] - actual) / actual)
+    assert model_err < 0.25
+    assert model_err < naive_err
