@@ -22,6 +22,20 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for large runs (thousands of cores, tens of terabytes): partitions of
+# about 128 MB after adaptive coalescing, 256 MB file splits, skew splitting of
+# joins, and the RocksDB state store so streaming state lives on local disk.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(app_name: str = "tessera", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings these jobs assume."""

@@ -26,8 +26,13 @@ def text_schema(columns: list[str]) -> StructType:
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str], sep: str = ",") -> DataFrame:
-    """CSV with a header row, every field as text; empty fields read as null."""
+    """CSV with a header row, every field as text; empty fields read as null.
+
+    Quotes inside quoted fields are doubled, as spreadsheet and pandas exports
+    write them.
+    """
     return (spark.read.option("header", True).option("sep", sep).option("multiLine", False)
+            .option("quote", '"').option("escape", '"')
             .option("enforceSchema", False).schema(text_schema(columns)).csv(path))
 
 

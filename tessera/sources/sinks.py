@@ -62,3 +62,14 @@ def read_output(spark: SparkSession, root: str, name: str, run_id: str | None =
     if run_id is None:
         raise FileNotFoundError(f"no committed run under {root}")
     return spark.read.parquet(output_path(root, name, run_id))
+
+
+def write_quarantine_csv(quarantine: DataFrame, path: str) -> None:
+    """A quarantine as CSV for people who triage it in a spreadsheet.
+
+    ``failed`` becomes JSON text; every other column is written as stored. The
+    folder must be new: nothing is replaced.
+    """
+    out = quarantine.withColumn("failed", F.to_json("failed"))
+    (out.write.mode("errorifexists").option("header", True).option("quoteAll", True)
+     .option("escape", '"').csv(path))

@@ -104,3 +104,17 @@ def test_stopped_run_is_invisible_and_rerun_is_identical(spark, sf_dir):
     s = {r["source"]: r for r in load_summary(spark, root).collect()}
     for src, r in s.items():
         assert r["clean_rows"] + r["quarantined_rows"] == r["rows_distinct"], src
+
+
+def test_quarantine_csv_round_trip(spark):
+    from tessera.sources.sinks import write_quarantine_csv
+
+    # Made-up rejected rows, one with a comma and a quote in a value.
+    q = spark.createDataFrame([("1", 'a,"b"', ["amount:type"], None), ("2", None, [], "order_not_found")],
+                              "payment_id string, amount string, failed array<string>, fk_violation_reason string")
+    path = os.path.join(fresh_dir(), "q")
+    write_quarantine_csv(q, path)
+    back = files.read_csv_text(spark, path, ["payment_id", "amount", "failed", "fk_violation_reason"])
+    rows = sorted(back.collect())
+    assert rows[0]["amount"] == 'a,"b"' and rows[0]["failed"] == '["amount:type"]'
+    assert rows[1]["failed"] == "[]" and rows[1]["fk_violation_reason"] == "order_not_found"
