@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tessera.functions.text import _col, collapse_whitespace, strip_whitespace, title_case
+from tessera.functions.text import collapse_whitespace, strip_whitespace, title_case
 
 # Sentinels that stand for 'no value' in phone and name fields (compared upper-cased).
 SENTINELS = ("UNKNOWN", "N/A", "NAN", "")

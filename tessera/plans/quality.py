@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import is_missing
-from tessera.operators.dedup import drop_exact_duplicates
-from tessera.plans.shop_etl import CASCADED, SOURCES, ShopLoad, standardize_customers
+from tessera.plans.shop_etl import CASCADED, SOURCES, ShopLoad
 from tessera.sources.tables import SHOP_COLUMNS, SHOP_TABLES
 
 
@@ -125,14 +124,6 @@ def etl_summary(load: ShopLoad) -> DataFrame:
         percent(F.col("_valid") - F.col("fk_rejected"), F.col("rows_distinct")).alias("clean_pct"))
 
 
-def standardized_customers(raw_customers: DataFrame) -> DataFrame:
-    return standardize_customers(raw_customers)
-
-
-def exact_distinct(df: DataFrame) -> DataFrame:
-    return drop_exact_duplicates(df)
-
-
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
 
 DEDUP_EXACT_ROWS_SQL = """
