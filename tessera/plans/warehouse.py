@@ -94,6 +94,8 @@ class StarSchema:
         orders = self.load.survivors("orders").where(F.col("order_timestamp").isNotNull())
         f = self._lookup(orders, self.dim_customer, "customer_id", "customer_key")
         f = self._lookup(f, self.dim_product, "product_id", "product_key")
+        # Statuses of surviving orders come from the contract's allow-list, so this
+        # dimension has at most six rows whatever the data size.
         status = self.dim_order_status.select(F.col("status_name").alias("_status"), "status_key")
         f = f.join(F.broadcast(status), f["status"] == status["_status"], "left").drop("_status")
         f = with_dense_key(f, ["order_id"], "order_key")
