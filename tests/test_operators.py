@@ -136,3 +136,39 @@ def test_forecast_held_out_year_beats_last_year_repeat(spark, sf_dir):
     naive_err = np.mean(np.abs(history["y"].to_numpy()[-12:] - actual) / actual)
     assert model_err < 0.25
     assert model_err < naive_err
+
+
+def test_missing_contract_column_quarantines_every_row(spark):
+    from tessera.plans.shop_etl import ShopLoad
+
+    # Made-up events without the event_type column.
+    rows = [("1", "5", "2024-07-01 00:00:00", None), ("2", "6", "2024-07-02 00:00:00", "3")]
+    events = spark.createDataFrame(rows, "event_id string, customer_id string, event_timestamp string, product_id string")
+    load = ShopLoad({"customers": None, "products": None, "orders": None, "payments": None, "events": events},
+                    cache=False)
+    v = load.validated("events").collect()
+    assert all(not r["valid"] and "event_type:missing_column" in r["failed"] for r in v)
+
+
+def test_three_valued_rules_on_built_rows(spark):
+    from tessera.plans.shop_etl import ShopLoad
+
+    # Made-up orders: missing, untypeable and out-of-range values, and a repeated id.
+    rows = [
+        ("1", "2", "3", "1", "9.5", "USD", "2024-01-01 10:00:00", "pending"),
+        ("2", " ", "3", "abc", "-1", "usd", "2019-12-31 23:59:59", "Pending"),
+        ("3", "2", "3", "0", "1000001", "EUR", "2025-07-03 00:00:00", "shipped"),
+        ("3", "2", "3", "2", "10", "EUR", "2024-01-01 10:00:00", "shipped"),
+        (None, "N/A", "0", "2.5", "", "RUB", "31/31/2024", None),
+    ]
+    cols = "order_id string, customer_id string, product_id string, quantity string, unit_price string, " \
+           "currency string, order_timestamp string, status string"
+    load = ShopLoad({"orders": spark.createDataFrame(rows, cols)}, cache=False)
+    got = {(r["order_id"], r["quantity"]): r["failed"] for r in load.validated("orders").collect()}
+    assert got[("1", "1")] == []
+    assert got[("2", "abc")] == ["currency:allowed", "customer_id:required", "order_timestamp:too_old",
+                                 "quantity:type", "status:allowed", "unit_price:range"]
+    assert got[("3", "0")] == ["order_id:unique", "order_timestamp:future", "quantity:range", "unit_price:range"]
+    assert got[("3", "2")] == ["order_id:unique"]
+    assert got[(None, "2.5")] == ["customer_id:type", "order_id:required", "order_timestamp:type",
+                                  "product_id:range", "quantity:type", "status:required", "unit_price:required"]
