@@ -80,3 +80,18 @@ def test_date_dimension_example(spark):
         time_key(F.lit("2024-01-07 00:05:09").cast("timestamp_ntz")).alias("t"),
         F.date_format(F.lit("2024-03-10").cast("date"), "EEEE").alias("w")).first()
     assert (row["d"], row["t"], row["w"]) == (20240310, 509, "Sunday")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_flagship_equals_star_schema_report(spark, folder):
+    import os
+
+    from tessera import jobs
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    a = [tuple(r) for r in jobs.top_customers_end_to_end(spark, d).collect()]
+    b = [tuple(r) for r in jobs.top_customers(spark, d).collect()]
+    assert [(x[0], x[1], round(x[2], 6)) for x in a] == [(x[0], x[1], round(x[2], 6)) for x in b]
+    n = sorted(tuple(r) for r in jobs.customers_without_orders_not_in(spark, d).collect())
+    e = sorted(tuple(r) for r in jobs.customers_without_orders(spark, d).collect())
+    assert n == e
