@@ -67,9 +67,11 @@ def read_output(spark: SparkSession, root: str, name: str, run_id: str | None =
 def write_quarantine_csv(quarantine: DataFrame, path: str) -> None:
     """A quarantine as CSV for people who triage it in a spreadsheet.
 
-    ``failed`` becomes JSON text; every other column is written as stored. The
-    folder must be new: nothing is replaced.
+    ``failed`` becomes JSON text; every other column is written as stored,
+    surrounding white space included (Spark's CSV writer trims it by default).
+    The folder must be new: nothing is replaced.
     """
     out = quarantine.withColumn("failed", F.to_json("failed"))
     (out.write.mode("errorifexists").option("header", True).option("quoteAll", True)
-     .option("escape", '"').csv(path))
+     .option("escape", '"').option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

@@ -31,7 +31,9 @@ def test_load_from_export_files_equals_load_from_tables(spark, odd_dir):
     # CSV exports: quote every field so that text with separators, quotes or line breaks survives.
     for source, sep in (("customers", ","), ("payments", "^")):
         (tables[source].write.option("header", True).option("sep", sep).option("quoteAll", True)
-         .option("escape", '"').option("emptyValue", "").csv(os.path.join(out, source)))
+         .option("escape", '"').option("emptyValue", "")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(os.path.join(out, source)))
     # Workbook: only rows whose cells are all present or absent as stored survive exactly.
     products = rows_of(odd_dir, "products")
     with open(os.path.join(out, "products.xlsx"), "wb") as f:
