@@ -3,8 +3,8 @@
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Instead the rows are range-partitioned on the ordering columns, numbered inside
 each partition, and shifted by the row count of all earlier partitions. The
-offset table has one row per partition, so broadcasting it is bounded by the
-partition count, not by the data.
+offsets are one number per partition, read back once and placed in the plan
+as literals, so their size is bounded by the partition count, not by the data.
 
 Partition number and position are materialised with a reliable checkpoint
 before the offsets are counted: a range exchange samples its boundaries, and
@@ -14,7 +14,7 @@ draw other boundaries for the counting pass than for the numbering pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import checkpoint_root
@@ -36,13 +36,17 @@ def with_dense_key(df: DataFrame, order_by: list[str], key: str, start: int = 1,
               .withColumn("_kpid", F.spark_partition_id())
               .withColumn("_kmid", F.monotonically_increasing_id())
               .checkpoint(eager=True))
-    sizes = ranged.groupBy("_kpid").agg(F.count(F.lit(1)).alias("_kn"))
-    before = Window.orderBy("_kpid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_kpid", F.coalesce(F.sum("_kn").over(before), F.lit(0)).alias("_koff"))
+    # One count per partition, read back to the Spark driver: a list bounded by the
+    # partition count, turned into literal offsets, so no join or window is planned.
+    sizes = dict(ranged.groupBy("_kpid").agg(F.count(F.lit(1)).alias("_kn")).collect())
+    offsets, running = [], 0
+    for pid in range(n):
+        offsets.append(running)
+        running += sizes.get(pid, 0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_kpid") + 1)
     position = F.col("_kmid") - F.shiftleft(F.col("_kpid").cast("bigint"), _POSITION_BITS)
-    return (ranged.join(F.broadcast(offsets), "_kpid")
-            .withColumn(key, (F.col("_koff") + position + F.lit(start)).cast("bigint"))
-            .drop("_kpid", "_kmid", "_koff"))
+    return (ranged.withColumn(key, (offset + position + F.lit(start)).cast("bigint"))
+            .drop("_kpid", "_kmid"))
 
 
 def dense_codes(df: DataFrame, value_col: str, code_col: str, start: int = 0) -> DataFrame:

@@ -137,15 +137,16 @@ def numeric_summary(df: DataFrame, columns: list[str]) -> DataFrame:
                        F.when(F.count(x) >= 2, F.stddev_samp(x)).alias("std"),
                        F.min(x).alias("min"), F.max(x).alias("max"))
         q = exact_quantiles(df, c, probs)
-        joined = stats.withColumn("_one", F.lit(1)).join(q.withColumn("_one", F.lit(1)), "_one", "left")
+        # One scalar subquery carries every order statistic; no join is planned.
+        order_stats = q.select(F.struct(*q.columns)).scalar()
         quantiles = []
         for i, p in enumerate(probs):
+            lo, hi = order_stats.getField(f"_lo{i}"), order_stats.getField(f"_hi{i}")
             pos = (F.col("count") - 1) * F.lit(p)
             frac = pos - F.floor(pos)
-            quantiles.append((F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * frac)
-                             .alias(f"q{int(p * 100)}"))
-        parts.append(joined.select(F.lit(c).alias("column_name"), F.col("count").cast("bigint"), "mean",
-                                   "std", "min", *quantiles, "max"))
+            quantiles.append((lo + (hi - lo) * frac).alias(f"q{int(p * 100)}"))
+        parts.append(stats.select(F.lit(c).alias("column_name"), F.col("count").cast("bigint"), "mean",
+                                  "std", "min", *quantiles, "max"))
     return _union(parts)
 
 

@@ -110,12 +110,11 @@ def genre_region_listens(listens: DataFrame, songs: DataFrame, song_genres: Data
 def impute_mean(songs: DataFrame, column: str = "duration_ms") -> DataFrame:
     """song_id and ``column`` as double, nulls replaced by the mean of the non-null values.
 
-    The mean is a one-row aggregate joined on a constant, which Spark broadcasts.
+    The mean is a scalar subquery: Spark computes it once and substitutes the
+    value, so no join is planned.
     """
-    mean = songs.agg(F.avg(F.col(column).cast("double")).alias("_mean")).withColumn("_one", F.lit(1))
-    return (songs.select("song_id", F.col(column).cast("double").alias(column)).withColumn("_one", F.lit(1))
-            .join(F.broadcast(mean), "_one")
-            .select("song_id", F.coalesce(F.col(column), F.col("_mean")).alias(column)))
+    mean = songs.agg(F.avg(F.col(column).cast("double"))).scalar()
+    return songs.select("song_id", F.coalesce(F.col(column).cast("double"), mean).alias(column))
 
 
 def pearson(x: str, y: str) -> tuple[F.Column, F.Column]:

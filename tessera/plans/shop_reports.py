@@ -60,14 +60,12 @@ def customers_without_orders(dim_customer: DataFrame, fact_orders: DataFrame) ->
 def customers_without_orders_not_in(dim_customer: DataFrame, fact_orders: DataFrame) -> DataFrame:
     """The same list under SQL NOT IN: one null key among the facts empties the result.
 
-    The null test is a one-row probe joined on a constant, so no nested-loop
-    join is planned whatever the size of the facts.
+    The null test is an uncorrelated EXISTS, which Spark runs as a one-row
+    scalar subquery, so no nested-loop join is planned whatever the size of
+    the facts.
     """
-    probe = (fact_orders.where(F.col("customer_key").isNull())
-             .select(F.lit(1).alias("_one")).limit(1))
-    return (customers_without_orders(dim_customer, fact_orders)
-            .withColumn("_one", F.lit(1))
-            .join(F.broadcast(probe), "_one", "left_anti").drop("_one"))
+    has_null_key = fact_orders.where(F.col("customer_key").isNull()).exists()
+    return customers_without_orders(dim_customer, fact_orders).where(~has_null_key)
 
 
 def revenue_series(fact_orders: DataFrame, dim_product: DataFrame, dim_date: DataFrame) -> DataFrame:

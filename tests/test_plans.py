@@ -24,3 +24,10 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf_dir):
 def test_percent_rank_broadcasts_the_histogram(spark, sf_dir):
     text = formatted(jobs.song_play_percent_rank(spark, sf_dir))
     assert "BroadcastExchange" in text
+
+
+def test_no_nested_loop_or_cartesian_joins(spark, sf_dir):
+    for job in (jobs.impute_mean, jobs.numeric_summary, jobs.customers_without_orders_not_in,
+                jobs.fact_orders, jobs.dim_customer, jobs.homoglyph_groups, jobs.symmetric_pairs):
+        text = formatted(job(spark, sf_dir))
+        assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text, job.__name__
