@@ -138,14 +138,15 @@ def numeric_summary(df: DataFrame, columns: list[str]) -> DataFrame:
                        F.min(x).alias("min"), F.max(x).alias("max"))
         q = exact_quantiles(df, c, probs)
         # One scalar subquery carries every order statistic; no join is planned.
-        order_stats = q.select(F.struct(*q.columns)).scalar()
+        # Bound to a column once, so the subquery runs once however many fields are read.
+        bound = stats.withColumn("_os", q.select(F.struct(*q.columns)).scalar())
         quantiles = []
         for i, p in enumerate(probs):
-            lo, hi = order_stats.getField(f"_lo{i}"), order_stats.getField(f"_hi{i}")
+            lo, hi = F.col(f"_os._lo{i}"), F.col(f"_os._hi{i}")
             pos = (F.col("count") - 1) * F.lit(p)
             frac = pos - F.floor(pos)
             quantiles.append((lo + (hi - lo) * frac).alias(f"q{int(p * 100)}"))
-        parts.append(stats.select(F.lit(c).alias("column_name"), F.col("count").cast("bigint"), "mean",
+        parts.append(bound.select(F.lit(c).alias("column_name"), F.col("count").cast("bigint"), "mean",
                                   "std", "min", *quantiles, "max"))
     return _union(parts)
 
