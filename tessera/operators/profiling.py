@@ -3,8 +3,9 @@
 Profiles aggregate every column of a table in one pass and then turn the one
 wide row into one row per column, so the cost is a single scan whatever the
 number of columns. Exact quantiles avoid collecting values into one task: the
-distinct values are counted, range-partitioned and given running totals, and
-each quantile is read off the value whose running total spans its position.
+distinct values are counted, range-partitioned (and checkpointed, so every
+pass sees the same partitions) and given running totals, and each quantile is
+read off the value whose running total spans its position.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import is_missing
+from tessera.session import checkpoint_root
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -95,21 +97,25 @@ def exact_quantiles(values: DataFrame, column: str, probs: list[float],
     values are pre-aggregated, so a value repeated a billion times is one row.
     """
     spark = values.sparkSession
+    checkpoint_root(spark)
     n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = values.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
     counts = v.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    ranged = counts.repartitionByRange(n_parts, "v").withColumn("_pid", F.spark_partition_id())
+    # Checkpointed so the size count and the running totals see the same range
+    # partitions (a recomputed range exchange may sample other boundaries).
+    ranged = (counts.repartitionByRange(n_parts, "v").withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    sizes = dict(ranged.groupBy("_pid").agg(F.sum("c").alias("_size")).collect())
+    offsets, total = [], 0
+    for pid in range(n_parts):
+        offsets.append(total)
+        total += sizes.get(pid, 0)
     local = ranged.withColumn(
         "_upto", F.sum("c").over(Window.partitionBy("_pid").orderBy("v")
                                  .rowsBetween(Window.unboundedPreceding, 0)))
-    sizes = ranged.groupBy("_pid").agg(F.sum("c").alias("_size"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off"),
-                           F.sum("_size").over(Window.rowsBetween(Window.unboundedPreceding,
-                                                                  Window.unboundedFollowing)).alias("_n"))
-    spans = (local.join(F.broadcast(offsets), "_pid")
-             .select("v", (F.col("_off") + F.col("_upto") - F.col("c")).alias("_lo"),
-                     (F.col("_off") + F.col("_upto")).alias("_hi"), "_n"))
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_pid") + 1)
+    spans = local.select("v", (offset + F.col("_upto") - F.col("c")).alias("_lo"),
+                         (offset + F.col("_upto")).alias("_hi"), F.lit(total).cast("bigint").alias("_n"))
     # Positions needed: floor and ceil of (n - 1) * p for every p.
     targets = []
     for i, p in enumerate(probs):

@@ -172,3 +172,17 @@ def test_three_valued_rules_on_built_rows(spark):
     assert got[("3", "2")] == ["order_id:unique"]
     assert got[(None, "2.5")] == ["customer_id:type", "order_id:required", "order_timestamp:type",
                                   "product_id:range", "quantity:type", "status:required", "unit_price:required"]
+
+
+def test_exact_quantiles_across_many_partitions(spark):
+    from tessera.operators.profiling import exact_quantiles
+
+    rng = np.random.default_rng(3)
+    values = np.concatenate([rng.normal(50, 20, 20000), np.full(15000, 7.0)])  # a hot repeated value
+    rng.shuffle(values)
+    df = spark.createDataFrame([(float(x),) for x in values], "x double").repartition(13)
+    row = exact_quantiles(df, "x", [0.1, 0.5, 0.9], num_partitions=7).collect()[0]
+    xs = np.sort(values)
+    for i, p in enumerate([0.1, 0.5, 0.9]):
+        pos = (len(xs) - 1) * p
+        assert row[f"_lo{i}"] == xs[int(np.floor(pos))] and row[f"_hi{i}"] == xs[int(np.ceil(pos))]
