@@ -24,6 +24,9 @@ def apply(spark, fn, values):
     return [r[0] for r in df.select(fn(F.col("v"))).collect()]
 
 
+# Every name, phone number, email address and city below is made up for the test.
+
+
 def test_phone(spark):
     values = ["8 (924) 633-61-17", "+7 924 633 61 17", "79246336117", "UNKNOWN", " n/a ", "nan", "",
               "36117", "61-17", "+44 20 7946 0123", "9246336117", "+7 (124) 633-61-17", None, "\t8.924.633.61.17"]

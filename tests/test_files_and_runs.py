@@ -18,6 +18,7 @@ def fresh_dir() -> str:
 
 def test_csv_and_caret_csv(spark):
     d = fresh_dir()
+    # A made-up customer export: the name, email, phone and city are invented.
     with open(os.path.join(d, "c.csv"), "w", encoding="utf-8") as f:
         f.write("customer_id,full_name,email,phone,city,created_at\n")
         f.write('1,"г-н  иванов",A@B.CO, 8 (912) 345-67-89,г. казань (Татарстан),2024-01-07 00:05:09\n')
