@@ -52,3 +52,29 @@ def test_event_stream_equals_batch_ingest(spark, odd_dir):
     q = sorted(((tuple(r[:5]), tuple(r[5])) for r in current_event_quarantine(spark, sink).collect()), key=repr)
     wq = sorted(((tuple(r[:5]), tuple(r[5])) for r in batch.validated("events").where("NOT valid").drop("valid").collect()), key=repr)
     assert q == wq
+
+
+def test_replayed_batch_does_not_double_rows(spark):
+    from tessera.streaming.events import _delta_writer, current_verdicts
+    from tessera.streaming.listens import _snapshot_writer, current_snapshot
+
+    root = tempfile.mkdtemp(prefix="tessera-run-")
+    # Made-up event versions, keyed as the stream keys them.
+    rows = [("id:1", "1", "5", "view", "2024-07-01 00:00:00", "3"),
+            ("id:2", "2", "5", "view", "2024-07-01 00:00:00", None),
+            ("id:2", "2", "6", "view", "2024-07-01 00:00:00", None)]
+    batch = spark.createDataFrame(rows, "_key string, event_id string, customer_id string, event_type string, "
+                                        "event_timestamp string, product_id string")
+    write = _delta_writer(os.path.join(root, "events"), "2025-07-01 00:00:00")
+    write(batch, 0)
+    write(batch, 0)  # the same batch again, as after a crash before its commit
+    verdicts = current_verdicts(spark, os.path.join(root, "events")).collect()
+    assert len(verdicts) == 3
+    assert sorted((r["event_id"], r["valid"]) for r in verdicts) == [("1", True), ("2", False), ("2", False)]
+
+    counts = spark.createDataFrame([("2024-07", 3), ("2024-08", 1)], "year_month string, total_listens long")
+    snap = _snapshot_writer(os.path.join(root, "months"))
+    snap(counts, 4)
+    snap(counts, 4)
+    assert sorted(tuple(r) for r in current_snapshot(spark, os.path.join(root, "months")).collect()) == \
+        [("2024-07", 3), ("2024-08", 1)]
