@@ -169,3 +169,21 @@ UNION ALL SELECT 'shop_payments', 'payment_method', payment_method, count(*) FRO
 UNION ALL SELECT 'shop_payments', 'currency', currency, count(*) FROM shop_payments WHERE currency IS NOT NULL GROUP BY 3
 UNION ALL SELECT 'listens', 'region', region, count(*) FROM listens WHERE region IS NOT NULL GROUP BY 3
 """
+
+
+def _shop_column_profile_sql() -> str:
+    """Reference SQL for the profile of the five shop sources after exact deduplication."""
+    from tessera.sources.tables import SHOP_COLUMNS, SHOP_TABLES
+
+    parts = []
+    for source, table in SHOP_TABLES.items():
+        for c in SHOP_COLUMNS[source]:
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{c}' AS column_name, 'string' AS dtype, count(*) AS rows, "
+                f"count({c}) AS non_null, count(*) - count({c}) AS nulls, "
+                f"CASE WHEN count(*) = 0 THEN 0.0 ELSE round_even(100.0 * (count(*) - count({c})) / count(*), 2) "
+                f"END AS null_pct, count(DISTINCT {c}) AS distinct_values FROM (SELECT DISTINCT * FROM {table})")
+    return "\nUNION ALL ".join(parts)
+
+
+SHOP_COLUMN_PROFILE_SQL = _shop_column_profile_sql()

@@ -5,7 +5,7 @@ as views under their names; the tests run them next to the Spark jobs.
 """
 
 from tessera.functions.standardize import CLEAN_EMAIL_SQL, CLEAN_PHONE_SQL, PARSE_TIMESTAMPS_SQL
-from tessera.operators.profiling import SHOP_VALUE_COUNTS_SQL
+from tessera.operators.profiling import SHOP_COLUMN_PROFILE_SQL, SHOP_VALUE_COUNTS_SQL
 from tessera.plans.identity import (
     FOLD_PRODUCT_NAMES_SQL,
     HOMOGLYPH_GROUPS_SQL,
@@ -49,4 +49,5 @@ def reference_sql() -> dict[str, str]:
         "clean_phone": CLEAN_PHONE_SQL,
         "parse_timestamps": PARSE_TIMESTAMPS_SQL,
         "null_census": NULL_CENSUS_SQL,
+        "column_profile": SHOP_COLUMN_PROFILE_SQL,
     }
