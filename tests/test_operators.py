@@ -186,3 +186,15 @@ def test_exact_quantiles_across_many_partitions(spark):
     for i, p in enumerate([0.1, 0.5, 0.9]):
         pos = (len(xs) - 1) * p
         assert row[f"_lo{i}"] == xs[int(np.floor(pos))] and row[f"_hi{i}"] == xs[int(np.ceil(pos))]
+
+
+def test_not_in_form_is_emptied_by_a_null_key(spark):
+    from tessera.plans.shop_reports import customers_without_orders, customers_without_orders_not_in
+
+    # Made-up customers and order facts.
+    dim = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "customer_key long, full_name string")
+    facts = spark.createDataFrame([(1,), (None,)], "customer_key long")
+    assert sorted(r[0] for r in customers_without_orders(dim, facts).collect()) == [2, 3]
+    assert customers_without_orders_not_in(dim, facts).count() == 0
+    no_null = facts.where("customer_key IS NOT NULL")
+    assert sorted(r[0] for r in customers_without_orders_not_in(dim, no_null).collect()) == [2, 3]
