@@ -19,6 +19,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -89,8 +90,8 @@ def read_symbols(vocabulary: Vocabulary, texts: list[bytes]) -> tuple[np.ndarray
     find, places, others = vocabulary.index.get, [], []
     for text in texts:
         words = text.lower().split()
-        found = np.fromiter((find(w, -1) for w in words), np.int64, len(words))
-        others.append([words[i] for i in np.flatnonzero(found < 0)])
+        found = np.fromiter(map(find, words, repeat(-1)), np.int32, len(words))
+        others.append([words[i] for i in np.flatnonzero(found < 0).tolist()])
         places += [found, [0]]
     place = np.concatenate(places).astype(np.int64)
     symbol = vocabulary.symbol[place]
@@ -114,7 +115,7 @@ def _average(fitted: DataFrame) -> DataFrame:
 
 
 def fit_network(docs: DataFrame, vocabulary: Vocabulary, first_documents: int = 1000, first_passes: int = 4,
-                stride: int = 3) -> np.ndarray:
+                stride: int = 4) -> np.ndarray:
     """Weights of the network, fitted to all texts of ``docs``."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)

@@ -14,8 +14,8 @@ import heapq
 import numpy as np
 
 END = 0
-SHAPES = {"embed": (1024, 16), "feed": (16, 96), "loop": (32, 96), "shift": (96,),
-          "to_class": (32, 32), "class_shift": (32,), "to_member": (32, 32, 32), "member_shift": (32, 32)}
+SHAPES = {"embed": (1024, 16), "feed": (16, 72), "loop": (24, 72), "shift": (72,),
+          "to_class": (24, 32), "class_shift": (32,), "to_member": (32, 24, 32), "member_shift": (32, 32)}
 
 
 def new_network(seed: int = 1) -> dict[str, np.ndarray]:
@@ -43,9 +43,17 @@ def _steps(net: dict, gates: np.ndarray, read: np.ndarray, state: np.ndarray, ke
     for t in range(steps):
         before = state * alive[t]
         looped = before @ net["loop"]
-        both = np.tanh(0.5 * (fed[t, :, :2 * h] + looped[:, :2 * h])) * 0.5 + 0.5
-        new = np.tanh(fed[t, :, 2 * h:] + both[:, h:] * looped[:, 2 * h:])
-        state = before + both[:, :h] * (new - before)
+        both = fed[t, :, :2 * h] + looped[:, :2 * h]
+        both *= 0.5  # the logistic function by way of tanh
+        np.tanh(both, out=both)
+        both += 1
+        both *= 0.5
+        new = both[:, h:] * looped[:, 2 * h:]
+        new += fed[t, :, 2 * h:]
+        np.tanh(new, out=new)
+        state = new - before
+        state *= both[:, :h]
+        state += before
         states[t] = state
         if keep:
             kept.append((before, looped[:, 2 * h:], both, new))
@@ -59,10 +67,10 @@ def _choose(net: dict, states: np.ndarray, target: np.ndarray, grad: dict | None
     n = len(target)
 
     def soft(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        scores -= scores.max(axis=1, keepdims=True)
+        np.clip(scores, -60, 60, out=scores)
         at = scores[np.arange(len(chosen)), chosen]
         np.exp(scores, out=scores)
-        total = scores.sum(axis=1, keepdims=True)
+        total = scores @ np.ones((scores.shape[1], 1), scores.dtype)
         return at - np.log(total[:, 0]), total
 
     scores = states @ net["to_class"] + net["class_shift"]

@@ -16,7 +16,7 @@ def test_slopes_equal_differences():
     net = {k: v.astype(float) for k, v in recurrent.new_network().items()}
     read, target = draw.integers(0, 1024, (6, 3)), draw.integers(0, 1024, (6, 3))
     read[2, 1] = recurrent.END
-    state = draw.normal(size=(3, 32))
+    state = draw.normal(size=(3, 24))
     slopes = recurrent.window_slopes(net, read, target, state)[1]
     for name, slope in slopes.items():
         at = np.unravel_index(np.argmax(np.abs(slope)), slope.shape)
