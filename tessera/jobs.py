@@ -16,7 +16,6 @@ from tessera.operators import forecast as forecasting
 from tessera.operators import profiling
 from tessera.operators.dedup import drop_exact_duplicates
 from tessera.plans import identity, music, quality, shop_reports
-from tessera.plans.shop_contracts import DEFAULT_AS_OF
 from tessera.plans.shop_etl import ShopLoad, standardize_customers
 from tessera.plans.shop_publish import load_summary, publish_shop_load, register_star_views
 from tessera.plans.warehouse import StarSchema
@@ -24,27 +23,14 @@ from tessera.session import scratch_path
 from tessera.streaming import events, listens
 from tessera.sources.tables import SHOP_COLUMNS, SHOP_TABLES, read_shop_tables, read_table
 
-_LOADS: dict[tuple, tuple[ShopLoad, StarSchema]] = {}
 
+def shop_load(spark: SparkSession, data_dir: str, as_of: str | None = None, cache: bool = True) -> ShopLoad:
+    """A new load over ``data_dir`` as it is now; ``as_of`` is the time of loading (default: now)."""
+    return ShopLoad(read_shop_tables(spark, data_dir), as_of=as_of, cache=cache)
 
-def shop_load(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> ShopLoad:
-    """The shop load over ``data_dir``, shared by the jobs of one session."""
-    return _shop(spark, data_dir, as_of)[0]
 
-
-def star_schema(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> StarSchema:
-    return _shop(spark, data_dir, as_of)[1]
-
-
-def _shop(spark: SparkSession, data_dir: str, as_of: str) -> tuple[ShopLoad, StarSchema]:
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), as_of)
-    if key not in _LOADS:
-        for old in list(_LOADS.values()):
-            old[0].unpersist()
-        _LOADS.clear()
-        load = ShopLoad(read_shop_tables(spark, data_dir), as_of=as_of)
-        _LOADS[key] = (load, StarSchema(load))
-    return _LOADS[key]
+def star_schema(spark: SparkSession, data_dir: str, as_of: str | None = None) -> StarSchema:
+    return StarSchema(shop_load(spark, data_dir, as_of))
 
 
 # -- cleaning -------------------------------------------------------------
@@ -62,16 +48,16 @@ def standardized_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- validation and ingest ------------------------------------------------
 
 def validate_source(source: str):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return shop_load(spark, data_dir).validated(source)
+    def job(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+        return shop_load(spark, data_dir, as_of, cache=False).validated(source)
     job.__doc__ = f"Rows of the {source} source annotated with their failed rules."
     job.__name__ = f"validate_{source}"
     return job
 
 
 def ingest_source(source: str):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return shop_load(spark, data_dir).clean(source)
+    def job(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+        return shop_load(spark, data_dir, as_of, cache=False).clean(source)
     job.__doc__ = f"Clean, typed rows of the {source} source, before the foreign-key cascade."
     job.__name__ = f"ingest_{source}"
     return job
@@ -89,52 +75,52 @@ ingest_payments = ingest_source("payments")
 ingest_events = ingest_source("events")
 
 
-def fk_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+def fk_cascade(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Clean orders, events and payments rejected by the foreign-key cascade, with the reason."""
-    return shop_load(spark, data_dir).fk_rejects()
+    return shop_load(spark, data_dir, as_of).fk_rejects()
 
 
-def fk_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+def fk_orphans(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Clean orders whose customer is not a clean customer."""
-    load = shop_load(spark, data_dir)
+    load = shop_load(spark, data_dir, as_of)
     return quality.fk_orphans(load.clean("orders"), load.clean("customers"))
 
 
-def failure_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_cases(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Every rule failure of every validated shop row, with the failing value."""
-    return quality.failure_cases(shop_load(spark, data_dir))
+    return quality.failure_cases(shop_load(spark, data_dir, as_of))
 
 
-def distinct_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_failures(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Distinct failure kinds per source with their frequency."""
-    return quality.distinct_failures(shop_load(spark, data_dir))
+    return quality.distinct_failures(shop_load(spark, data_dir, as_of))
 
 
-def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_summary(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Validation totals and verdict per shop source."""
-    return quality.quality_summary(shop_load(spark, data_dir))
+    return quality.quality_summary(shop_load(spark, data_dir, as_of))
 
 
-def before_after_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def before_after_report(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Column types and null counts before and after validation."""
-    return quality.before_after_report(shop_load(spark, data_dir))
+    return quality.before_after_report(shop_load(spark, data_dir, as_of))
 
 
-def quarantine_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_tables(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """All quarantined rows of the five sources with their reasons."""
-    return shop_load(spark, data_dir).quarantine_summary()
+    return shop_load(spark, data_dir, as_of).quarantine_summary()
 
 
-def quarantine_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_triage(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Rejected payments that have a method and a usable amount."""
-    return quality.quarantine_triage(shop_load(spark, data_dir))
+    return quality.quarantine_triage(shop_load(spark, data_dir, as_of))
 
 
 # -- star schema and reports ----------------------------------------------
 
 def star_table(name: str):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return getattr(star_schema(spark, data_dir), name)
+    def job(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+        return getattr(star_schema(spark, data_dir, as_of), name)
     job.__doc__ = f"The {name} table of the shop star schema."
     job.__name__ = name
     return job
@@ -150,20 +136,20 @@ fact_events = star_table("fact_events")
 fact_payments = star_table("fact_payments")
 
 
-def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_customers(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Ten customers with the largest total order amount."""
-    star = star_schema(spark, data_dir)
+    star = star_schema(spark, data_dir, as_of)
     return shop_reports.top_customers(star.fact_orders, star.dim_customer)
 
 
-def top_customers_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_customers_end_to_end(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """From raw customers, products and orders to the ten largest spenders.
 
     Only the three sources it needs are read: validation, the customer and
     product checks of the cascade, then spend per surviving customer. The
     validated sources stay cached for the other jobs of the session.
     """
-    load = shop_load(spark, data_dir)
+    load = shop_load(spark, data_dir, as_of)
     orders = load.survivors("orders")
     spend = orders.groupBy("customer_id").agg(
         F.sum(F.col("quantity") * F.col("unit_price")).alias("buy_sum"))
@@ -172,39 +158,39 @@ def top_customers_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("customer_id", "full_name", "buy_sum"))
 
 
-def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_revenue(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Order revenue per calendar month."""
-    star = star_schema(spark, data_dir)
+    star = star_schema(spark, data_dir, as_of)
     return shop_reports.monthly_revenue(star.fact_orders, star.dim_date)
 
 
-def popular_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def popular_products(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Fifteen products with the most units sold."""
-    star = star_schema(spark, data_dir)
+    star = star_schema(spark, data_dir, as_of)
     return shop_reports.popular_products(star.fact_orders, star.dim_product)
 
 
-def last_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_activity(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Five customers with the most orders and their latest order date."""
-    star = star_schema(spark, data_dir)
+    star = star_schema(spark, data_dir, as_of)
     return shop_reports.last_activity(star.fact_orders, star.dim_customer, star.dim_date)
 
 
-def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_without_orders(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Customers with no order facts."""
-    star = star_schema(spark, data_dir)
+    star = star_schema(spark, data_dir, as_of)
     return shop_reports.customers_without_orders(star.dim_customer, star.fact_orders)
 
 
-def customers_without_orders_not_in(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_without_orders_not_in(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Customers with no order facts under SQL NOT IN semantics."""
-    star = star_schema(spark, data_dir)
+    star = star_schema(spark, data_dir, as_of)
     return shop_reports.customers_without_orders_not_in(star.dim_customer, star.fact_orders)
 
 
-def revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_series(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Monthly revenue series per product category and currency."""
-    star = star_schema(spark, data_dir)
+    star = star_schema(spark, data_dir, as_of)
     return shop_reports.revenue_series(star.fact_orders, star.dim_product, star.dim_date)
 
 
@@ -350,33 +336,22 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union([profiling.value_counts(read_table(spark, data_dir, t), t, cols) for t, cols in spec])
 
 
-def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def numeric_summary(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """count, mean, std, min, quartiles, max of clean order quantity and unit price."""
-    return profiling.numeric_summary(shop_load(spark, data_dir).clean("orders"), ["quantity", "unit_price"])
+    return profiling.numeric_summary(shop_load(spark, data_dir, as_of).clean("orders"), ["quantity", "unit_price"])
 
 
-def quarantine_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_profile(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Column profile of the payments rejected by validation."""
-    rejected = shop_load(spark, data_dir).validated("payments").where(~F.col("valid"))
+    rejected = shop_load(spark, data_dir, as_of).validated("payments").where(~F.col("valid"))
     return profiling.column_profile(rejected.select(*SHOP_COLUMNS["payments"]), "payment_quarantine")
 
 
 # -- entity resolution ----------------------------------------------------
 
-_CHAINS: dict[tuple, DataFrame] = {}
-
-
 def id_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user id mapped to the smallest id of its chain of changes.
-
-    The resolved table is checkpointed and shared by the jobs of one session,
-    as a team would keep it as a table next to the play log.
-    """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    if key not in _CHAINS:
-        _CHAINS.clear()
-        _CHAINS[key] = identity.id_chains(read_table(spark, data_dir, "id_changes")).checkpoint()
-    return _CHAINS[key]
+    """Every user id mapped to the smallest id of its chain of changes."""
+    return identity.id_chains(read_table(spark, data_dir, "id_changes"))
 
 
 def listens_by_resolved_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,14 +364,14 @@ def homoglyph_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.homoglyph_groups(read_table(spark, data_dir, "shop_products"))
 
 
-def symmetric_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unordered pairs of products with the same name and category."""
-    return identity.symmetric_pairs(read_table(spark, data_dir, "shop_products"))
+def product_twin_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that share name and category with another, one row each."""
+    return identity.product_twin_groups(read_table(spark, data_dir, "shop_products"))
 
 
-def customer_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of clean customers with equal standardised name and city."""
-    return identity.customer_duplicate_pairs(shop_load(spark, data_dir).clean("customers"))
+def customer_duplicate_groups(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Clean customers who share standardised name and city with another, one row each."""
+    return identity.customer_duplicate_groups(shop_load(spark, data_dir, as_of).clean("customers"))
 
 
 # -- forecasting ----------------------------------------------------------
@@ -431,9 +406,9 @@ def forecast_mape(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.in_sample_mape(forecast_all(spark, data_dir))
 
 
-def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_forecast(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Next twelve months of every category and currency revenue series."""
-    return (forecasting.forecast_series(revenue_series(spark, data_dir)).where("is_future")
+    return (forecasting.forecast_series(revenue_series(spark, data_dir, as_of)).where("is_future")
             .select("series_id", "ds", "yhat", "trend", "yearly"))
 
 
@@ -446,19 +421,19 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 # -- publishing -----------------------------------------------------------
 
-def shop_etl_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_etl_load(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Run the whole shop load, publish its outputs under the shared checkpoint
     folder and return the per-source summary of the committed run."""
     root = scratch_path(spark, "shop_load")
-    publish_shop_load(shop_load(spark, data_dir), root, star_schema(spark, data_dir))
+    publish_shop_load(shop_load(spark, data_dir, as_of), root)
     return load_summary(spark, root)
 
 
-def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_refresh(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Rebuild and publish the star schema, register its tables as views, and
     return each table's row count."""
     root = scratch_path(spark, "shop_load")
-    publish_shop_load(shop_load(spark, data_dir), root, star_schema(spark, data_dir))
+    publish_shop_load(shop_load(spark, data_dir, as_of), root)
     return register_star_views(spark, root)
 
 
@@ -468,15 +443,15 @@ def listens_stream_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly plays maintained by a streaming read of the play log, run until caught up."""
     root = scratch_path(spark, "listens_stream")
     schema = read_table(spark, data_dir, "listens").schema
-    stream = listens.table_stream(spark, data_dir, schema, "listens.parquet", max_files_per_trigger=1)
+    stream = listens.table_stream(spark, f"{data_dir.rstrip('/')}/listens.parquet", schema)
     listens.start_monthly_listens(stream, f"{root}/sink", f"{root}/checkpoint").awaitTermination()
     return listens.current_monthly_listens(spark, f"{root}/sink")
 
 
-def events_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_stream_ingest(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Clean events maintained by a streaming, stateful validation of the event source."""
     root = scratch_path(spark, "events_stream")
     schema = read_table(spark, data_dir, "shop_events").schema
-    stream = listens.table_stream(spark, data_dir, schema, "shop_events.parquet", max_files_per_trigger=1)
-    events.start_event_validation(stream, f"{root}/sink", f"{root}/checkpoint").awaitTermination()
-    return events.current_clean_events(spark, f"{root}/sink")
+    stream = listens.table_stream(spark, f"{data_dir.rstrip('/')}/shop_events.parquet", schema)
+    events.start_event_validation(stream, f"{root}/sink", f"{root}/checkpoint", as_of).awaitTermination()
+    return events.current_clean_events(spark, f"{root}/sink", as_of)

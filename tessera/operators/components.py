@@ -52,25 +52,20 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """Map every vertex to the smallest vertex of its component.
 
     ``edges`` has columns ``u`` and ``v`` (self-loops and repeats allowed);
     ``vertices`` has ``id`` (isolated vertices map to themselves). Returns
-    ``id, label``. Raises if the edges do not converge within ``max_rounds``.
+    ``id, label``.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     e = (edges.where(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
          .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
     e = e.checkpoint()
-    for _ in range(max_rounds):
-        if _is_star_forest(e):
-            break
+    while not _is_star_forest(e):
         e = _small_star(_large_star(e)).checkpoint()
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # Every remaining edge is (leaf, root) with root the component minimum.
     ids = _both_directions(edges).select(F.col("u").alias("id")).where(F.col("id").isNotNull())
     if vertices is not None:

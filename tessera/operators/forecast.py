@@ -27,6 +27,10 @@ SEASONALITY_PRIOR_SCALE = 10.0
 TREND_PRIOR_SCALE = 5.0
 YEARLY_ORDER = 10
 YEAR_DAYS = 365.25
+# Short histories: months per seasonal term, months for the full trend prior, least noise.
+MONTHS_PER_TERM = 8
+FULL_TREND_MONTHS = 36
+LEAST_NOISE = 1e-4
 
 FORECAST_SCHEMA = ("series_id {id_type}, ds date, is_future boolean, y double, "
                    "yhat double, trend double, yearly double")
@@ -39,7 +43,7 @@ def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
 
 def _changepoints(t: np.ndarray) -> np.ndarray:
     hist_size = int(np.floor(len(t) * CHANGEPOINT_RANGE))
-    n_cp = min(N_CHANGEPOINTS, hist_size - 1)
+    n_cp = min(N_CHANGEPOINTS, hist_size - 1, len(t) // 3)
     if n_cp <= 0:
         return np.array([])
     idx = np.linspace(0, hist_size - 1, n_cp + 1).round().astype(int)[1:]
@@ -72,13 +76,13 @@ def fit_predict(ds: pd.Series, y: pd.Series, periods: int = 12, iterations: int
         return np.column_stack(cols)
 
     x_trend = trend_design(t_all)
-    x_season = _fourier(epoch_days, YEAR_DAYS, YEARLY_ORDER)
+    x_season = _fourier(epoch_days, YEAR_DAYS, min(YEARLY_ORDER, len(hist_ds) // MONTHS_PER_TERM))
     x = np.hstack([x_trend, x_season])
     xh = x[: len(hist_ds)]
     n_trend, n_cp = x_trend.shape[1], len(cps)
 
     base_prec = np.concatenate([
-        np.full(2, 1.0 / TREND_PRIOR_SCALE ** 2),
+        [1.0 / TREND_PRIOR_SCALE ** 2, 1.0 / (TREND_PRIOR_SCALE * min(1.0, len(ys) / FULL_TREND_MONTHS) ** 4) ** 2],
         np.zeros(n_cp),
         np.full(x_season.shape[1], 1.0 / SEASONALITY_PRIOR_SCALE ** 2)])
     delta_abs = np.full(n_cp, CHANGEPOINT_PRIOR_SCALE)
@@ -91,7 +95,7 @@ def fit_predict(ds: pd.Series, y: pd.Series, periods: int = 12, iterations: int
         a = xh.T @ xh / sigma2 + np.diag(prec)
         new_theta = np.linalg.solve(a, xh.T @ ys / sigma2)
         resid = ys - xh @ new_theta
-        sigma2 = max(float(np.mean(resid ** 2)), 1e-6)
+        sigma2 = max(float(np.mean(resid ** 2)), LEAST_NOISE)
         delta_abs = np.abs(new_theta[2:2 + n_cp])
         if np.max(np.abs(new_theta - theta)) < 1e-7:
             theta = new_theta

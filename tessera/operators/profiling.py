@@ -33,11 +33,11 @@ def _unstack(wide: DataFrame, rows: list[Column]) -> DataFrame:
 
 def _sketch_input(c: str, dtype: str) -> Column:
     """A value the HLL sketch accepts (integers, strings) that keeps values distinct."""
-    if dtype in ("bigint", "int", "smallint", "tinyint", "string", "binary"):
+    if dtype in ("bigint", "int", "smallint", "tinyint"):
         return F.col(c)
     if dtype.startswith("timestamp"):
-        return F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return F.col(c).cast("string")
+        return F.unix_micros(F.col(c).cast("timestamp"))
+    return F.concat(F.lit("="), F.col(c).cast("string"))  # a sketch passes over empty text
 
 
 def column_profile(df: DataFrame, table_name: str, approximate: bool = False,

@@ -186,6 +186,19 @@ def validate(df: DataFrame, contract: Contract) -> DataFrame:
     return out.withColumn("valid", F.size("failed") == 0).drop(*drop)
 
 
+def essential(annotated: DataFrame) -> DataFrame:
+    """Annotated rows as they are worth storing: typed values of valid rows, checked text of failed ones."""
+    keep = []
+    for c in annotated.columns:
+        if c.startswith(TYPED):
+            keep.append(F.when(F.col("valid"), F.col(c)).alias(c))
+        elif c.startswith(VALUE):
+            keep.append(F.when(~F.col("valid"), F.col(c)).alias(c))
+        elif not c.startswith(MISSING):
+            keep.append(F.col(c))
+    return annotated.select(*keep)
+
+
 def _flag_repeated(df: DataFrame, key: str) -> tuple[DataFrame, Column]:
     """Mark rows whose non-null ``key`` occurs more than once.
 

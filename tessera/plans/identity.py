@@ -1,4 +1,4 @@
-"""Entity resolution: id chains, look-alike name groups and duplicate pairs."""
+"""Entity resolution: id chains, look-alike names and groups of duplicates."""
 
 from __future__ import annotations
 
@@ -53,59 +53,29 @@ def homoglyph_groups(products: DataFrame) -> DataFrame:
     return rows.join(codes, "name", "left").select("product_id", "name", "group_id")
 
 
-def _pairs(rows: DataFrame, id_col: str, keys: list[str], hot_rows: int = 10_000,
-           buckets: int = 16) -> DataFrame:
-    """Each unordered pair of distinct ids sharing every key (null equal to null), once.
+def _shared_groups(rows: DataFrame, id_col: str, keys: list[str]) -> DataFrame:
+    """Rows whose keys (null equal to null) several ids share: smallest id, id, number of ids, keys.
 
-    Groups are self-joined on their keys. A group larger than ``hot_rows`` would
-    put all of its n(n-1)/2 pairs in one join task, so its rows are spread over
-    ``buckets`` buckets by id and each row is replicated to the bucket pairs it
-    takes part in: the group's pairs are then produced by buckets(buckets+1)/2
-    tasks, every pair exactly once. Output: id1 < id2 and the keys.
+    One row per member, so the result grows with the input, not with the square of a group.
     """
-    r = rows.alias("r")
-    g = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).alias("g")
-    tagged = r.join(g, [F.col(f"r.{k}").eqNullSafe(F.col(f"g.{k}")) for k in keys], "inner") \
-        .select(*[F.col(f"r.{k}").alias(k) for k in keys], F.col(f"r.{id_col}").alias(id_col),
-                (F.col("g._n") > hot_rows).alias("_hot"))
-
-    def self_join(left: DataFrame, right: DataFrame, extra: list[str]) -> DataFrame:
-        a, b = left.alias("a"), right.alias("b")
-        cond = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
-        cond += [F.col(f"a.{k}") == F.col(f"b.{k}") for k in extra]
-        return a.join(b, cond, "inner")
-
-    plain = tagged.where(~F.col("_hot"))
-    normal = self_join(plain, plain, []).where(F.col(f"a.{id_col}") < F.col(f"b.{id_col}")).select(
-        F.col(f"a.{id_col}").alias("id1"), F.col(f"b.{id_col}").alias("id2"),
-        *[F.col(f"a.{k}").alias(k) for k in keys])
-
-    hot = tagged.where(F.col("_hot")).withColumn("_b", F.pmod(F.xxhash64(id_col), F.lit(buckets)))
-    every = F.sequence(F.lit(0), F.lit(buckets - 1))
-    as_left = hot.select("*", F.explode(F.filter(every, lambda c: c >= F.col("_b"))).alias("_hi")) \
-        .withColumnRenamed("_b", "_lo")
-    as_right = hot.select("*", F.explode(F.filter(every, lambda c: c <= F.col("_b"))).alias("_lo")) \
-        .withColumnRenamed("_b", "_hi")
-    a_id, b_id = F.col(f"a.{id_col}"), F.col(f"b.{id_col}")
-    spread = (self_join(as_left, as_right, ["_lo", "_hi"])
-              .where((a_id != b_id) & ((F.col("a._lo") < F.col("a._hi")) | (a_id < b_id)))
-              .select(F.least(a_id, b_id).alias("id1"), F.greatest(a_id, b_id).alias("id2"),
-                      *[F.col(f"a.{k}").alias(k) for k in keys]))
-    return normal.unionByName(spread)
-
-
-def symmetric_pairs(products: DataFrame) -> DataFrame:
-    """id1 < id2, category: products with the same name and category as stored."""
+    groups = rows.groupBy(*keys).agg(F.min(id_col).alias("group_id"), F.count(F.lit(1)).alias("group_size"))
+    r, g = rows.alias("r"), groups.where("group_size > 1").alias("g")
+    return (r.join(g, [F.col(f"r.{k}").eqNullSafe(F.col(f"g.{k}")) for k in keys])
+            .select("g.group_id", f"r.{id_col}", "g.group_size", *[f"r.{k}" for k in keys]))
+
+
+def product_twin_groups(products: DataFrame) -> DataFrame:
+    """group_id, product_id, group_size, product_name, category: products with the same name and category as stored."""
     rows = (drop_exact_duplicates(products)
-            .select(parse_long("product_id").alias("pid"), "product_name", "category")
-            .where(F.col("pid").isNotNull()).distinct())
-    return _pairs(rows, "pid", ["product_name", "category"]).select("id1", "id2", "category").distinct()
+            .select(parse_long("product_id").alias("product_id"), "product_name", "category")
+            .where(F.col("product_id").isNotNull()).distinct())
+    return _shared_groups(rows, "product_id", ["product_name", "category"])
 
 
-def customer_duplicate_pairs(clean_customers: DataFrame) -> DataFrame:
-    """id1 < id2, full_name, city: clean customers equal on standardised name and city."""
-    rows = clean_customers.select("customer_id", "full_name", "city")
-    return _pairs(rows, "customer_id", ["full_name", "city"]).select("id1", "id2", "full_name", "city")
+def customer_duplicate_groups(clean_customers: DataFrame) -> DataFrame:
+    """group_id, customer_id, group_size, full_name, city: clean customers equal on standardised name and city."""
+    return _shared_groups(clean_customers.select("customer_id", "full_name", "city"), "customer_id",
+                          ["full_name", "city"])
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
@@ -124,15 +94,13 @@ g AS (SELECT name, CAST(row_number() OVER (ORDER BY name) - 1 AS BIGINT) AS grou
 SELECT f.product_id, f.name, g.group_id FROM f LEFT JOIN g USING (name)
 """
 
-SYMMETRIC_PAIRS_SQL = """
-WITH d AS (SELECT DISTINCT * FROM shop_products),
-t AS (SELECT DISTINCT
-        CASE WHEN regexp_full_match(trim(product_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(product_id) AS BIGINT) END AS pid,
-        product_name, category FROM d)
-SELECT DISTINCT a.pid AS id1, b.pid AS id2, a.category
-FROM t a JOIN t b ON a.product_name IS NOT DISTINCT FROM b.product_name
-                 AND a.category IS NOT DISTINCT FROM b.category AND a.pid < b.pid
-WHERE a.pid IS NOT NULL AND b.pid IS NOT NULL
+PRODUCT_TWIN_GROUPS_SQL = """
+WITH t AS (SELECT DISTINCT
+        CASE WHEN regexp_full_match(trim(product_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(product_id) AS BIGINT) END AS product_id,
+        product_name, category FROM shop_products),
+g AS (SELECT min(product_id) OVER w AS group_id, product_id, count(*) OVER w AS group_size, product_name, category
+      FROM t WHERE product_id IS NOT NULL WINDOW w AS (PARTITION BY product_name, category))
+SELECT * FROM g WHERE group_size > 1
 """
 
 ID_CHAINS_SQL = """

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 
 def distinct_plays(listens: DataFrame) -> DataFrame:
-    """One row per listen_id (re-delivered copies removed)."""
-    return listens.dropDuplicates(["listen_id"])
+    """One row per listen_id: re-delivered plays repeat the whole row."""
+    return listens.distinct()
 
 
 def plays_per_song(listens: DataFrame, timed_only: bool = True) -> DataFrame:

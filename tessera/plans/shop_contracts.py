@@ -7,7 +7,7 @@ the load time.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
@@ -23,8 +23,6 @@ from tessera.operators.validation import (
     pattern,
 )
 
-DEFAULT_AS_OF = "2025-07-01 00:00:00"
-
 # Allow-lists, case-sensitive.
 EVENT_TYPES = ("view", "login", "purchase", "click", "add_to_cart", "logout", "search")
 ORDER_STATUSES = ("pending", "processing", "completed", "cancelled", "refunded", "shipped")
@@ -41,6 +39,11 @@ ALL_CAPITALS_RULE = r"(?U)^[A-ZА-ЯЁ\s]{4,}\z"
 _FMT = "%Y-%m-%d %H:%M:%S"
 
 
+def clock(as_of: str | None = None) -> str:
+    """The given load time, or the current time in UTC."""
+    return as_of or datetime.now(timezone.utc).strftime(_FMT)
+
+
 def _ts(text: str):
     return F.lit(text).cast("timestamp_ntz")
 
@@ -49,8 +52,8 @@ def not_before(floor: str) -> Check:
     return Check("too_old", lambda c: c < _ts(floor))
 
 
-def not_after(as_of: str, days: int) -> Check:
-    bound = (datetime.strptime(as_of, _FMT) + timedelta(days=days)).strftime(_FMT)
+def not_after(as_of: str | None, days: int) -> Check:
+    bound = (datetime.strptime(clock(as_of), _FMT) + timedelta(days=days)).strftime(_FMT)
     return Check("future", lambda c: c > _ts(bound))
 
 
@@ -78,7 +81,7 @@ def products_contract() -> Contract:
     ), missing_tokens=True, key="product_id")
 
 
-def orders_contract(as_of: str = DEFAULT_AS_OF) -> Contract:
+def orders_contract(as_of: str | None = None) -> Contract:
     return Contract("orders", (
         Field("order_id", "bigint", required=True, unique=True, checks=(below(1),)),
         Field("customer_id", "bigint", required=True, checks=(below(1),)),
@@ -92,7 +95,7 @@ def orders_contract(as_of: str = DEFAULT_AS_OF) -> Contract:
     ), missing_tokens=False, key="order_id")
 
 
-def payments_contract(as_of: str = DEFAULT_AS_OF) -> Contract:
+def payments_contract(as_of: str | None = None) -> Contract:
     return Contract("payments", (
         Field("payment_id", "bigint", required=True, unique=True, checks=(below(1),)),
         Field("order_id", "bigint", required=True, checks=(below(1),)),
@@ -104,7 +107,7 @@ def payments_contract(as_of: str = DEFAULT_AS_OF) -> Contract:
     ), missing_tokens=True, key="payment_id")
 
 
-def events_contract(as_of: str = DEFAULT_AS_OF) -> Contract:
+def events_contract(as_of: str | None = None) -> Contract:
     return Contract("events", (
         Field("event_id", "bigint", required=True, unique=True, checks=(below(1),)),
         Field("customer_id", "bigint", required=True, checks=(below(1),)),
@@ -114,7 +117,7 @@ def events_contract(as_of: str = DEFAULT_AS_OF) -> Contract:
     ), missing_tokens=False, key="event_id")
 
 
-def contract_for(source: str, as_of: str = DEFAULT_AS_OF) -> Contract:
+def contract_for(source: str, as_of: str | None = None) -> Contract:
     return {
         "customers": customers_contract,
         "products": products_contract,

@@ -1,9 +1,8 @@
 """The shop load: deduplicate, standardise, validate, cascade foreign keys.
 
 :class:`ShopLoad` holds the lazy plans of one load over five raw sources. Each
-source is deduplicated exactly, validated once into an annotated frame (kept
-in the cache because the clean table, the quarantine and the reports all read
-it), and the clean orders, events and payments then pass the foreign-key
+source is deduplicated exactly, validated once into an annotated table (stored,
+because the clean table, the quarantine and the reports all read it), and the clean orders, events and payments then pass the foreign-key
 cascade. Nothing is collected; every output is a DataFrame.
 """
 
@@ -11,7 +10,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +17,9 @@ from tessera.functions.parse import parse_timestamp
 from tessera.functions.standardize import clean_city, clean_email, clean_name, clean_phone
 from tessera.functions.text import null_if_missing
 from tessera.operators.dedup import drop_exact_duplicates
-from tessera.operators.validation import failure_rows, typed_clean, validate
-from tessera.plans.shop_contracts import DEFAULT_AS_OF, contract_for
+from tessera.operators.validation import essential, failure_rows, typed_clean, validate
+from tessera.plans.shop_contracts import clock, contract_for
+from tessera.session import scratch_path
 from tessera.sources.tables import SHOP_COLUMNS
 
 SOURCES = ("customers", "products", "orders", "payments", "events")
@@ -45,16 +44,14 @@ def standardize_customers(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     def raw_col(name: str):
         return null_if_missing(F.col(name), tokens=True)
 
-    kept = [F.col(c).alias(RAW_PREFIX + c) for c in SHOP_COLUMNS["customers"]] if keep_raw else []
-    return d.select(
-        F.col("customer_id").alias("record_id"),
-        clean_name(raw_col("full_name")).alias("full_name"),
-        clean_email(raw_col("email")).alias("email"),
-        clean_phone(raw_col("phone")).alias("phone"),
-        clean_city(raw_col("city")).alias("city"),
-        parse_timestamp(raw_col("created_at")).alias("created_at"),
-        *kept,
-    )
+    standard = {"customer_id": F.col, "full_name": lambda c: clean_name(raw_col(c)),
+                "email": lambda c: clean_email(raw_col(c)), "phone": lambda c: clean_phone(raw_col(c)),
+                "city": lambda c: clean_city(raw_col(c)), "created_at": lambda c: parse_timestamp(raw_col(c))}
+    names = {"customer_id": "record_id"}
+    kept = [(F.col(c) if c in raw.columns else F.lit(None).cast("string")).alias(RAW_PREFIX + c)
+            for c in SHOP_COLUMNS["customers"]] if keep_raw else []
+    # A column that the source lacks stays absent, so that its contract reports it.
+    return d.select(*[make(c).alias(names.get(c, c)) for c, make in standard.items() if c in raw.columns], *kept)
 
 
 def validation_input(source: str, raw: DataFrame) -> DataFrame:
@@ -76,14 +73,16 @@ class ShopLoad:
 
     ``raw`` maps source names to DataFrames of raw text columns (as produced by
     :mod:`tessera.sources.files` or :func:`tessera.sources.tables.read_shop_tables`).
+    Rows more recent than ``as_of`` (default: now) allows are quarantined. With
+    ``cache`` each source is validated once and kept as a table in the shared
+    checkpoint folder, which belongs to this load alone: a new load reads anew.
     """
 
-    def __init__(self, raw: dict[str, DataFrame], as_of: str = DEFAULT_AS_OF, cache: bool = True):
+    def __init__(self, raw: dict[str, DataFrame], as_of: str | None = None, cache: bool = True):
         self.raw = raw
-        self.as_of = as_of
+        self.as_of = clock(as_of)
         self.cache = cache
         self._annotated: dict[str, DataFrame] = {}
-        self._inputs: list[DataFrame] = []
 
     # -- validation -------------------------------------------------------
     def contract(self, source: str):
@@ -92,15 +91,8 @@ class ShopLoad:
     def annotated(self, source: str) -> DataFrame:
         """Validated rows of a source: raw (or standardised) columns plus annotations."""
         if source not in self._annotated:
-            rows = validation_input(source, self.raw[source])
-            if self.cache:
-                # The distinct rows feed both the rules and the unique-key count.
-                rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-                self._inputs.append(rows)
-            df = validate(rows, self.contract(source))
-            if self.cache:
-                df = df.persist(StorageLevel.MEMORY_AND_DISK)
-            self._annotated[source] = df
+            df = validate(validation_input(source, self.raw[source]), self.contract(source))
+            self._annotated[source] = self._keep(essential(df))
         return self._annotated[source]
 
     def validated(self, source: str) -> DataFrame:
@@ -141,21 +133,26 @@ class ShopLoad:
 
     @cached_property
     def cascaded_orders(self) -> DataFrame:
-        return self._persist(self._reason_orders_events("orders"))
+        return self._keep(self._reason_orders_events("orders"))
 
     @cached_property
     def cascaded_events(self) -> DataFrame:
-        return self._persist(self._reason_orders_events("events"))
+        return self._keep(self._reason_orders_events("events"))
 
     @cached_property
     def cascaded_payments(self) -> DataFrame:
         orders = self.survivors("orders").select(F.col("order_id").alias("_pk"))
         child = self._flag(self.clean("payments"), "order_id", orders, "_has_order")
         reason = F.when(F.col("order_id").isNotNull() & F.col("_has_order").isNull(), "order_not_found")
-        return self._persist(child.withColumn("fk_violation_reason", reason).drop("_has_order"))
+        return self._keep(child.withColumn("fk_violation_reason", reason).drop("_has_order"))
 
-    def _persist(self, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.cache else df
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` once to shared storage and go on from there."""
+        if not self.cache:
+            return df
+        path = scratch_path(df.sparkSession, "shop_rows")
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
 
     def cascaded(self, source: str) -> DataFrame:
         return {"orders": lambda: self.cascaded_orders, "events": lambda: self.cascaded_events,
@@ -210,11 +207,3 @@ class ShopLoad:
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
-
-    def unpersist(self) -> None:
-        for df in [*self._annotated.values(), *self._inputs]:
-            df.unpersist()
-        for name in ("cascaded_orders", "cascaded_events", "cascaded_payments"):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
-

@@ -25,13 +25,15 @@ def text_schema(columns: list[str]) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in columns])
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: list[str], sep: str = ",") -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, columns: list[str], sep: str = ",",
+                  quoted_line_breaks: bool = True) -> DataFrame:
     """CSV with a header row, every field as text; empty fields read as null.
 
     Quotes inside quoted fields are doubled, as spreadsheet and pandas exports
-    write them.
+    write them. A quoted field may hold line breaks; such a file is read by one task,
+    so turn ``quoted_line_breaks`` off for large exports that have none.
     """
-    return (spark.read.option("header", True).option("sep", sep).option("multiLine", False)
+    return (spark.read.option("header", True).option("sep", sep).option("multiLine", quoted_line_breaks)
             .option("quote", '"').option("escape", '"')
             .option("enforceSchema", False).schema(text_schema(columns)).csv(path))
 
@@ -107,7 +109,12 @@ def read_workbooks(spark: SparkSession, path: str, columns: list[str]) -> DataFr
     Files are read with the ``binaryFile`` source and parsed on executors, one
     task per file, so a folder of workbooks loads in parallel.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("content")
+    return parse_workbooks(
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path), columns)
+
+
+def parse_workbooks(files: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of the workbooks in the binary column ``content``."""
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -119,7 +126,7 @@ def read_workbooks(spark: SparkSession, path: str, columns: list[str]) -> DataFr
                 body = [dict(zip(header, r)) for r in rows[1:]]
                 yield pd.DataFrame([{c: rec.get(c) for c in columns} for rec in body], columns=columns)
 
-    return files.mapInPandas(parse, text_schema(columns))
+    return files.select("content").mapInPandas(parse, text_schema(columns))
 
 
 def read_or_empty(spark: SparkSession, reader: Callable[[], DataFrame], columns: list[str]) -> DataFrame:
@@ -132,8 +139,3 @@ def read_or_empty(spark: SparkSession, reader: Callable[[], DataFrame], columns:
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
             return spark.createDataFrame([], text_schema(columns))
         raise
-
-
-def all_text(df: DataFrame) -> DataFrame:
-    """Cast every column to text."""
-    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])

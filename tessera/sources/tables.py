@@ -29,6 +29,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_shop_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The five raw shop sources stored as Parquet, keyed by source name."""
-    return {src: read_table(spark, data_dir, table).select(*SHOP_COLUMNS[src])
-            for src, table in SHOP_TABLES.items()}
+    """The five raw shop sources stored as Parquet, keyed by source name.
+
+    A column that a table lacks stays absent; its contract then quarantines every row.
+    """
+    tables = {src: read_table(spark, data_dir, table) for src, table in SHOP_TABLES.items()}
+    return {src: t.select(*[c for c in SHOP_COLUMNS[src] if c in t.columns]) for src, t in tables.items()}

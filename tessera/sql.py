@@ -10,7 +10,7 @@ from tessera.plans.identity import (
     FOLD_PRODUCT_NAMES_SQL,
     HOMOGLYPH_GROUPS_SQL,
     ID_CHAINS_SQL,
-    SYMMETRIC_PAIRS_SQL,
+    PRODUCT_TWIN_GROUPS_SQL,
 )
 from tessera.plans.music import (
     ARTIST_MONTHLY_SERIES_SQL,
@@ -32,7 +32,7 @@ def reference_sql() -> dict[str, str]:
         "dedup_exact_rows": DEDUP_EXACT_ROWS_SQL,
         "fold_homoglyphs": FOLD_PRODUCT_NAMES_SQL,
         "homoglyph_groups": HOMOGLYPH_GROUPS_SQL,
-        "symmetric_pairs": SYMMETRIC_PAIRS_SQL,
+        "product_twin_groups": PRODUCT_TWIN_GROUPS_SQL,
         "id_chains": ID_CHAINS_SQL,
         "value_counts": SHOP_VALUE_COUNTS_SQL,
         "dedup_listens": DEDUP_LISTENS_SQL,

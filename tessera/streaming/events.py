@@ -30,7 +30,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tessera.functions.parse import parse_long
 from tessera.operators.validation import typed_clean, validate
-from tessera.plans.shop_contracts import DEFAULT_AS_OF, events_contract
+from tessera.plans.shop_contracts import events_contract
 from tessera.sources.tables import SHOP_COLUMNS
 
 COLUMNS = SHOP_COLUMNS["events"]
@@ -64,7 +64,7 @@ def _merge_versions(key: tuple, batches: Iterator[pd.DataFrame], state) -> Itera
         yield out
 
 
-def _delta_writer(sink: str, as_of: str):
+def _delta_writer(sink: str, as_of: str | None):
     contract = events_contract(as_of)
 
     def write(batch: DataFrame, epoch: int) -> None:
@@ -75,7 +75,7 @@ def _delta_writer(sink: str, as_of: str):
     return write
 
 
-def start_event_validation(stream: DataFrame, sink: str, checkpoint: str, as_of: str = DEFAULT_AS_OF,
+def start_event_validation(stream: DataFrame, sink: str, checkpoint: str, as_of: str | None = None,
                            available_now: bool = True) -> StreamingQuery:
     """Start the stateful validation stream writing verdict deltas under ``sink``."""
     versions = _keyed(stream).groupBy("_key").applyInPandasWithState(
@@ -95,7 +95,7 @@ def current_verdicts(spark: SparkSession, sink: str) -> DataFrame:
     return current.dropDuplicates(["_key", *COLUMNS])
 
 
-def current_clean_events(spark: SparkSession, sink: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def current_clean_events(spark: SparkSession, sink: str, as_of: str | None = None) -> DataFrame:
     return typed_clean(current_verdicts(spark, sink), events_contract(as_of))
 
 

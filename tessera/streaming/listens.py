@@ -26,16 +26,17 @@ from pyspark.sql.types import StructType
 from tessera.plans.music import monthly_listens
 
 
-def table_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str = "*.parquet",
+def table_stream(spark: SparkSession, path: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of ``folder`` matching ``file_glob`` read as an unbounded stream.
+    """A Parquet table, a single file or a folder of files, read as an unbounded stream.
 
-    New files dropped into the folder are picked up by later batches.
+    New files dropped into a folder are picked up by later batches.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    head, _, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{head}/{name[:-1]}[{name[-1]}]")  # a pattern matches files and folders alike
 
 
 def _snapshot_writer(sink: str):

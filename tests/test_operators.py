@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.components import connected_components
@@ -103,17 +104,47 @@ def test_forecast_recovers_planted_trend_and_season(spark):
     assert mape < 3.0
 
 
-def test_pairs_of_a_hot_group_are_spread_and_exact(spark):
-    from tessera.plans.identity import _pairs
+def test_groups_have_one_row_per_member(spark):
+    from tessera.plans.identity import product_twin_groups
 
-    # One made-up group of 300 rows (hot), a small group, a null key group and a singleton.
-    rows = [(i, "lamp", "Home") for i in range(300)] + [(1000, "cup", "Home"), (1001, "cup", "Home")]
-    rows += [(2000, None, "Toys"), (2001, None, "Toys"), (3000, "solo", "Food")]
-    df = spark.createDataFrame(rows, "pid long, product_name string, category string")
-    got = _pairs(df, "pid", ["product_name", "category"], hot_rows=50, buckets=7).collect()
-    pairs = sorted((r["id1"], r["id2"]) for r in got)
-    want = sorted([(i, j) for i in range(300) for j in range(i + 1, 300)] + [(1000, 1001), (2000, 2001)])
-    assert pairs == want
+    # Made-up products: a large group, a pair without a name, and a single product.
+    rows = [(str(i), "lamp", "Home") for i in range(300)] + [("2000", None, "Toys"), ("2001", None, "Toys")]
+    rows += [("3000", "solo", "Food"), ("x", "lamp", "Home"), ("5", "lamp", "Home")]
+    df = spark.createDataFrame(rows, "product_id string, product_name string, category string")
+    got = sorted((r.group_id, r.product_id, r.group_size) for r in product_twin_groups(df).collect())
+    assert got == [(0, i, 300) for i in range(300)] + [(2000, 2000, 2), (2000, 2001, 2)]
+
+
+@pytest.mark.parametrize("months", [6, 14, 20])
+def test_forecast_of_a_short_noisy_series_stays_near_its_level(months):
+    from tessera.operators.forecast import fit_predict
+
+    for seed in range(5):
+        y = pd.Series(100 + np.random.default_rng(seed).normal(0, 8, months))
+        out = fit_predict(pd.Series(pd.date_range("2023-01-01", periods=months, freq="MS")), y)
+        assert out.loc[out.is_future, "yhat"].between(70, 130).all()
+
+
+def test_new_rows_and_orders_of_today_count_at_once(spark, tmp_path, odd_dir):
+    from datetime import datetime, timezone
+
+    from tessera import jobs
+    from tessera.sources.tables import SHOP_TABLES, read_table
+
+    for table in SHOP_TABLES.values():
+        read_table(spark, odd_dir, table).write.parquet(f"{tmp_path}/{table}.parquet")
+    before = jobs.dim_customer(spark, str(tmp_path)).count()
+    # A made-up customer and an order of this minute, added to the stored tables.
+    person = spark.createDataFrame([("987654321", "Anna Lind", "anna@a.example", None, "Moscow", "2024-01-01 00:00:00")],
+                                   read_table(spark, odd_dir, "shop_customers").schema)
+    person.write.mode("append").parquet(f"{tmp_path}/shop_customers.parquet")
+    assert jobs.dim_customer(spark, str(tmp_path)).count() == before + 1
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    order = spark.createDataFrame([("987654321", "987654321", "1", "1", "5", "USD", now, "pending")],
+                                  "order_id string, customer_id string, product_id string, quantity string, "
+                                  "unit_price string, currency string, order_timestamp string, status string")
+    order.write.mode("append").parquet(f"{tmp_path}/shop_orders.parquet")
+    assert jobs.ingest_orders(spark, str(tmp_path)).where("order_id = 987654321").count() == 1
 
 
 def test_forecast_held_out_year_beats_last_year_repeat(spark, sf_dir):
@@ -163,7 +194,7 @@ def test_three_valued_rules_on_built_rows(spark):
     ]
     cols = "order_id string, customer_id string, product_id string, quantity string, unit_price string, " \
            "currency string, order_timestamp string, status string"
-    load = ShopLoad({"orders": spark.createDataFrame(rows, cols)}, cache=False)
+    load = ShopLoad({"orders": spark.createDataFrame(rows, cols)}, as_of="2025-07-01 00:00:00", cache=False)
     got = {(r["order_id"], r["quantity"]): r["failed"] for r in load.validated("orders").collect()}
     assert got[("1", "1")] == []
     assert got[("2", "abc")] == ["currency:allowed", "customer_id:required", "order_timestamp:too_old",

@@ -28,6 +28,6 @@ def test_percent_rank_broadcasts_the_histogram(spark, sf_dir):
 
 def test_no_nested_loop_or_cartesian_joins(spark, sf_dir):
     for job in (jobs.impute_mean, jobs.numeric_summary, jobs.customers_without_orders_not_in,
-                jobs.fact_orders, jobs.dim_customer, jobs.homoglyph_groups, jobs.symmetric_pairs):
+                jobs.fact_orders, jobs.dim_customer, jobs.homoglyph_groups, jobs.product_twin_groups):
         text = formatted(job(spark, sf_dir))
         assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text, job.__name__

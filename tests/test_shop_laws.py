@@ -14,7 +14,6 @@ from tessera.sources.tables import read_shop_tables
 def star(spark, odd_dir):
     load = ShopLoad(read_shop_tables(spark, odd_dir))
     yield StarSchema(load)
-    load.unpersist()
 
 
 def test_rows_are_conserved(star):

@@ -150,7 +150,7 @@ def test_validation_matches_brute_force(spark, folder, table, job):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     pdf = pd.read_parquet(os.path.join(data_dir, f"{table}.parquet"))
     want = brute_force(table, pdf)
-    got_df = job(spark, data_dir)
+    got_df = job(spark, data_dir, str(AS_OF))
     cols = list(pdf.columns)
     got = Counter()
     for row in got_df.collect():
