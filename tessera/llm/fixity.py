@@ -34,9 +34,9 @@ def warc_records(pages: DataFrame, date: str = "1970-01-01T00:00:00Z", pages_per
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(body).cast("string"),
         F.lit("\r\n\r\n"), body, F.lit("\r\n\r\n"))
     files = max(1, -(-pages.count() // pages_per_file))
-    before = (Window.partitionBy("file").orderBy("page_id", "url", "record")
+    before = (Window.partitionBy("file").orderBy("page_id", "url", "digest")
               .rowsBetween(Window.unboundedPreceding, -1))
-    return (pages.select("page_id", "url", record.alias("record"),
+    return (pages.select("page_id", "url", record.alias("record"), F.sha2(body, 256).alias("digest"),
                          F.pmod(F.xxhash64("page_id"), F.lit(files)).alias("file"))
             .withColumn("offset", F.coalesce(F.sum(F.octet_length("record").cast("long")).over(before), F.lit(0)))
             .select("file", "offset", "url", "record"))
