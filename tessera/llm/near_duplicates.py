@@ -21,7 +21,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.words import map_batches, stored, text_bytes
@@ -66,14 +66,20 @@ def _bit_counts(hashes: np.ndarray) -> np.ndarray:
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """``doc_id, fingerprint`` (a signed long holding the 64 bits) of every row."""
+    """``doc_id, row_key, fingerprint`` (a signed long holding the 64 bits) of every row."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = np.array([simhash(t, shingle_words) for t in text_bytes(batch.column(1))], np.uint64)
-        return pa.record_batch([batch.column(0).cast(pa.int64()), pa.array(found.view(np.int64))],
-                               ["doc_id", "fingerprint"])
+        found = np.array([simhash(t, shingle_words) for t in text_bytes(batch.column(2))], np.uint64)
+        return pa.record_batch([batch.column(0).cast(pa.int64()), batch.column(1), pa.array(found.view(np.int64))],
+                               ["doc_id", "row_key", "fingerprint"])
 
-    return map_batches(docs.select(F.col(id_col), F.col(text_col)), run, "doc_id long, fingerprint long")
+    return map_batches(docs.select(F.col(id_col), _row_key(id_col, text_col).alias("row_key"), F.col(text_col)), run,
+                       "doc_id long, row_key long, fingerprint long")
+
+
+def _row_key(id_col: str, text_col: str) -> Column:
+    """Tells rows apart that share an id or have none."""
+    return F.xxhash64(F.col(id_col), F.col(text_col))
 
 
 def fingerprint_links(distinct: DataFrame, max_bits: int = 2, pivots: int = 8) -> DataFrame:
@@ -105,6 +111,17 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 2, pivots: int = 8) -
             .select(F.col("a.fingerprint").alias("u"), F.col("b.fingerprint").alias("v")).distinct())
 
 
+def _first_of_group(prints: DataFrame, max_bits: int, pivots: int) -> DataFrame:
+    """For each ``fingerprint``, the ``first`` row of its group: by id, rows without one last."""
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    distinct = prints.groupBy("fingerprint").agg(first.alias("own_first"))
+    links = stored(fingerprint_links(distinct.select("fingerprint"), max_bits, pivots), "simhash-links")
+    labels = stored(connected_components(links).withColumnRenamed("id", "fingerprint"), "simhash-labels")
+    linked = distinct.join(labels, "fingerprint", "left")
+    first = linked.where(F.col("label").isNotNull()).groupBy("label").agg(F.min("own_first").alias("first"))
+    return linked.join(first, "label", "left").select("fingerprint", F.coalesce("first", "own_first").alias("first"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, pivots: int = 8,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``doc_id, fingerprint, component_id``.
@@ -116,28 +133,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     group of their fingerprint. An empty table gives an empty one.
     """
     prints = stored(fingerprints(docs, shingle_words, id_col, text_col), "simhash")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    links = stored(fingerprint_links(distinct.select("fingerprint"), max_bits, pivots), "simhash-links")
-    labels = stored(connected_components(links).withColumnRenamed("id", "fingerprint"), "simhash-labels")
-    grouped = distinct.join(labels, "fingerprint", "left").withColumn(
-        "label", F.coalesce("label", "fingerprint"))
-    first = grouped.join(labels.select("label").distinct(), "label", "left_semi").groupBy("label").agg(
-        F.min("first_id").alias("component_id"))
-    groups = grouped.join(first, "label", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
-    return (prints.join(groups, "fingerprint")
-            .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"))
+    return prints.join(_first_of_group(prints, max_bits, pivots), "fingerprint").select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+        F.col("first.doc_id").alias("component_id"))
 
 
-def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each group, the smallest ``doc_id`` stays.
+def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, pivots: int = 8) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each group, the row with the smallest ``doc_id`` stays.
 
-    All columns are kept. If that id has several rows, one of them stays. A group in
-    which no row has an id is dropped, since none of its rows can be named.
+    All columns are kept. Rows without an id stay only where their whole group has none.
+    Different texts under one id are judged apart; of equal rows, one stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    prints = stored(fingerprints(docs, shingle_words), "simhash")
+    kept = _first_of_group(prints, max_bits, pivots).select(F.col("first.row_key").alias("_row_key")).distinct()
+    return (docs.withColumn("_row_key", _row_key("doc_id", "text")).join(kept, "_row_key", "left_semi")
+            .dropDuplicates(["_row_key", "doc_id"]).select(*docs.columns))
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,5 +74,13 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     got = sorted((r.doc_id is None, r.component_id) for r in near_duplicate_groups(docs).collect()
                  if r.component_id is not None)
     assert got == [(False, 1), (False, 1), (True, 1)]
-    assert keep_one_per_group(docs).count() == 1
+    kept = keep_one_per_group(docs).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, "a b c d"), (None, "other words here now")]
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_different_texts_under_one_id_stay(spark):
+    docs = spark.createDataFrame([(1, "a b c d"), (1, "other words here now"), (2, "other words here now"), (3, None)],
+                                 "doc_id long, text string")
+    kept = keep_one_per_group(docs).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, "a b c d"), (1, "other words here now"), (3, None)]
