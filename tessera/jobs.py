@@ -15,11 +15,11 @@ from tessera.functions.parse import parse_timestamp
 from tessera.operators import forecast as forecasting
 from tessera.operators import profiling
 from tessera.operators.dedup import drop_exact_duplicates
-from tessera.plans import identity, music, quality, shop_reports
+from tessera.plans import identity, music, quality, shop_analysis, shop_reports
 from tessera.plans.shop_etl import ShopLoad, standardize_customers
-from tessera.plans.shop_publish import load_summary, publish_shop_load, register_star_views
+from tessera.plans.shop_publish import cascade, ingest, load_summary, publish_shop_load, register_star_views
 from tessera.plans.warehouse import StarSchema
-from tessera.session import scratch_path
+from tessera.session import scratch_path, warehouse_path
 from tessera.streaming import events, listens
 from tessera.sources.tables import SHOP_COLUMNS, SHOP_TABLES, read_shop_tables, read_table
 
@@ -57,8 +57,8 @@ def validate_source(source: str):
 
 def ingest_source(source: str):
     def job(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
-        return shop_load(spark, data_dir, as_of, cache=False).clean(source)
-    job.__doc__ = f"Clean, typed rows of the {source} source, before the foreign-key cascade."
+        return ingest(shop_load(spark, data_dir, as_of), source, scratch_path(spark, "ingest"))
+    job.__doc__ = f"Load the {source} source: publish its quarantine and return its clean, typed rows."
     job.__name__ = f"ingest_{source}"
     return job
 
@@ -76,8 +76,8 @@ ingest_events = ingest_source("events")
 
 
 def fk_cascade(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
-    """Clean orders, events and payments rejected by the foreign-key cascade, with the reason."""
-    return shop_load(spark, data_dir, as_of).fk_rejects()
+    """Move orders, events and payments without a parent to quarantine; returns them with the reason."""
+    return cascade(shop_load(spark, data_dir, as_of), scratch_path(spark, "cascade"))
 
 
 def fk_orphans(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
@@ -306,6 +306,25 @@ def correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return music.duration_play_correlation(songs, listens)
 
 
+# -- shop analyses --------------------------------------------------------
+
+def purchase_funnel(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Per product, how many customers viewed it, put it in the cart and bought it."""
+    return shop_analysis.purchase_funnel(shop_load(spark, data_dir, as_of).survivors("events"))
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Every order with what is due, what was paid and whether the two agree."""
+    load = shop_load(spark, data_dir, as_of)
+    return shop_analysis.payment_reconciliation(load.survivors("orders"), load.survivors("payments"))
+
+
+def relisted_product_sales(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Units sold of every product and of all listings of the same item."""
+    load = shop_load(spark, data_dir, as_of)
+    return shop_analysis.relisted_product_sales(load.clean("products"), load.survivors("orders"))
+
+
 # -- profiles -------------------------------------------------------------
 
 _TOKEN_SOURCES = ("customers", "payments", "products")
@@ -359,6 +378,11 @@ def listens_by_resolved_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.listens_by_resolved_user(read_table(spark, data_dir, "listens"), id_chains(spark, data_dir))
 
 
+def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New listeners per month and how many of them still play in later months."""
+    return identity.listener_retention(read_table(spark, data_dir, "listens"), id_chains(spark, data_dir))
+
+
 def homoglyph_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product rows grouped by their look-alike-folded names."""
     return identity.homoglyph_groups(read_table(spark, data_dir, "shop_products"))
@@ -422,19 +446,17 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 # -- publishing -----------------------------------------------------------
 
 def shop_etl_load(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
-    """Run the whole shop load, publish its outputs under the shared checkpoint
-    folder and return the per-source summary of the committed run."""
-    root = scratch_path(spark, "shop_load")
-    publish_shop_load(shop_load(spark, data_dir, as_of), root)
-    return load_summary(spark, root)
+    """Run the whole shop load, publish its outputs in the warehouse and return
+    the per-source summary of the committed run."""
+    root = warehouse_path(spark)
+    return load_summary(spark, root, publish_shop_load(shop_load(spark, data_dir, as_of), root))
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Rebuild and publish the star schema, register its tables as views, and
     return each table's row count."""
-    root = scratch_path(spark, "shop_load")
-    publish_shop_load(shop_load(spark, data_dir, as_of), root)
-    return register_star_views(spark, root)
+    root = warehouse_path(spark)
+    return register_star_views(spark, root, publish_shop_load(shop_load(spark, data_dir, as_of), root))
 
 
 # -- streams --------------------------------------------------------------

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.parse import parse_long
@@ -40,6 +40,24 @@ def listens_by_resolved_user(listens: DataFrame, chains: DataFrame) -> DataFrame
         F.max("_last").alias("last_listen")))
 
 
+def listener_retention(listens: DataFrame, chains: DataFrame) -> DataFrame:
+    """cohort, month_no, cohort_size, active, retention: how many new listeners of a month still play later.
+
+    A listener whose id changed stays one listener. Plays are reduced to active months first.
+    """
+    months = listens.where(F.col("listen_time").isNotNull()).select(
+        "user_id", F.trunc("listen_time", "month").alias("month")).distinct()
+    mapping = chains.select(F.col("id").alias("user_id"), F.col("new_id").alias("_resolved"))
+    active = (months.join(mapping, "user_id", "left")
+              .select(F.coalesce("_resolved", "user_id").alias("user"), "month").distinct())
+    active = active.withColumn("cohort", F.min("month").over(Window.partitionBy("user")))
+    month_no = ((F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")).alias("month_no")
+    counts = active.groupBy("cohort", month_no).agg(F.count(F.lit(1)).alias("active"))
+    size = F.max(F.when(F.col("month_no") == 0, F.col("active"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_size", size).select(
+        "cohort", "month_no", "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("retention"))
+
+
 def fold_product_names(products: DataFrame) -> DataFrame:
     """raw_name, folded_name for every distinct non-null product name."""
     names = products.select(F.col("product_name").alias("raw_name")).where(F.col("raw_name").isNotNull()).distinct()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.parse import parse_timestamp
@@ -174,17 +174,22 @@ class ShopLoad:
         return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
     # -- quarantine -------------------------------------------------------
+    @staticmethod
+    def _raw_columns(source: str) -> list[Column]:
+        prefix = RAW_PREFIX if source == "customers" else ""
+        return [F.col(prefix + c).alias(c) for c in SHOP_COLUMNS[source]]
+
+    def invalid(self, source: str) -> DataFrame:
+        """Rows that fail validation: every raw column, ``failed`` and an empty ``fk_violation_reason``."""
+        return (self.annotated(source).where(~F.col("valid"))
+                .select(*self._raw_columns(source), "failed", F.lit(None).cast("string").alias("fk_violation_reason")))
+
     def quarantine(self, source: str) -> DataFrame:
         """Rejected rows of one source with every raw column, ``failed`` and ``fk_violation_reason``.
 
         Column order is fixed: the source's columns, then the two reason columns.
         """
-        if source == "customers":
-            cols = [F.col(RAW_PREFIX + c).alias(c) for c in SHOP_COLUMNS["customers"]]
-        else:
-            cols = [F.col(c) for c in SHOP_COLUMNS[source]]
-        rejected = (self.annotated(source).where(~F.col("valid"))
-                    .select(*cols, "failed", F.lit(None).cast("string").alias("fk_violation_reason")))
+        cols, rejected = self._raw_columns(source), self.invalid(source)
         if source not in CASCADED:
             return rejected
         contract = self.contract(source)

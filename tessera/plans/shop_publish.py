@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans.quality import etl_summary
-from tessera.plans.shop_etl import SOURCES, ShopLoad
+from tessera.plans.shop_etl import CASCADED, SOURCES, ShopLoad
 from tessera.plans.warehouse import TABLES, StarSchema
 from tessera.sources.sinks import commit_run, latest_run, new_run_id, read_output, write_output
 
@@ -52,6 +52,31 @@ def publish_shop_load(load: ShopLoad, root: str, star: StarSchema | None = None)
     return run_id
 
 
+def publish_tables(root: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write the tables as one committed run and return them as they were written."""
+    spark, run_id = next(iter(tables.values())).sparkSession, new_run_id()
+    for name, table in tables.items():
+        write_output(table, root, name, run_id)
+    commit_run(spark, root, run_id, list(tables))
+    return {name: read_output(spark, root, name, run_id) for name in tables}
+
+
+def ingest(load: ShopLoad, source: str, root: str) -> DataFrame:
+    """Publish one source's clean rows and its quarantine together; returns the clean rows."""
+    tables = {f"clean_{source}": load.clean(source), f"quarantine_{source}": load.invalid(source)}
+    return publish_tables(root, tables)[f"clean_{source}"]
+
+
+def cascade(load: ShopLoad, root: str) -> DataFrame:
+    """Publish orders, events and payments without orphans, and their quarantines with them.
+
+    Returns source, record_id, reason of every row that moved.
+    """
+    tables = {f"clean_{s}": load.survivors(s) for s in CASCADED}
+    publish_tables(root, tables | {f"quarantine_{s}": load.quarantine(s) for s in CASCADED})
+    return load.fk_rejects()
+
+
 def load_summary(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """The per-source summary rows of the latest (or given) committed run."""
     return read_output(spark, root, SUMMARY, run_id).select(

@@ -67,3 +67,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark)}/tessera/{purpose}/{uuid.uuid4().hex}"
+
+
+def warehouse_path(spark: SparkSession) -> str:
+    """The one folder on shared storage where published tables lie, the same for every session."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/tessera/warehouse"

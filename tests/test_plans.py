@@ -9,7 +9,7 @@ def formatted(df) -> str:
 
 def test_no_python_in_cleaning_and_validation(spark, sf_dir):
     for job in (jobs.standardized_customers, jobs.validate_orders, jobs.validate_payments,
-                jobs.ingest_customers, jobs.clean_phone, jobs.parse_timestamps):
+                jobs.validate_customers, jobs.clean_phone, jobs.parse_timestamps):
         text = formatted(job(spark, sf_dir))
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text, job.__name__
 
