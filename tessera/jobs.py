@@ -16,6 +16,7 @@ from tessera.operators import forecast as forecasting
 from tessera.operators import profiling
 from tessera.operators.dedup import drop_exact_duplicates
 from tessera.plans import identity, music, quality, shop_analysis, shop_reports
+from tessera.plans.shop_contracts import products_contract
 from tessera.plans.shop_etl import ShopLoad, standardize_customers
 from tessera.plans.shop_publish import cascade, ingest, load_summary, publish_shop_load, register_star_views
 from tessera.plans.warehouse import StarSchema
@@ -236,10 +237,7 @@ def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contract_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw products with every column typed by the product contract."""
-    load = ShopLoad({"products": read_table(spark, data_dir, "shop_products")}, cache=False)
-    contract = load.contract("products")
-    ann = load.annotated("products")
-    return ann.select(*[F.col(f"_typed_{f.name}").cast(f.dtype).alias(f.name) for f in contract.fields])
+    return quality.contract_cast(read_table(spark, data_dir, "shop_products"), products_contract())
 
 
 def fold_homoglyphs(spark: SparkSession, data_dir: str) -> DataFrame:

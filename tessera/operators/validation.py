@@ -125,12 +125,13 @@ def _text(c: Column, dtype: str) -> Column:
     return c.cast("string")
 
 
-def validate(df: DataFrame, contract: Contract) -> DataFrame:
+def validate(df: DataFrame, contract: Contract, unique: bool = True) -> DataFrame:
     """Annotate each row with the contract's failures.
 
     Output: the input columns, then per field ``_typed_<f>``, ``_missing_<f>``
     and ``_value_<f>`` (checked value as text, null when missing), then
-    ``failed array<string>`` and ``valid boolean``.
+    ``failed array<string>`` and ``valid boolean``. Without ``unique``, rows are
+    judged one by one and nothing is shuffled.
     """
     present = set(df.columns)
     out = df
@@ -175,15 +176,21 @@ def validate(df: DataFrame, contract: Contract) -> DataFrame:
         for chk in f.checks:
             codes.append(F.when(t.isNotNull() & F.coalesce(chk.fails(t), F.lit(False)),
                                 F.lit(f"{f.name}:{chk.name}")))
-    for f in contract.fields:
-        if f.unique:
-            out, dup = _flag_repeated(out, TYPED + f.name)
-            codes.append(F.when(dup, F.lit(f"{f.name}:unique")))
     failed = F.array_sort(F.array_distinct(F.array_compact(F.array(*codes)))) if codes \
         else F.array().cast("array<string>")
     out = out.withColumn("failed", failed)
-    drop = [c for c in out.columns if c.startswith("_dup_")]
-    return out.withColumn("valid", F.size("failed") == 0).drop(*drop)
+    return fail_repeated(out, contract) if unique else out.withColumn("valid", F.size("failed") == 0)
+
+
+def fail_repeated(annotated: DataFrame, contract: Contract) -> DataFrame:
+    """Apply the unique rule, the only one that looks at other rows, to rows annotated without it."""
+    for f in contract.fields:
+        if f.unique:
+            annotated, repeated = _flag_repeated(annotated, TYPED + f.name)
+            more = F.array_sort(F.array_append("failed", F.lit(f"{f.name}:unique")))
+            annotated = (annotated.withColumn("failed", F.when(repeated, more).otherwise(F.col("failed")))
+                         .drop(f"_dup_{TYPED}{f.name}"))
+    return annotated.withColumn("valid", F.size("failed") == 0)
 
 
 def essential(annotated: DataFrame) -> DataFrame:

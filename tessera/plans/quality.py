@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import is_missing
+from tessera.operators.validation import TYPED, Contract, validate
 from tessera.plans.shop_etl import CASCADED, SOURCES, ShopLoad
 from tessera.sources.tables import SHOP_COLUMNS, SHOP_TABLES
 
@@ -25,6 +26,12 @@ def percent(part, whole) -> F.Column:
     return F.coalesce(F.bround(F.try_divide(part * F.lit(100.0), whole), 2), F.lit(0.0))
 
 
+def contract_cast(raw: DataFrame, contract: Contract) -> DataFrame:
+    """Distinct raw rows typed by the contract; what is missing or does not type is null."""
+    typed = validate(raw.distinct(), contract, unique=False)
+    return typed.select(*[F.col(TYPED + f.name).cast(f.dtype).alias(f.name) for f in contract.fields])
+
+
 def failure_cases(load: ShopLoad) -> DataFrame:
     """Every single rule failure of every validated row, with the failing value."""
     return _union([load.failures(s) for s in SOURCES])

@@ -125,8 +125,12 @@ class ShopLoad:
 
     def _reason_orders_events(self, source: str) -> DataFrame:
         child = self.clean(source)
+        # Many events name no product; they bypass the join instead of meeting in one task.
+        named = self._flag(child.where(F.col("product_id").isNotNull()), "product_id",
+                           self._parent_keys["product"], "_has_product")
+        child = named.unionByName(child.where(F.col("product_id").isNull())
+                                  .withColumn("_has_product", F.lit(None).cast("boolean")))
         child = self._flag(child, "customer_id", self._parent_keys["customer"], "_has_customer")
-        child = self._flag(child, "product_id", self._parent_keys["product"], "_has_product")
         reason = (F.when(F.col("customer_id").isNotNull() & F.col("_has_customer").isNull(), "customer_not_found")
                   .when(F.col("product_id").isNotNull() & F.col("_has_product").isNull(), "product_not_found"))
         return child.withColumn("fk_violation_reason", reason).drop("_has_customer", "_has_product")

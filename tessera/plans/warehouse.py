@@ -108,8 +108,11 @@ class StarSchema:
     @cached_property
     def fact_events(self) -> DataFrame:
         events = self.load.survivors("events").where(F.col("event_timestamp").isNotNull())
-        f = self._lookup(events, self.dim_customer, "customer_id", "customer_key")
-        f = self._lookup(f, self.dim_product, "product_id", "product_key")
+        # Many events name no product; they bypass the join instead of meeting in one task.
+        f = self._lookup(events.where(F.col("product_id").isNotNull()), self.dim_product, "product_id", "product_key")
+        f = f.unionByName(events.where(F.col("product_id").isNull())
+                          .withColumn("product_key", F.lit(None).cast(f.schema["product_key"].dataType)))
+        f = self._lookup(f, self.dim_customer, "customer_id", "customer_key")
         f = with_dense_key(f, ["event_id"], "event_key")
         return f.select(
             "event_key", "event_id", "customer_key", "product_key", "event_type",

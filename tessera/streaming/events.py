@@ -1,98 +1,55 @@
 """Shop events validated as they arrive, with a current clean table and quarantine.
 
-The unique rule makes validation non-local in time: an event accepted now must
-leave the clean table when its id reappears later with other content. The
-stream is therefore keyed by the typed event id. A stateful step
-(``applyInPandasWithState``) keeps, per id, the distinct raw versions seen so
-far; exact re-deliveries add nothing, however far apart they arrive. Whenever
-an id gains a version, all its versions are emitted together, validated by the
-same contract as the batch load (so the unique rule sees every version of the
-id), and written as a delta tagged with the batch epoch. The current verdict of
-an id is the one from its newest epoch.
-
-State per id holds distinct versions only, so it stays small even for an id
-that is re-delivered millions of times. Rows whose id is missing or not an
-integer are keyed by their whole content and never take part in the unique rule.
+Structured Streaming drops exact re-deliveries, however far apart they arrive. Each
+batch is checked row by row under the contract of the batch load and appended with
+its verdicts. One rule needs other rows: an event accepted now must leave the clean
+table when its id comes again with other content. That rule is applied where the
+table is read, over all versions of an id that have arrived by then.
+
+The deduplication state holds every distinct event, as exact results need it to; on
+a cluster keep it in the RocksDB state store.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import StringType, StructField, StructType
 
-from tessera.functions.parse import parse_long
-from tessera.operators.validation import typed_clean, validate
+from tessera.operators.validation import TYPED, fail_repeated, typed_clean, validate
 from tessera.plans.shop_contracts import events_contract
 from tessera.sources.tables import SHOP_COLUMNS
 
 COLUMNS = SHOP_COLUMNS["events"]
-VERSION_SCHEMA = StructType([StructField("_key", StringType())] +
-                            [StructField(c, StringType()) for c in COLUMNS])
-STATE_SCHEMA = StructType([StructField("versions", StringType())])
-
-
-def _keyed(stream: DataFrame) -> DataFrame:
-    content = F.to_json(F.struct(*[F.col(c) for c in COLUMNS]))
-    key = F.coalesce(F.concat(F.lit("id:"), parse_long("event_id").cast("string")),
-                     F.concat(F.lit("row:"), content))
-    return stream.select(key.alias("_key"), *COLUMNS)
-
-
-def _merge_versions(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    known = json.loads(state.get[0]) if state.exists else []
-    seen = {tuple(v) for v in known}
-    grew = False
-    for pdf in batches:
-        for row in pdf[COLUMNS].itertuples(index=False):
-            version = tuple(None if pd.isna(v) else v for v in row)
-            if version not in seen:
-                seen.add(version)
-                known.append(list(version))
-                grew = True
-    if grew:
-        state.update((json.dumps(known),))
-        out = pd.DataFrame(known, columns=COLUMNS)
-        out.insert(0, "_key", key[0])
-        yield out
-
-
-def _delta_writer(sink: str, as_of: str | None):
+
+
+def _verdict_writer(sink: str, as_of: str | None):
     contract = events_contract(as_of)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        annotated = validate(batch, contract)
-        (annotated.select("_key", *COLUMNS, "failed", "valid", *[f"_typed_{f.name}" for f in contract.fields])
-         .withColumn("_epoch", F.lit(epoch).cast("bigint"))
+        (validate(batch, contract, unique=False)
+         .select(*COLUMNS, "failed", *[TYPED + f.name for f in contract.fields])
          .write.mode("errorifexists").parquet(f"{sink}/epoch={epoch:012d}_{uuid.uuid4().hex}"))
     return write
 
 
 def start_event_validation(stream: DataFrame, sink: str, checkpoint: str, as_of: str | None = None,
                            available_now: bool = True) -> StreamingQuery:
-    """Start the stateful validation stream writing verdict deltas under ``sink``."""
-    versions = _keyed(stream).groupBy("_key").applyInPandasWithState(
-        _merge_versions, VERSION_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    writer = (versions.writeStream.outputMode("update").foreachBatch(_delta_writer(sink, as_of))
+    """Start the stream that appends each new event with its verdict under ``sink``."""
+    events = stream.select(*COLUMNS).dropDuplicates()
+    writer = (events.writeStream.outputMode("append").foreachBatch(_verdict_writer(sink, as_of))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def current_verdicts(spark: SparkSession, sink: str) -> DataFrame:
-    """Every current version with its verdict: rows of the newest epoch of each key."""
-    deltas = spark.read.parquet(sink).drop("epoch")
-    newest = deltas.groupBy("_key").agg(F.max("_epoch").alias("_epoch"))
-    current = deltas.join(newest, ["_key", "_epoch"])
-    # A batch replayed after a crash may have written its delta twice; the copies are equal.
-    return current.dropDuplicates(["_key", *COLUMNS])
+    """Every distinct event that has arrived, with its verdict as of now."""
+    # A batch replayed after a crash may have been written twice.
+    arrived = spark.read.parquet(sink).drop("epoch").dropDuplicates(COLUMNS)
+    return fail_repeated(arrived, events_contract())
 
 
 def current_clean_events(spark: SparkSession, sink: str, as_of: str | None = None) -> DataFrame:
@@ -101,4 +58,3 @@ def current_clean_events(spark: SparkSession, sink: str, as_of: str | None = Non
 
 def current_event_quarantine(spark: SparkSession, sink: str) -> DataFrame:
     return current_verdicts(spark, sink).where(~F.col("valid")).select(*COLUMNS, "failed")
-

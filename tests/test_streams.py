@@ -55,19 +55,21 @@ def test_event_stream_equals_batch_ingest(spark, odd_dir):
 
 
 def test_replayed_batch_does_not_double_rows(spark):
-    from tessera.streaming.events import _delta_writer, current_verdicts
+    from tessera.streaming.events import _verdict_writer, current_verdicts
     from tessera.streaming.listens import _snapshot_writer, current_snapshot
 
     root = tempfile.mkdtemp(prefix="tessera-run-")
-    # Made-up event versions, keyed as the stream keys them.
-    rows = [("id:1", "1", "5", "view", "2024-07-01 00:00:00", "3"),
-            ("id:2", "2", "5", "view", "2024-07-01 00:00:00", None),
-            ("id:2", "2", "6", "view", "2024-07-01 00:00:00", None)]
-    batch = spark.createDataFrame(rows, "_key string, event_id string, customer_id string, event_type string, "
+    # Made-up events; the second id comes again with another customer in a later batch.
+    rows = [("1", "5", "view", "2024-07-01 00:00:00", "3"),
+            ("2", "5", "view", "2024-07-01 00:00:00", None),
+            ("2", "6", "view", "2024-07-01 00:00:00", None)]
+    batch = spark.createDataFrame(rows, "event_id string, customer_id string, event_type string, "
                                         "event_timestamp string, product_id string")
-    write = _delta_writer(os.path.join(root, "events"), "2025-07-01 00:00:00")
-    write(batch, 0)
-    write(batch, 0)  # the same batch again, as after a crash before its commit
+    write = _verdict_writer(os.path.join(root, "events"), "2025-07-01 00:00:00")
+    write(batch.where("customer_id = 5"), 0)
+    write(batch.where("customer_id = 5"), 0)  # the same batch again, as after a crash before its commit
+    assert current_verdicts(spark, os.path.join(root, "events")).where("valid").count() == 2
+    write(batch.where("customer_id = 6"), 1)
     verdicts = current_verdicts(spark, os.path.join(root, "events")).collect()
     assert len(verdicts) == 3
     assert sorted((r["event_id"], r["valid"]) for r in verdicts) == [("1", True), ("2", False), ("2", False)]
