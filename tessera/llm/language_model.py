@@ -114,9 +114,9 @@ def _average(fitted: DataFrame) -> DataFrame:
     return fitted.mapInArrow(run, "words long, weights binary")
 
 
-def fit_network(docs: DataFrame, vocabulary: Vocabulary, first_documents: int = 1000, first_passes: int = 4,
-                stride: int = 4) -> np.ndarray:
-    """Weights of the network, fitted to all texts of ``docs``."""
+def fit_network(docs: DataFrame, vocabulary: Vocabulary, first_documents: int = 1000,
+                first_passes: int = 4) -> np.ndarray:
+    """Weights of the network, fitted to every word of ``docs``."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
 
@@ -142,7 +142,7 @@ def fit_network(docs: DataFrame, vocabulary: Vocabulary, first_documents: int =
     drawn = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(first_documents).distinct()
     first = docs.join(F.broadcast(drawn), "doc_id").select("text").limit(first_documents).coalesce(1)
     start = weights(fit(first, start, streams=64, rate=5e-3, passes=first_passes).collect(), start)
-    fitted = fit(docs.select("text"), start, rate=5e-4, stride=stride)
+    fitted = fit(docs.select("text"), start, rate=5e-4)
     groups = F.pmod(F.xxhash64("weights"), F.lit(64))
     return weights(_average(_average(fitted.repartition(64, groups)).repartition(1)).collect(), start)
 

@@ -133,11 +133,8 @@ def window_slopes(net: dict, read: np.ndarray, target: np.ndarray, state: np.nda
 
 
 def train(net: dict, symbols: np.ndarray, streams: int = 256, window: int = 32, rate: float = 2e-3,
-          passes: int = 1, stride: int = 1) -> dict[str, np.ndarray]:
-    """Fit the network to a text of documents that each end with ``END``, by Adam steps.
-
-    The state reads every window; each ``stride``-th one also changes the weights.
-    """
+          passes: int = 1) -> dict[str, np.ndarray]:
+    """Fit the network to a text of documents that each end with ``END``, by one Adam step a window."""
     streams = max(1, min(streams, len(symbols) // window))
     length = len(symbols) // streams
     if not length:
@@ -152,10 +149,6 @@ def train(net: dict, symbols: np.ndarray, streams: int = 256, window: int = 32,
             state = np.zeros((read.shape[1], net["loop"].shape[0]), np.float32)
             for t in range(0, len(read), window):
                 x, y = read[t:t + window], target[t:t + window]
-                if t // window % stride:
-                    now = unpack(weights)
-                    state = _steps(now, now["embed"] @ now["feed"] + now["shift"], x, state)[1]
-                    continue
                 _, grad, state = window_slopes(unpack(weights), x, y, state)
                 slope, step = pack(grad) / (window * streams), step + 1
                 m += 0.1 * (slope - m)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tessera.llm import recurrent
-from tessera.llm.language_model import held_out_scores, score_documents
+from tessera.llm.language_model import build_vocabulary, fit_network, held_out_scores, score_documents, word_counts
 
 
 def test_slopes_equal_differences():
@@ -65,6 +65,15 @@ def test_counts_and_base_score(spark):
     assert score_documents(docs.limit(0), docs).count() == 0
 
 
+def test_every_part_of_a_text_changes_the_weights(spark):
+    words = (["a"] * 40 + ["b"] * 20 + ["a"] * 40 + ["c"] * 20 + ["a"] * 8) * 256  # 256 streams of 128 words
+    docs = spark.createDataFrame([(1, " ".join(words[:-1]))], "doc_id long, text string")
+    vocabulary = build_vocabulary(word_counts(docs))
+    after = recurrent.unpack(fit_network(docs, vocabulary, first_passes=0))["embed"]
+    moved = np.abs(after - recurrent.new_network()["embed"]).max(axis=1)
+    assert all(moved[vocabulary.symbol[vocabulary.index[w]]] > 1e-4 for w in (b"a", b"b", b"c"))
+
+
 @pytest.fixture(scope="module")
 def scores(spark, sf_dir):
     return held_out_scores(spark, sf_dir).toPandas()
