@@ -35,9 +35,10 @@ PATTERNS = {
     "card": r"(?<![\d.-])(?:\d{13,19}|\d{4}(?<gap>[ -])\d{4}\k<gap>\d{4}\k<gap>\d{4})(?!-?\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?!-?\d)",
     "secret": (r"(?<=[\"' =:])(?<=(?i:key|token|secret|password|passwd|pwd)[\"']{0,1} {0,2}[:=] {0,2}[\"']{0,1})"
-               r"[A-Za-z0-9_/+.=-]{12,512}"),
+               r"[A-Za-z0-9_/+.=-]{12,}+"),
     "name": rf"(?<!\w){TITLED}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++)?",
 }
+PIECE = "[^ ]{256}(?=[^ ]{256})|[^ ]+"  # work on a value grows with the square of its length
 ENTITY = "|".join(PATTERNS.values())
 HINT = "[0-9@]|" + TITLED
 SYLLABLES = {"latin": ["ba", "ce", "di", "fo", "gu", "ha", "je", "ki", "lo", "mu", "na", "pe", "ri", "so", "tu", "ve"],
@@ -71,7 +72,7 @@ def _plain(value: Column) -> Column:
 
 
 def _parts(match: Column, kind: Column) -> Column:
-    """A match as ``(kind, value, shown)``: names word by word, anything else whole.
+    """A match as ``(kind, value, shown)``: names word by word, long secrets in pieces, anything else whole.
 
     ``value`` is what makes two mentions the same; kind ``as_is`` is never replaced.
     """
@@ -87,7 +88,9 @@ def _parts(match: Column, kind: Column) -> Column:
                         .otherwise(part(gender, F.lower(w), w)))
     keep = (kind == "card") & (_luhn(_plain(match)) % 10 != 0)
     value = F.when(kind == "ip", match).when(kind == "email", F.lower(match)).otherwise(F.lower(_plain(match)))
-    return F.when(kind == "name", named).otherwise(
+    pieces = F.transform(F.regexp_extract_all(match, F.lit(PIECE), F.lit(0)),
+                         lambda s: part(F.lit("secret"), F.lower(_plain(s)), s))
+    return F.when(kind == "name", named).when(kind == "secret", pieces).otherwise(
         F.array(part(F.when(keep, "as_is").otherwise(kind), value, match)))
 
 
@@ -186,14 +189,15 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
              .select("_text_key", "match", F.posexplode(_parts(F.col("entity"), _kind(F.col("entity"))))
                      .alias("part", "p")).select("_text_key", "match", "part", "p.*"))
     parts = stored(parts, "personal-data")
-    surrogates = distinct_surrogates(parts.where("kind != 'as_is'"), key)
-    new = _dressed(F.col("shown"), F.col("surrogate"), F.col("kind"))
+    surrogates = distinct_surrogates(parts.where("kind != 'as_is' and value != ''"), key)
+    space = F.when((F.col("part") > 0) & (F.col("kind") != "secret"), " ").otherwise("")
+    new = F.concat(space, _dressed(F.col("shown"), F.col("surrogate"), F.col("kind")))
     pieces = F.array_sort(F.collect_list(F.struct("match", "part", new.alias("new"))))
     replaced = (parts.join(surrogates, ["kind", "value"], "left").groupBy("_text_key").agg(pieces.alias("_pieces")))
     between = F.split(text, ENTITY, -1)
     woven = F.concat(between[0], F.array_join(F.transform(
         F.col("_pieces"), lambda p, i: F.concat(
-            F.when(p["part"] > 0, F.lit(" ")).otherwise(F.lit("")), p["new"],
+            p["new"],
             F.when((i == F.size("_pieces") - 1) | (F.get("_pieces", i + 1)["match"] != p["match"]),
                    F.element_at(between, p["match"] + 2)).otherwise(F.lit("")))), ""))
     has = F.coalesce(text.rlike(HINT) & text.rlike(ENTITY), F.lit(False))

@@ -52,6 +52,18 @@ def test_tokens_and_names(texts):
     assert n and n[2] == n[3] != "Weber" and n[7] != n[2] and n[8] != "123-45-6789"
 
 
+def replaced(spark, *texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in replace_personal_data(docs, "k").orderBy("doc_id").collect()]
+
+
+def test_long_secrets_are_replaced_whole(spark):
+    secret = "".join(f"{i * 7919 % 1000:03}xQ" for i in range(140))  # made up for the test
+    new, rule = replaced(spark, f"token={secret} end", "key: ------------ 1")
+    assert re.fullmatch(r"token=(\d{3}[a-z][A-Z]){140} end", new) and rule == "key: ------------ 1"
+    assert not any(secret[i:i + 12] in new for i in range(len(secret) - 11))
+
+
 def test_other_texts_stay(texts):
     assert (texts[5], texts[6], texts[7]) == ("Nothing here, 12 apples.\n", "", None)
     assert re.fullmatch(r"x{50000} [a-z]@[a-z]\.org", texts[None])
