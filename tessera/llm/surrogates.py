@@ -26,6 +26,7 @@ TITLES = {"f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mlle", "Señora",
           "m": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "г-н", "господин"],
           "n": ["Dr", "Prof"]}
 TITLED = "(?:" + "|".join(t for titles in TITLES.values() for t in titles) + r")\.? \p{Lu}"
+SECRET_WORD = r"(?i:key|token|secret|password|passwd|pwd)[\"']{0,1} {0,2}[:=]"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
     "phone": (r"(?<![\w+])\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
@@ -34,13 +35,13 @@ PATTERNS = {
     "ip": rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)",
     "card": r"(?<![\d.-])(?:\d{13,19}|\d{4}(?<gap>[ -])\d{4}\k<gap>\d{4}\k<gap>\d{4})(?!-?\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?!-?\d)",
-    "secret": (r"(?<=[\"' =:])(?<=(?i:key|token|secret|password|passwd|pwd)[\"']{0,1} {0,2}[:=] {0,2}[\"']{0,1})"
+    "secret": (rf"(?<=[\"' =:])(?<={SECRET_WORD} {{0,2}}[\"']{{0,1}})"
                r"[A-Za-z0-9_/+.=-]{12,}+"),
     "name": rf"(?<!\w){TITLED}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++)?",
 }
 PIECE = "[^ ]{256}(?=[^ ]{256})|[^ ]+"  # work on a value grows with the square of its length
 ENTITY = "|".join(PATTERNS.values())
-HINT = "[0-9@]|" + TITLED
+HINT = f"[0-9@]|{SECRET_WORD}|{TITLED}"
 SYLLABLES = {"latin": ["ba", "ce", "di", "fo", "gu", "ha", "je", "ki", "lo", "mu", "na", "pe", "ri", "so", "tu", "ve"],
              "cyrillic": ["ба", "ве", "ги", "до", "жу", "за", "ке", "ли", "мо", "ну", "па", "ре", "си", "то", "фу", "хе"],
              "greek": ["βα", "γε", "δι", "ζο", "θυ", "κα", "λε", "μι", "νο", "πυ", "ρα", "σε", "τι", "φο", "χυ", "ψα"]}

@@ -64,6 +64,11 @@ def test_long_secrets_are_replaced_whole(spark):
     assert not any(secret[i:i + 12] in new for i in range(len(secret) - 11))
 
 
+def test_secrets_without_digits_are_found(spark):
+    new, = replaced(spark, "Password: correcthorsebattery")  # made up for the test
+    assert re.fullmatch("Password: [a-z]{19}", new) and "correct" not in new
+
+
 def test_other_texts_stay(texts):
     assert (texts[5], texts[6], texts[7]) == ("Nothing here, 12 apples.\n", "", None)
     assert re.fullmatch(r"x{50000} [a-z]@[a-z]\.org", texts[None])
