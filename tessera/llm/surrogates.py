@@ -2,7 +2,8 @@
 
 Email addresses, phone numbers, card numbers that pass their check digit, IPv4
 addresses, social security numbers, access tokens and names after a form of
-address are found by one pattern. Each distinct value gets a replacement derived
+address are found by one pattern, and full names so found also where the text repeats
+them without a form of address. Each distinct value gets a replacement derived
 from a secret key: digits stay digits, letters stay letters of their case, card
 numbers keep a valid check digit, first and family names keep gender and script.
 The same value gets the same replacement everywhere. Replacements are checked
@@ -25,7 +26,13 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 TITLES = {"f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mlle", "Señora", "Sra", "г-жа", "госпожа"],
           "m": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "г-н", "господин"],
           "n": ["Dr", "Prof"]}
-TITLED = "(?:" + "|".join(t for titles in TITLES.values() for t in titles) + r")\.? \p{Lu}"
+TITLE = "(?:" + "|".join(t for titles in TITLES.values() for t in titles) + r")\.?"
+PARTICLES = "(?:(?:van|von|der|den|de|del|della|di|da|dos|das|du|la|le|bin|ibn|al|el|ter|ten|zu) ){0,3}+"
+TITLED = rf"(?:{TITLE} ){{1,4}}+{PARTICLES}\p{{Lu}}"
+# A capitalised word with inner capitals, hyphens and apostrophes, or initials; not the start of an address.
+NAME_WORD = (r"(?![\w.%+-]{1,64}@)\p{Lu}(?:[\p{L}\p{M}]++|['’](?!s\b)(?=\p{L})|-(?=\p{L})"
+             r"|(?<=(?<!\p{L})\p{Lu})\.-?){0,40}+")
+NAME = rf"(?<!\w)(?:{TITLE} ){{1,4}}+{PARTICLES}{NAME_WORD}(?: {PARTICLES}{NAME_WORD}){{0,9}}+"
 SECRET_WORD = r"(?i:key|token|secret|password|passwd|pwd)[\"']{0,1} {0,2}[:=]"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
@@ -37,7 +44,7 @@ PATTERNS = {
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?!-?\d)",
     "secret": (rf"(?<=[\"' =:])(?<={SECRET_WORD} {{0,2}}[\"']{{0,1}})"
                r"[A-Za-z0-9_/+.=-]{12,}+"),
-    "name": rf"(?<!\w){TITLED}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++)?",
+    "name": NAME,
 }
 PIECE = "[^ ]{256}(?=[^ ]{256})|[^ ]+"  # work on a value grows with the square of its length
 ENTITY = "|".join(PATTERNS.values())
@@ -53,7 +60,7 @@ def _kind(match: Column) -> Column:
     return (F.when(match.contains("@"), "email")
             .when(match.rlike(rf"^(?:{OCTET}\.){{3}}{OCTET}$"), "ip")
             .when(match.rlike(r"^\d{3}-\d{2}-\d{4}$"), "ssn")
-            .when(match.rlike("^" + TITLED), "name")
+            .when(match.rlike(r"^\p{L}.* "), "name")
             .when(match.rlike(r"^(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4})$"), "card")
             .when(match.rlike(r"^[+(]|^\d{3}([.-])\d{3}\1\d{4}$"), "phone")
             .otherwise("secret"))
@@ -72,19 +79,31 @@ def _plain(value: Column) -> Column:
     return F.regexp_replace(value, r"[^\p{L}\p{N}]", "")
 
 
-def _parts(match: Column, kind: Column) -> Column:
+def _mentions(titled: Column) -> Column:
+    """What to add to the pattern of a text so that its titled full names are found without their title too."""
+    names = F.transform(titled, lambda t: F.regexp_replace(t, f"^(?:{TITLE} )+", ""))
+    full = F.sort_array(F.filter(names, lambda n: n.contains(" ")), asc=False)  # longer names before their beginnings
+    either = F.array_join(F.transform(full, lambda n: F.concat(F.lit("\\Q"), n, F.lit("\\E"))), "|")
+    return F.when(F.size(full) > 0, F.concat(F.lit(r"|(?<![\p{L}\p{N}])(?:"), either, F.lit(r")(?![\p{L}\p{N}])"))
+                  ).otherwise("")
+
+
+def _parts(match: Column, kind: Column, titled: Column) -> Column:
     """A match as ``(kind, value, shown)``: names word by word, long secrets in pieces, anything else whole.
 
-    ``value`` is what makes two mentions the same; kind ``as_is`` is never replaced.
+    ``value`` is what makes two mentions the same; kind ``as_is`` is never replaced. A name
+    without a title takes the gender from its first mention in ``titled``.
     """
     def part(kind: Column, value: Column, shown: Column) -> Column:
         return F.struct(kind.alias("kind"), value.alias("value"), shown.alias("shown"))
 
     words = F.split(match, " ")
-    title = F.regexp_replace(words[0], r"\.$", "")
+    owner = F.when(match.rlike("^" + TITLED), match).otherwise(
+        F.get(F.filter(titled, lambda t: t.endswith(F.concat(F.lit(" "), match))), F.lit(0)))
+    title = F.regexp_replace(F.split(owner, " ")[0], r"\.$", "")
     gender = (F.when(title.isin(TITLES["f"]), "first_f").when(title.isin(TITLES["m"]), "first_m")
               .otherwise("first_n"))
-    named = F.transform(words, lambda w, i: F.when(i == 0, part(F.lit("as_is"), w, w))
+    named = F.transform(words, lambda w, i: F.when(w.rlike(rf"^(?:{TITLE}|\p{{Ll}}.*)$"), part(F.lit("as_is"), w, w))
                         .when(i == F.size(words) - 1, part(F.lit("family"), F.lower(w), w))
                         .otherwise(part(gender, F.lower(w), w)))
     keep = (kind == "card") & (_luhn(_plain(match)) % 10 != 0)
@@ -172,7 +191,8 @@ def _dressed(shown: Column, surrogate: Column, kind: Column) -> Column:
         return F.when(c.rlike(r"[^\p{L}\p{N}]"), c).when(c != F.lower(c), F.upper(new)).otherwise(new)
 
     as_written = F.array_join(F.transform(F.split(shown, ""), char), "")
-    return (F.when(surrogate.isNull(), shown).when(kind == "ip", surrogate)
+    initials = shown.rlike(r"^\p{Lu}(?:\.|$)") & ~shown.rlike(r"\p{L}{2}")
+    return (F.when(surrogate.isNull(), shown).when(kind == "ip", surrogate).when(initials, as_written)
             .when(kind.isin("family", "first_f", "first_m", "first_n"), F.initcap(surrogate)).otherwise(as_written))
 
 
@@ -183,19 +203,26 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     equal replacements. Choose ``key`` secretly: whoever knows it can test guesses.
     """
     text = F.col(text_col)
-    matches = F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)))
-    found = (docs.select(F.md5(text).alias("_text_key"), matches.alias("found")).where(F.size("found") > 0)
-             .groupBy("_text_key").agg(F.first("found").alias("found")))
-    parts = (found.select("_text_key", F.posexplode("found").alias("match", "entity"))
-             .select("_text_key", "match", F.posexplode(_parts(F.col("entity"), _kind(F.col("entity"))))
-                     .alias("part", "p")).select("_text_key", "match", "part", "p.*"))
+    titled = F.when(text.rlike(TITLED), F.array_distinct(F.regexp_extract_all(text, F.lit(NAME), F.lit(0)))
+                    ).otherwise(F.array().cast("array<string>"))
+    pattern = F.concat(F.lit(ENTITY), F.col("_mentions"))
+    found = (docs.where(text.rlike(HINT)).select(text.alias("text"), titled.alias("titled"))
+             .withColumn("_mentions", _mentions(F.col("titled")))
+             .select(F.md5("text").alias("_text_key"), "titled", "_mentions",
+                     F.regexp_extract_all("text", pattern, F.lit(0)).alias("found")).where(F.size("found") > 0)
+             .groupBy("_text_key").agg(*(F.first(c).alias(c) for c in ("titled", "_mentions", "found"))))
+    parts = (found.select("_text_key", "titled", "_mentions", F.posexplode("found").alias("match", "entity"))
+             .select("_text_key", "_mentions", "match",
+                     F.posexplode(_parts(F.col("entity"), _kind(F.col("entity")), F.col("titled")))
+                     .alias("part", "p")).select("_text_key", "_mentions", "match", "part", "p.*"))
     parts = stored(parts, "personal-data")
     surrogates = distinct_surrogates(parts.where("kind != 'as_is' and value != ''"), key)
     space = F.when((F.col("part") > 0) & (F.col("kind") != "secret"), " ").otherwise("")
     new = F.concat(space, _dressed(F.col("shown"), F.col("surrogate"), F.col("kind")))
     pieces = F.array_sort(F.collect_list(F.struct("match", "part", new.alias("new"))))
-    replaced = (parts.join(surrogates, ["kind", "value"], "left").groupBy("_text_key").agg(pieces.alias("_pieces")))
-    between = F.split(text, ENTITY, -1)
+    replaced = (parts.join(surrogates, ["kind", "value"], "left").groupBy("_text_key")
+                .agg(pieces.alias("_pieces"), F.first("_mentions").alias("_mentions")))
+    between = F.split(text, pattern, -1)
     woven = F.concat(between[0], F.array_join(F.transform(
         F.col("_pieces"), lambda p, i: F.concat(
             p["new"],

@@ -69,6 +69,19 @@ def test_secrets_without_digits_are_found(spark):
     assert re.fullmatch("Password: [a-z]{19}", new) and "correct" not in new
 
 
+def test_names_are_replaced_whole_and_in_later_mentions(spark):
+    names = ["Dr Martin Luther King", "Mr McDonald", "Mrs Smith-Jones", "Mr J. Smith", "Mr O'Brien", "Herr Dr. Jan van Dyk"]
+    new = replaced(spark, *(n + "'s dog." for n in names), "Mr Carl Lind. Later Carl Lind left, Carl Linden too.")
+    word = "[A-Z][a-z]{3,}"
+    forms = [f"Dr {word} {word} {word}", f"Mr {word}", f"Mrs {word}", rf"Mr [A-Z]\. {word}", f"Mr {word}",
+             rf"Herr Dr\. {word} van {word}"]
+    for name, form, text in zip(names, forms, new):
+        assert re.fullmatch(form + "'s dog\\.", text), text
+        assert not set(re.findall(r"[A-Z]\w{2,}", name)[1:]) - {"Dr"} & set(re.findall(r"\w+", text))
+    again = re.fullmatch(rf"Mr ({word} {word})\. Later ({word} {word}) left, Carl Linden too\.", new[-1])
+    assert again and again[1] == again[2] != "Carl Lind"
+
+
 def test_other_texts_stay(texts):
     assert (texts[5], texts[6], texts[7]) == ("Nothing here, 12 apples.\n", "", None)
     assert re.fullmatch(r"x{50000} [a-z]@[a-z]\.org", texts[None])
