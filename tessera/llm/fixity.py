@@ -77,9 +77,9 @@ def compare_trees(original: DataFrame, replica: DataFrame) -> DataFrame:
     """``file, offset, state`` of every record in which two trees differ.
 
     ``state`` is ``damaged``, ``missing`` (in the replica) or ``surplus``. Trees of different
-    height are compared from the top of the higher one.
+    height are compared from the highest level that both have, which covers every file.
     """
-    top = max(t.agg(F.max("level")).first()[0] or 0 for t in (original, replica))
+    top = min(t.agg(F.max("level")).first()[0] or 0 for t in (original, replica))
     open_nodes = None
     for level in range(top, -1, -1):
         a, b = (t.where(F.col("level") == level).select("file", "node", F.col("digest").alias(name))

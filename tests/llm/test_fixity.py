@@ -48,3 +48,13 @@ def test_audit_equals_direct_comparison(spark):
     assert audit_replica(a, a.repartition(3)).count() == 0
     assert audit_replica(a, a.limit(0)).count() == len(rows)
     assert merkle_tree(a.limit(0)).count() == 0
+
+
+def test_whole_files_are_compared_in_trees_of_different_height(spark):
+    schema = "file long, offset long, record string"
+    low = spark.createDataFrame([(1, 0, "a"), (2, 0, "b")], schema)
+    high = spark.createDataFrame([(2, 0, "b"), (2, 20 << 20, "c"), (3, 5, "d")], schema)
+    assert {tuple(r) for r in audit_replica(low, high).collect()} == {
+        (1, 0, "missing"), (2, 20 << 20, "surplus"), (3, 5, "surplus")}
+    assert {tuple(r) for r in audit_replica(high, low).collect()} == {
+        (1, 0, "surplus"), (2, 20 << 20, "missing"), (3, 5, "missing")}
