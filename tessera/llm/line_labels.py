@@ -161,18 +161,18 @@ def fit_lines(features: np.ndarray, labels: np.ndarray, real: np.ndarray, steps:
 
 
 def train_line_model(docs: DataFrame, labels: DataFrame, sample_documents: int = 2000,
-                     sample_lines: int = 64) -> LineModel:
+                     sequence_lines: int = 64) -> LineModel:
     """Fit the field on labelled documents.
 
-    The sample is bounded: at most ``sample_documents`` labelled documents, drawn by
-    a hash of their id, and ``sample_lines`` lines of each. Without any labelled
-    document, every line counts as content.
+    At most ``sample_documents`` labelled documents are drawn, by a hash of their id.
+    All their lines are used, in sequences of up to ``sequence_lines``. Without any
+    labelled document, every line counts as content.
     """
     drawn = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
              .select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_documents))
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [line_features(t.split(b"\n"))[0][:sample_lines] for t in text_bytes(batch.column(0))]
+        found = [line_features(t.split(b"\n"))[0] for t in text_bytes(batch.column(0))]
         return pa.record_batch([pa.array([f.astype(np.uint8).tobytes() for f in found], pa.binary()),
                                 batch.column(1).cast(pa.int32())], ["features", "quality"])
 
@@ -181,6 +181,7 @@ def train_line_model(docs: DataFrame, labels: DataFrame, sample_documents: int =
     known = [(np.frombuffer(r.features, np.uint8).reshape(-1, len(FEATURES)), r.quality) for r in rows if r.features]
     if not known:
         return LineModel(np.eye(len(FEATURES), dtype=np.float32)[0], np.zeros(2), np.zeros((2, 2)))
+    known = [(x[i:i + sequence_lines], quality) for x, quality in known for i in range(0, len(x), sequence_lines)]
     known.sort(key=lambda r: (r[1], r[0].tobytes()))
     t = max(len(x) for x, _ in known)
     features = np.zeros((len(known), t, len(FEATURES)), np.float32)

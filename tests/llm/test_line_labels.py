@@ -6,7 +6,7 @@ import re
 
 import numpy as np
 
-from tessera.llm.line_labels import (FEATURES, LineModel, keep_content, line_features, line_quality,
+from tessera.llm.line_labels import (FEATURES, NOTES, LineModel, keep_content, line_features, line_quality,
                                      repeated_words, train_line_model, viterbi)
 from tessera.sources.tables import read_table
 
@@ -56,6 +56,13 @@ def test_counts_and_odd_rows(spark):
     assert line_features([])[0].shape == (0, len(FEATURES))
 
 
+def test_ends_of_long_documents_teach_the_field(spark):
+    text = "\n".join([f"Line {i} tells a story." for i in range(70)] + [f"Copyright {i} by us." for i in range(70)])
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    model = train_line_model(docs, spark.createDataFrame([(1, 1)], "doc_id long, quality int"))
+    assert model.weights[NOTES] < -0.5
+
+
 def test_agrees_with_quality_labels(spark, sf_dir):
     docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
     model = train_line_model(docs, labels.where("doc_id % 2 = 0"))
