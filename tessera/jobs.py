@@ -15,12 +15,12 @@ from tessera.functions.parse import parse_timestamp
 from tessera.operators import forecast as forecasting
 from tessera.operators import profiling
 from tessera.operators.dedup import drop_exact_duplicates
-from tessera.plans import identity, music, quality, shop_analysis, shop_reports
+from tessera.plans import audience, identity, music, quality, shop_analysis, shop_reports
 from tessera.plans.shop_contracts import products_contract
 from tessera.plans.shop_etl import ShopLoad, standardize_customers
 from tessera.plans.shop_publish import cascade, ingest, load_summary, publish_shop_load, register_star_views
 from tessera.plans.warehouse import StarSchema
-from tessera.session import scratch_path, warehouse_path
+from tessera.session import scratch_path, stored, warehouse_path
 from tessera.streaming import events, listens
 from tessera.sources.tables import SHOP_COLUMNS, SHOP_TABLES, read_shop_tables, read_table
 
@@ -304,6 +304,18 @@ def correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return music.duration_play_correlation(songs, listens)
 
 
+def related_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten artists whose audience overlaps most with that of each artist."""
+    return audience.related_artists(audience.artist_listeners(*_music(spark, data_dir, "listens", "song_artists")))
+
+
+def artist_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten artists for every listener that they have never played, judged by the artists they know."""
+    listeners = stored(audience.artist_listeners(*_music(spark, data_dir, "listens", "song_artists")), "listeners")
+    related = stored(audience.related_artists(listeners), "related_artists")
+    return audience.artist_recommendations(listeners, related)
+
+
 # -- shop analyses --------------------------------------------------------
 
 def purchase_funnel(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:

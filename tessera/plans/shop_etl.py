@@ -19,7 +19,7 @@ from tessera.functions.text import null_if_missing
 from tessera.operators.dedup import drop_exact_duplicates
 from tessera.operators.validation import essential, failure_rows, typed_clean, validate
 from tessera.plans.shop_contracts import clock, contract_for
-from tessera.session import scratch_path
+from tessera.session import stored
 from tessera.sources.tables import SHOP_COLUMNS
 
 SOURCES = ("customers", "products", "orders", "payments", "events")
@@ -151,12 +151,7 @@ class ShopLoad:
         return self._keep(child.withColumn("fk_violation_reason", reason).drop("_has_order"))
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` once to shared storage and go on from there."""
-        if not self.cache:
-            return df
-        path = scratch_path(df.sparkSession, "shop_rows")
-        df.write.parquet(path)
-        return df.sparkSession.read.schema(df.schema).parquet(path)
+        return stored(df, "shop_rows") if self.cache else df
 
     def cascaded(self, source: str) -> DataFrame:
         return {"orders": lambda: self.cascaded_orders, "events": lambda: self.cascaded_events,

@@ -6,6 +6,7 @@ as views under their names; the tests run them next to the Spark jobs.
 
 from tessera.functions.standardize import CLEAN_EMAIL_SQL, CLEAN_PHONE_SQL, PARSE_TIMESTAMPS_SQL
 from tessera.operators.profiling import SHOP_COLUMN_PROFILE_SQL, SHOP_VALUE_COUNTS_SQL
+from tessera.plans.audience import ARTIST_RECOMMENDATIONS_SQL, RELATED_ARTISTS_SQL
 from tessera.plans.identity import (
     FOLD_PRODUCT_NAMES_SQL,
     HOMOGLYPH_GROUPS_SQL,
@@ -43,6 +44,8 @@ def reference_sql() -> dict[str, str]:
         "top_album_in_genre": TOP_ALBUM_IN_GENRE_SQL,
         "top_collab_album": TOP_COLLAB_ALBUM_SQL,
         "impute_mean": IMPUTE_MEAN_SQL,
+        "related_artists": RELATED_ARTISTS_SQL,
+        "artist_recommendations": ARTIST_RECOMMENDATIONS_SQL,
         "correlation": DURATION_PLAY_CORRELATION_SQL,
         "monthly_series": ARTIST_MONTHLY_SERIES_SQL,
         "clean_email": CLEAN_EMAIL_SQL,
