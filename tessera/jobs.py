@@ -16,13 +16,15 @@ from tessera.operators import forecast as forecasting
 from tessera.operators import profiling
 from tessera.operators.dedup import drop_exact_duplicates
 from tessera.plans import audience, identity, music, quality, shop_analysis, shop_reports
-from tessera.plans.shop_contracts import products_contract
+from tessera.plans.shop_contracts import clock, products_contract
 from tessera.plans.shop_etl import ShopLoad, standardize_customers
-from tessera.plans.shop_publish import cascade, ingest, load_summary, publish_shop_load, register_star_views
-from tessera.plans.warehouse import StarSchema
+from tessera.plans.shop_publish import (cascade, ingest, load_summary, publish_quarantines, publish_shop_load,
+                                        register_star_views)
+from tessera.plans.warehouse import TABLES, StarSchema, StoredStar
 from tessera.session import scratch_path, stored, warehouse_path
 from tessera.streaming import events, listens
-from tessera.sources.tables import SHOP_COLUMNS, SHOP_TABLES, read_shop_tables, read_table
+from tessera.sources.sinks import latest_run
+from tessera.sources.tables import SHOP_COLUMNS, SHOP_TABLES, read_shop_tables, read_table, table_state
 
 
 def shop_load(spark: SparkSession, data_dir: str, as_of: str | None = None, cache: bool = True) -> ShopLoad:
@@ -34,6 +36,27 @@ def star_schema(spark: SparkSession, data_dir: str, as_of: str | None = None) ->
     return StarSchema(shop_load(spark, data_dir, as_of))
 
 
+def _source_state(spark: SparkSession, data_dir: str, as_of: str | None) -> str:
+    return f"{table_state(spark, data_dir, list(SHOP_TABLES.values()))} {as_of or clock()[:10]}"
+
+
+def refreshed(spark: SparkSession, data_dir: str, as_of: str | None = None) -> str:
+    """Load the sources into the warehouse; returns the run's id."""
+    state = _source_state(spark, data_dir, as_of)
+    return publish_shop_load(shop_load(spark, data_dir, as_of), warehouse_path(spark), state=state)
+
+
+def loaded_star(spark: SparkSession, data_dir: str, as_of: str | None = None) -> StoredStar:
+    """The star schema in the warehouse, loaded anew only if it doesn't show the sources as they are now.
+
+    A run counts as current if no file of the sources has changed since and its load time
+    is ``as_of``, or today where none is given.
+    """
+    root = warehouse_path(spark)
+    run_id = latest_run(spark, root, TABLES[0], _source_state(spark, data_dir, as_of))
+    return StoredStar(spark, root, run_id or refreshed(spark, data_dir, as_of))
+
+
 # -- cleaning -------------------------------------------------------------
 
 def dedup_exact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +81,7 @@ def validate_source(source: str):
 
 def ingest_source(source: str):
     def job(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
-        return ingest(shop_load(spark, data_dir, as_of), source, scratch_path(spark, "ingest"))
+        return ingest(shop_load(spark, data_dir, as_of), source, warehouse_path(spark))
     job.__doc__ = f"Load the {source} source: publish its quarantine and return its clean, typed rows."
     job.__name__ = f"ingest_{source}"
     return job
@@ -78,7 +101,7 @@ ingest_events = ingest_source("events")
 
 def fk_cascade(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Move orders, events and payments without a parent to quarantine; returns them with the reason."""
-    return cascade(shop_load(spark, data_dir, as_of), scratch_path(spark, "cascade"))
+    return cascade(shop_load(spark, data_dir, as_of), warehouse_path(spark))
 
 
 def fk_orphans(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
@@ -89,17 +112,17 @@ def fk_orphans(spark: SparkSession, data_dir: str, as_of: str | None = None) ->
 
 def failure_cases(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Every rule failure of every validated shop row, with the failing value."""
-    return quality.failure_cases(shop_load(spark, data_dir, as_of))
+    return quality.failure_cases(shop_load(spark, data_dir, as_of, cache=False))
 
 
 def distinct_failures(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Distinct failure kinds per source with their frequency."""
-    return quality.distinct_failures(shop_load(spark, data_dir, as_of))
+    return quality.distinct_failures(shop_load(spark, data_dir, as_of, cache=False))
 
 
 def quality_summary(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Validation totals and verdict per shop source."""
-    return quality.quality_summary(shop_load(spark, data_dir, as_of))
+    return quality.quality_summary(shop_load(spark, data_dir, as_of, cache=False))
 
 
 def before_after_report(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
@@ -108,8 +131,8 @@ def before_after_report(spark: SparkSession, data_dir: str, as_of: str | None =
 
 
 def quarantine_tables(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
-    """All quarantined rows of the five sources with their reasons."""
-    return shop_load(spark, data_dir, as_of).quarantine_summary()
+    """Publish the quarantines of the five sources; returns their rows with the reasons."""
+    return publish_quarantines(shop_load(spark, data_dir, as_of), warehouse_path(spark))
 
 
 def quarantine_triage(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
@@ -139,7 +162,7 @@ fact_payments = star_table("fact_payments")
 
 def top_customers(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Ten customers with the largest total order amount."""
-    star = star_schema(spark, data_dir, as_of)
+    star = loaded_star(spark, data_dir, as_of)
     return shop_reports.top_customers(star.fact_orders, star.dim_customer)
 
 
@@ -161,37 +184,37 @@ def top_customers_end_to_end(spark: SparkSession, data_dir: str, as_of: str | No
 
 def monthly_revenue(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Order revenue per calendar month."""
-    star = star_schema(spark, data_dir, as_of)
+    star = loaded_star(spark, data_dir, as_of)
     return shop_reports.monthly_revenue(star.fact_orders, star.dim_date)
 
 
 def popular_products(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Fifteen products with the most units sold."""
-    star = star_schema(spark, data_dir, as_of)
+    star = loaded_star(spark, data_dir, as_of)
     return shop_reports.popular_products(star.fact_orders, star.dim_product)
 
 
 def last_activity(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Five customers with the most orders and their latest order date."""
-    star = star_schema(spark, data_dir, as_of)
+    star = loaded_star(spark, data_dir, as_of)
     return shop_reports.last_activity(star.fact_orders, star.dim_customer, star.dim_date)
 
 
 def customers_without_orders(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Customers with no order facts."""
-    star = star_schema(spark, data_dir, as_of)
+    star = loaded_star(spark, data_dir, as_of)
     return shop_reports.customers_without_orders(star.dim_customer, star.fact_orders)
 
 
 def customers_without_orders_not_in(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Customers with no order facts under SQL NOT IN semantics."""
-    star = star_schema(spark, data_dir, as_of)
+    star = loaded_star(spark, data_dir, as_of)
     return shop_reports.customers_without_orders_not_in(star.dim_customer, star.fact_orders)
 
 
 def revenue_series(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Monthly revenue series per product category and currency."""
-    star = star_schema(spark, data_dir, as_of)
+    star = loaded_star(spark, data_dir, as_of)
     return shop_reports.revenue_series(star.fact_orders, star.dim_product, star.dim_date)
 
 
@@ -459,14 +482,14 @@ def shop_etl_load(spark: SparkSession, data_dir: str, as_of: str | None = None)
     """Run the whole shop load, publish its outputs in the warehouse and return
     the per-source summary of the committed run."""
     root = warehouse_path(spark)
-    return load_summary(spark, root, publish_shop_load(shop_load(spark, data_dir, as_of), root))
+    return load_summary(spark, root, refreshed(spark, data_dir, as_of))
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Rebuild and publish the star schema, register its tables as views, and
     return each table's row count."""
     root = warehouse_path(spark)
-    return register_star_views(spark, root, publish_shop_load(shop_load(spark, data_dir, as_of), root))
+    return register_star_views(spark, root, refreshed(spark, data_dir, as_of))
 
 
 # -- streams --------------------------------------------------------------

@@ -113,7 +113,8 @@ def etl_summary(load: ShopLoad) -> DataFrame:
     quarantined rows (validation and cascade), cascade rejects and clean share."""
     parts = []
     for s in SOURCES:
-        read = load.raw[s].agg(F.count(F.lit(1)).alias("rows_read")).withColumn("source", F.lit(s))
+        received = load.raw[s] if s in load.raw else load.annotated(s).limit(0)
+        read = received.agg(F.count(F.lit(1)).alias("rows_read")).withColumn("source", F.lit(s))
         ann = (load.annotated(s).agg(F.count(F.lit(1)).alias("rows_distinct"),
                                      F.count_if(F.col("valid")).alias("_valid"))
                .withColumn("source", F.lit(s)))

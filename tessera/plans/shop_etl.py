@@ -17,9 +17,9 @@ from tessera.functions.parse import parse_timestamp
 from tessera.functions.standardize import clean_city, clean_email, clean_name, clean_phone
 from tessera.functions.text import null_if_missing
 from tessera.operators.dedup import drop_exact_duplicates
-from tessera.operators.validation import essential, failure_rows, typed_clean, validate
+from tessera.operators.validation import TYPED, essential, failure_rows, typed_clean, validate
 from tessera.plans.shop_contracts import clock, contract_for
-from tessera.session import stored
+from tessera.session import at_once, stored
 from tessera.sources.tables import SHOP_COLUMNS
 
 SOURCES = ("customers", "products", "orders", "payments", "events")
@@ -83,18 +83,25 @@ class ShopLoad:
         self.as_of = clock(as_of)
         self.cache = cache
         self._annotated: dict[str, DataFrame] = {}
+        self._cascaded: dict[str, DataFrame] = {}
 
     # -- validation -------------------------------------------------------
     def contract(self, source: str):
         return contract_for(source, self.as_of)
 
+    def validate_source(self, source: str) -> DataFrame:
+        return essential(validate(validation_input(source, self.raw[source]), self.contract(source)))
+
     def annotated(self, source: str) -> DataFrame:
         """Validated rows of a source: raw (or standardised) columns plus annotations."""
         if source not in self._annotated:
-            df = validate(validation_input(source, self.raw[source]), self.contract(source))
-            self._annotated[source] = self._keep(essential(df))
+            self._annotated[source] = self._keep(self.validate_source(source))
         return self._annotated[source]
 
+    def prepare(self, sources: tuple[str, ...] = SOURCES) -> None:
+        """Validate several sources side by side."""
+        at_once(self.annotated, sources)
+
     def validated(self, source: str) -> DataFrame:
         """The validate_<source> view: input columns, ``failed`` and ``valid``."""
         return self.annotated(source).select(*output_columns(source), "failed", "valid")
@@ -123,8 +130,13 @@ class ShopLoad:
         marked = parents.select(F.col("_pk").alias(f"_pk_{flag}"), F.lit(True).alias(flag))
         return child.join(marked, child[fk] == marked[f"_pk_{flag}"], "left").drop(f"_pk_{flag}")
 
-    def _reason_orders_events(self, source: str) -> DataFrame:
-        child = self.clean(source)
+    def judged(self, source: str, child: DataFrame) -> DataFrame:
+        """Clean rows of a cascaded source with ``fk_violation_reason``, null where every parent is found."""
+        if source == "payments":
+            orders = self.survivors("orders").select(F.col("order_id").alias("_pk"))
+            child = self._flag(child, "order_id", orders, "_has_order")
+            reason = F.when(F.col("order_id").isNotNull() & F.col("_has_order").isNull(), "order_not_found")
+            return child.withColumn("fk_violation_reason", reason).drop("_has_order")
         # Many events name no product; they bypass the join instead of meeting in one task.
         named = self._flag(child.where(F.col("product_id").isNotNull()), "product_id",
                            self._parent_keys["product"], "_has_product")
@@ -135,27 +147,17 @@ class ShopLoad:
                   .when(F.col("product_id").isNotNull() & F.col("_has_product").isNull(), "product_not_found"))
         return child.withColumn("fk_violation_reason", reason).drop("_has_customer", "_has_product")
 
-    @cached_property
-    def cascaded_orders(self) -> DataFrame:
-        return self._keep(self._reason_orders_events("orders"))
-
-    @cached_property
-    def cascaded_events(self) -> DataFrame:
-        return self._keep(self._reason_orders_events("events"))
-
-    @cached_property
-    def cascaded_payments(self) -> DataFrame:
-        orders = self.survivors("orders").select(F.col("order_id").alias("_pk"))
-        child = self._flag(self.clean("payments"), "order_id", orders, "_has_order")
-        reason = F.when(F.col("order_id").isNotNull() & F.col("_has_order").isNull(), "order_not_found")
-        return self._keep(child.withColumn("fk_violation_reason", reason).drop("_has_order"))
+    def cascade_source(self, source: str) -> DataFrame:
+        return self.judged(source, self.clean(source))
 
     def _keep(self, df: DataFrame) -> DataFrame:
         return stored(df, "shop_rows") if self.cache else df
 
     def cascaded(self, source: str) -> DataFrame:
-        return {"orders": lambda: self.cascaded_orders, "events": lambda: self.cascaded_events,
-                "payments": lambda: self.cascaded_payments}[source]()
+        """The clean orders, events or payments with ``fk_violation_reason``."""
+        if source not in self._cascaded:
+            self._cascaded[source] = self._keep(self.cascade_source(source))
+        return self._cascaded[source]
 
     def survivors(self, source: str) -> DataFrame:
         """Clean rows that also pass the cascade (customers and products are not cascaded)."""
@@ -201,6 +203,24 @@ class ShopLoad:
               .select(*cols, F.array().cast("array<string>").alias("failed"), "fk_violation_reason"))
         return rejected.unionByName(fk)
 
+    def stored_rows(self, source: str) -> DataFrame:
+        """Every validated row with ``fk_violation_reason``, and ``was``: whether it survived before this load.
+
+        This is all that a later load needs to add a delivery without reading the source again.
+        """
+        rows = self.annotated(source)
+        if "was" not in rows.columns:
+            rows = rows.withColumn("was", F.lit(False))
+        rows, none = rows.drop("_settled", "_reason"), F.lit(None).cast("string").alias("fk_violation_reason")
+        if source not in CASCADED:
+            return rows.select("*", none)
+        key = self.contract(source).key
+        bad = (self.cascaded(source).where(F.col("fk_violation_reason").isNotNull())
+               .select(F.col(key).alias(TYPED + key), "fk_violation_reason"))
+        # Invalid rows have no typed key; they bypass the join instead of meeting in one task.
+        return (rows.where("valid").join(bad, TYPED + key, "left")
+                .unionByName(rows.where(~F.col("valid")).select("*", none)))
+
     def quarantine_summary(self) -> DataFrame:
         """source, record_id, failed, fk_violation_reason over all five quarantines."""
         first = {"customers": "customer_id"}

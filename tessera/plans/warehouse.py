@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.keys import with_dense_key
 from tessera.plans.shop_etl import ShopLoad
+from tessera.session import at_once
+from tessera.sources.sinks import read_output
 
 TABLES = ("dim_customer", "dim_product", "dim_order_status", "dim_date", "dim_time",
           "fact_orders", "fact_events", "fact_payments")
@@ -129,4 +131,18 @@ class StarSchema:
             time_key(F.col("payment_timestamp")).alias("payment_time_key"))
 
     def tables(self) -> dict[str, DataFrame]:
+        for ready in (TABLES[:5], TABLES[5:]):  # facts look up the dimensions
+            at_once(lambda name: getattr(self, name), ready)
         return {name: getattr(self, name) for name in TABLES}
+
+
+class StoredStar:
+    """The star tables of a published run, by the names they have in :class:`StarSchema`."""
+
+    def __init__(self, spark: SparkSession, root: str, run_id: str):
+        self.spark, self.root, self.run_id = spark, root, run_id
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in TABLES:
+            raise AttributeError(name)
+        return read_output(self.spark, self.root, name, self.run_id)

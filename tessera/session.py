@@ -8,6 +8,8 @@ executor can reach; this module never invents a machine-local folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,6 +78,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def at_once(function: Callable, items: Iterable, threads: int = 8) -> list:
+    """Call ``function`` for every item from several threads, so that Spark plans and runs their jobs side by side."""
+    with ThreadPoolExecutor(threads) as pool:
+        return list(pool.map(function, items))
+
+
 def warehouse_path(spark: SparkSession) -> str:
     """The one folder on shared storage where published tables lie, the same for every session."""
     root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)

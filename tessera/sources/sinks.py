@@ -34,33 +34,46 @@ def write_output(df: DataFrame, root: str, name: str, run_id: str) -> str:
     return path
 
 
-def commit_run(spark: SparkSession, root: str, run_id: str, names: list[str]) -> None:
-    """Record that every output of ``run_id`` is complete."""
-    marker = spark.createDataFrame([(run_id, name) for name in names], "run_id string, output string")
+COMMIT_SCHEMA = "run_id string, output string, state string"
+
+
+def commit_run(spark: SparkSession, root: str, run_id: str, names: list[str], state: str | None = None) -> None:
+    """Record that every output of ``run_id`` is complete; ``state`` says what it was made from."""
+    marker = spark.createDataFrame([(run_id, name, state) for name in names], COMMIT_SCHEMA)
     marker.coalesce(1).write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{COMMITS}/run={run_id}")
 
 
 def committed_runs(spark: SparkSession, root: str) -> DataFrame:
-    """run_id, output of every committed run (empty when none)."""
+    """run_id, output, state of every committed run (empty when none)."""
     try:
-        return spark.read.parquet(f"{root.rstrip('/')}/{COMMITS}").select("run_id", "output")
+        return (spark.read.schema(COMMIT_SCHEMA).parquet(f"{root.rstrip('/')}/{COMMITS}")
+                .select("run_id", "output", "state"))
     except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return spark.createDataFrame([], "run_id string, output string")
+        if "PATH_NOT_FOUND" in str(e):
+            return spark.createDataFrame([], COMMIT_SCHEMA)
         raise
 
 
-def latest_run(spark: SparkSession, root: str) -> str | None:
-    """The newest committed run id, or None."""
-    row = committed_runs(spark, root).agg(F.max("run_id").alias("r")).first()
-    return row["r"] if row else None
+def latest_run(spark: SparkSession, root: str, name: str | None = None, state: str | None = None) -> str | None:
+    """The newest committed run id, or None; with ``name`` or ``state``, of the runs that have them."""
+    runs = committed_runs(spark, root)
+    if name is not None:
+        runs = runs.where(F.col("output") == name)
+    if state is not None:
+        runs = runs.where(F.col("state") == state)
+    return runs.agg(F.max("run_id")).first()[0]
+
+
+def every_run(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """An output as every run wrote it, with the run's id as ``run``; stopped runs are included."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}")
 
 
 def read_output(spark: SparkSession, root: str, name: str, run_id: str | None = None) -> DataFrame:
-    """An output of the given (default: latest committed) run."""
-    run_id = run_id or latest_run(spark, root)
+    """An output of the given run (default: the latest committed one that wrote it)."""
+    run_id = run_id or latest_run(spark, root, name)
     if run_id is None:
-        raise FileNotFoundError(f"no committed run under {root}")
+        raise FileNotFoundError(f"no committed run with {name} under {root}")
     return spark.read.parquet(output_path(root, name, run_id))
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The shop sources as stored tables: every field still raw text.
 SHOP_TABLES = {
@@ -35,3 +38,20 @@ def read_shop_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
     """
     tables = {src: read_table(spark, data_dir, table) for src, table in SHOP_TABLES.items()}
     return {src: t.select(*[c for c in SHOP_COLUMNS[src] if c in t.columns]) for src, t in tables.items()}
+
+
+def table_state(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """A short text that changes whenever a file of the named tables is added, replaced or removed.
+
+    Only names, sizes and times of the files are read, not their content.
+    """
+    paths = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in names]
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+             .select("path", "length", "modificationTime"))
+    found = files.agg(F.count(F.lit(1)), F.sum("length"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return "-".join(str(x) for x in found)
+
+
+def union(frames: list[DataFrame]) -> DataFrame:
+    """All rows of frames with the same columns."""
+    return reduce(DataFrame.unionByName, frames)
