@@ -19,7 +19,7 @@ from tessera.plans import audience, identity, music, quality, shop_analysis, sho
 from tessera.plans.shop_contracts import clock, products_contract
 from tessera.plans.shop_etl import ShopLoad, standardize_customers
 from tessera.plans.shop_publish import (cascade, ingest, load_summary, publish_quarantines, publish_shop_load,
-                                        register_star_views)
+                                        publish_tables, register_star_views)
 from tessera.plans.warehouse import TABLES, StarSchema, StoredStar
 from tessera.session import scratch_path, stored, warehouse_path
 from tessera.streaming import events, listens
@@ -431,6 +431,20 @@ def customer_duplicate_groups(spark: SparkSession, data_dir: str, as_of: str | N
     return identity.customer_duplicate_groups(shop_load(spark, data_dir, as_of).clean("customers"))
 
 
+def customer_master(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Every clean customer with the person they are, that person's contact data and orders.
+
+    Publishes one merged record per person in the warehouse as ``customer_master``.
+    """
+    load = shop_load(spark, data_dir, as_of)
+    customers, orders = load.clean("customers"), load.survivors("orders")
+    persons = stored(identity.customer_persons(customers), "persons")
+    records = publish_tables(warehouse_path(spark), {
+        "customer_master": identity.person_records(customers, persons, orders)})["customer_master"]
+    return persons.join(records, "person_id").select(
+        "customer_id", "person_id", "members", "email", "phone", "orders")
+
+
 # -- forecasting ----------------------------------------------------------
 
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:

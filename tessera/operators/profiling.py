@@ -51,12 +51,14 @@ def column_profile(df: DataFrame, table_name: str, approximate: bool = False,
     """
     cols = df.columns
     types = dict(df.dtypes)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
-        aggs.append((F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(c, types[c]), lg_k)) if approximate
-                     else F.countDistinct(F.col(c))).alias(f"_d{i}"))
-    wide = df.agg(*aggs)
+    if approximate:
+        aggs = [F.count(F.lit(1)).alias("_rows")]
+        for i, c in enumerate(cols):
+            aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
+            aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(c, types[c]), lg_k)).alias(f"_d{i}"))
+        wide = df.agg(*aggs)
+    else:
+        wide = _exact_counts(df)
     rows = [F.struct(
         F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"), F.lit(types[c]).alias("dtype"),
         F.col("_rows").alias("rows"), F.col(f"_nn{i}").alias("non_null"),
@@ -66,6 +68,26 @@ def column_profile(df: DataFrame, table_name: str, approximate: bool = False,
     return _unstack(wide, rows)
 
 
+def _exact_counts(df: DataFrame) -> DataFrame:
+    """One row: ``_rows`` and per column i its non-null values ``_nn<i>`` and distinct ones ``_d<i>``.
+
+    Rows are taken apart into (column, value) pairs that are counted where they are read,
+    so that each distinct value crosses the network once per task and no row is copied.
+    """
+    pairs = df.select(F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.col(c).cast("string").alias("value"))
+                                          for i, c in enumerate(df.columns)])).alias("pair")).select("pair.*")
+    counts = pairs.groupBy("i", "value").agg(F.count(F.lit(1)).alias("n"))
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    aggs = [total(F.col("i") == 0).alias("_rows")]
+    for i in range(len(df.columns)):
+        filled = (F.col("i") == i) & F.col("value").isNotNull()
+        aggs += [total(filled).alias(f"_nn{i}"), F.count_if(filled).alias(f"_d{i}")]
+    return counts.agg(*aggs)
+
+
 def null_census(df: DataFrame, table_name: str, tokens: bool) -> DataFrame:
     """table_name, column_name, rows, nulls, missing (nulls plus text read as missing)."""
     cols = df.columns

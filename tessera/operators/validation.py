@@ -43,8 +43,8 @@ class Field:
 
     ``source`` is the input column holding the value (default: ``name``).
     ``missing`` says how absence is recognised: ``"raw"`` applies the source's
-    missing-text rule, ``"null"`` trusts nulls only (for already standardised or
-    typed input). ``typed_input`` skips parsing: the input already has the type.
+    missing-text rule, ``"null"`` looks for nulls and blank text only (for already
+    standardised or typed input). ``typed_input`` skips parsing: the input already has the type.
     """
 
     name: str
@@ -147,10 +147,10 @@ def validate(df: DataFrame, contract: Contract, unique: bool = True) -> DataFram
     flags = {}
     for f in contract.fields:
         raw = F.col(f.input_col)
-        if f.missing == "raw" and not f.typed_input:
+        if not f.typed_input:
             s = F.col(STRIPPED + f.name)
             cond = raw.isNull() | (s == F.lit(""))
-            if contract.missing_tokens:
+            if contract.missing_tokens and f.missing == "raw":
                 cond = cond | s.isin(*MISSING_TOKENS)
             flags[MISSING + f.name] = F.coalesce(cond, F.lit(True))
         else:

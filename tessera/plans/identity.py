@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.parse import parse_long
@@ -96,6 +96,38 @@ def customer_duplicate_groups(clean_customers: DataFrame) -> DataFrame:
                           ["full_name", "city"])
 
 
+def customer_persons(clean_customers: DataFrame) -> DataFrame:
+    """customer_id, person_id: customers who share an email, a phone, or both name and city are one person.
+
+    Links carry over. Names are compared with look-alike letters folded, and a missing city
+    equals a missing city. Everybody who shares a value is linked to the smallest id that has
+    it, so a value shared by a million customers makes a million links, not a million pairs.
+    """
+    c = clean_customers.select("customer_id", "email", "phone", fold_homoglyphs("full_name").alias("name"), "city")
+    edges = [_shared_groups(c.where(F.col(keys[0]).isNotNull()), "customer_id", keys)
+             .select(F.col("group_id").alias("u"), F.col("customer_id").alias("v"))
+             for keys in (["email"], ["phone"], ["name", "city"])]
+    people = connected_components(edges[0].unionByName(edges[1]).unionByName(edges[2]),
+                                  c.select(F.col("customer_id").alias("id")))
+    return people.select(F.col("id").alias("customer_id"), F.col("label").alias("person_id"))
+
+
+def person_records(clean_customers: DataFrame, persons: DataFrame, orders: DataFrame) -> DataFrame:
+    """person_id, members, email, phone, orders: one merged record per person.
+
+    Email and phone come from the person's smallest customer_id that has one.
+    """
+    def first_known(column: str) -> Column:
+        known = F.when(F.col(column).isNotNull(), F.struct("customer_id", column))
+        return F.min(known)[column].alias(column)
+
+    placed = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
+    return (clean_customers.select("customer_id", "email", "phone").join(persons, "customer_id")
+            .join(placed, "customer_id", "left").groupBy("person_id")
+            .agg(F.count(F.lit(1)).alias("members"), first_known("email"), first_known("phone"),
+                 F.coalesce(F.sum("orders"), F.lit(0)).alias("orders")))
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
 
 FOLD_PRODUCT_NAMES_SQL = """

@@ -26,9 +26,8 @@ COLUMNS = SHOP_COLUMNS["events"]
 
 
 def _verdict_writer(sink: str, as_of: str | None):
-    contract = events_contract(as_of)
-
     def write(batch: DataFrame, epoch: int) -> None:
+        contract = events_contract(as_of)  # a batch is judged by the time at which it arrives
         (validate(batch, contract, unique=False)
          .select(*COLUMNS, "failed", *[TYPED + f.name for f in contract.fields])
          .write.mode("errorifexists").parquet(f"{sink}/epoch={epoch:012d}_{uuid.uuid4().hex}"))

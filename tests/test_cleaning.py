@@ -95,3 +95,14 @@ def test_parse_bool(spark):
 ])
 def test_parse_timestamp(spark, text, expected):
     assert apply(spark, parse_timestamp, [text]) == [expected]
+
+
+def test_a_name_without_letters_is_missing(spark):
+    from tessera.plans.shop_etl import ShopLoad
+    from tessera.sources.tables import SHOP_COLUMNS
+
+    # Made-up customers whose name is only a form of address, and whose city only a prefix.
+    raw = spark.createDataFrame([("1", "тов.", None, None, "г.", None), ("2", "тов. Ли Ян", None, None, "г.", None)],
+                                ", ".join(f"{c} string" for c in SHOP_COLUMNS["customers"]))
+    found = ShopLoad({"customers": raw}, cache=False).validated("customers").collect()
+    assert {r.record_id: r.failed for r in found} == {"1": ["full_name:required"], "2": []}

@@ -119,3 +119,20 @@ def test_quarantine_csv_round_trip(spark):
     rows = sorted(back.collect())
     assert rows[0]["amount"] == 'a,"b"' and rows[0]["failed"] == '["amount:type"]'
     assert rows[1]["failed"] == "[]" and rows[1]["fk_violation_reason"] == "order_not_found"
+
+
+def test_csv_with_line_breaks_in_quotes_and_empty_files(spark):
+    d = fresh_dir()
+    with open(os.path.join(d, "a.csv"), "w", encoding="utf-8") as f:
+        f.write('a,b\n"two\nlines","a ""quote"", and a comma"\nplain,x\n')
+    with open(os.path.join(d, "b.csv"), "w") as f:
+        f.write('a^b\n"1\n2"^"^"\n')
+    rows = files.read_csv_text(spark, os.path.join(d, "a.csv"), ["a", "b"]).collect()
+    assert [tuple(r) for r in rows] == [("two\nlines", 'a "quote", and a comma'), ("plain", "x")]
+    caret = files.read_csv_text(spark, os.path.join(d, "b.csv"), ["a", "b"], sep="^").collect()
+    assert [tuple(r) for r in caret] == [("1\n2", "^")]
+    empty = os.path.join(d, "empty.csv")
+    open(empty, "w").close()
+    for line_breaks in (True, False):
+        df = files.read_or_empty(spark, lambda: files.read_csv_text(spark, empty, ["a", "b"], ",", line_breaks), ["a", "b"])
+        assert df.count() == 0 and df.columns == ["a", "b"]

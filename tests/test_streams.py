@@ -80,3 +80,19 @@ def test_replayed_batch_does_not_double_rows(spark):
     snap(counts, 4)
     assert sorted(tuple(r) for r in current_snapshot(spark, os.path.join(root, "months")).collect()) == \
         [("2024-07", 3), ("2024-08", 1)]
+
+
+def test_events_are_judged_by_the_time_they_arrive(spark, monkeypatch):
+    from tessera.plans import shop_contracts
+    from tessera.streaming.events import _verdict_writer
+
+    # A made-up event of 10 May, which arrives on that day in a stream started on 1 May.
+    event = spark.createDataFrame([("1", "1", "login", "2025-05-10 12:00:00", None)],
+                                  "event_id string, customer_id string, event_type string, event_timestamp string, "
+                                  "product_id string")
+    sink, now = os.path.join(tempfile.mkdtemp(prefix="tessera-run-"), "sink"), ["2025-05-01 00:00:00"]
+    monkeypatch.setattr(shop_contracts, "clock", lambda as_of=None: as_of or now[0])
+    write = _verdict_writer(sink, None)
+    now[0] = "2025-05-10 12:00:00"
+    write(event, 0)
+    assert current_clean_events(spark, sink).count() == 1
