@@ -2,13 +2,14 @@
 
 Email addresses, phone numbers, card numbers that pass their check digit, IPv4
 addresses, social security numbers, access tokens and names after a form of
-address are found by one pattern, and full names so found also where the text repeats
-them without a form of address. Each distinct value gets a replacement derived
+address are found by one pattern, and the names so found also where the text repeats
+them, or the family name alone, without a form of address. Each distinct value gets a replacement derived
 from a secret key: digits stay digits, letters stay letters of their case, card
 numbers keep a valid check digit, first and family names keep gender and script.
 The same value gets the same replacement everywhere. Replacements are checked
 against each other and against all values found, and drawn again on a collision,
-so different people stay different.
+so different people stay different. Short forms run out; after a few failed draws a
+replacement grows longer than what it replaces.
 
 Only documents in which something was found are joined with replacements.
 """
@@ -80,11 +81,13 @@ def _plain(value: Column) -> Column:
 
 
 def _mentions(titled: Column) -> Column:
-    """What to add to the pattern of a text so that its titled full names are found without their title too."""
+    """What to add to the pattern of a text so that its titled names are found without their title too."""
     names = F.transform(titled, lambda t: F.regexp_replace(t, f"^(?:{TITLE} )+", ""))
-    full = F.sort_array(F.filter(names, lambda n: n.contains(" ")), asc=False)  # longer names before their beginnings
-    either = F.array_join(F.transform(full, lambda n: F.concat(F.lit("\\Q"), n, F.lit("\\E"))), "|")
-    return F.when(F.size(full) > 0, F.concat(F.lit(r"|(?<![\p{L}\p{N}])(?:"), either, F.lit(r")(?![\p{L}\p{N}])"))
+    names = F.concat(names, F.transform(names, lambda n: F.substring_index(n, " ", -1)))  # family names alone
+    names = F.array_distinct(F.filter(names, lambda n: n.rlike(r"\p{L}{2}")))
+    names = F.sort_array(names, asc=False)  # longer names before their beginnings
+    either = F.array_join(F.transform(names, lambda n: F.concat(F.lit("\\Q"), n, F.lit("\\E"))), "|")
+    return F.when(F.size(names) > 0, F.concat(F.lit(r"|(?<![\p{L}\p{N}])(?:"), either, F.lit(r")(?![\p{L}\p{N}])"))
                   ).otherwise("")
 
 
@@ -140,6 +143,11 @@ def _candidate(key: str) -> Column:
     scrambled = F.array_join(F.transform(
         F.split(value, ""), lambda c, i: F.when((i < first) | (i >= F.length(value) - fixed), c).otherwise(other(c, i))),
         "")
+    more = F.col("attempt") - 3
+    added = F.when(more > 0, F.array_join(F.transform(F.sequence(F.lit(1), F.greatest(more, F.lit(1))), lambda i: F.when(
+        kind == "email", pick(letters, -i)).otherwise(pick("0123456789", -i))), "")).otherwise("")
+    grown = F.when(kind == "email", F.concat(added, scrambled)).when(
+        kind.isin("phone", "secret"), F.concat(scrambled, added)).otherwise(scrambled)
     stem = F.substring(scrambled, F.lit(1), F.length(value) - 1)
     card = F.concat(stem, F.pmod(10 - _luhn(F.concat(stem, F.lit("0"))) % 10, F.lit(10)).cast("string"))
     ip = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_number(key, i, 254) + 1).cast("string")),
@@ -156,7 +164,7 @@ def _candidate(key: str) -> Column:
     named = (F.when(value.rlike(r"\p{IsCyrillic}"), name("cyrillic")).when(value.rlike(r"\p{IsGreek}"), name("greek"))
              .otherwise(name("latin")))
     return (F.when(kind == "card", card).when(kind == "ip", ip)
-            .when(kind.isin("family", "first_f", "first_m", "first_n"), named).otherwise(scrambled))
+            .when(kind.isin("family", "first_f", "first_m", "first_n"), named).otherwise(grown))
 
 
 def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
@@ -182,8 +190,9 @@ def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
 
 
 def _dressed(shown: Column, surrogate: Column, kind: Column) -> Column:
-    """The surrogate in the case and punctuation of what it replaces."""
-    marks = F.when(kind == "email", surrogate).otherwise(_plain(surrogate))
+    """The surrogate in the case and punctuation of what it replaces; what it has grown by stays as it is."""
+    longer = F.greatest(F.length(surrogate) - F.length(F.when(kind == "email", shown).otherwise(_plain(shown))), F.lit(0))
+    marks = F.when(kind == "email", F.substring(surrogate, longer + 1, F.length(surrogate))).otherwise(_plain(surrogate))
 
     def char(c: Column, i: Column) -> Column:
         at = F.when(kind == "email", i + 1).otherwise(F.length(_plain(F.substring(shown, F.lit(1), i + 1))))
@@ -191,9 +200,12 @@ def _dressed(shown: Column, surrogate: Column, kind: Column) -> Column:
         return F.when(c.rlike(r"[^\p{L}\p{N}]"), c).when(c != F.lower(c), F.upper(new)).otherwise(new)
 
     as_written = F.array_join(F.transform(F.split(shown, ""), char), "")
+    grown = (F.when(kind == "email", F.concat(F.substring(surrogate, F.lit(1), longer), as_written))
+             .when(kind.isin("phone", "secret"), F.concat(as_written, F.substring(
+                 surrogate, F.length(surrogate) - longer + 1, longer))).otherwise(as_written))
     initials = shown.rlike(r"^\p{Lu}(?:\.|$)") & ~shown.rlike(r"\p{L}{2}")
     return (F.when(surrogate.isNull(), shown).when(kind == "ip", surrogate).when(initials, as_written)
-            .when(kind.isin("family", "first_f", "first_m", "first_n"), F.initcap(surrogate)).otherwise(as_written))
+            .when(kind.isin("family", "first_f", "first_m", "first_n"), F.initcap(surrogate)).otherwise(grown))
 
 
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
@@ -211,9 +223,12 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
              .select(F.md5("text").alias("_text_key"), "titled", "_mentions",
                      F.regexp_extract_all("text", pattern, F.lit(0)).alias("found")).where(F.size("found") > 0)
              .groupBy("_text_key").agg(*(F.first(c).alias(c) for c in ("titled", "_mentions", "found"))))
+    entity = F.col("entity")
+    mention = F.exists("titled", lambda t: t.endswith(F.concat(F.lit(" "), entity)))
+    kind = F.when(mention, "name").otherwise(_kind(entity))
     parts = (found.select("_text_key", "titled", "_mentions", F.posexplode("found").alias("match", "entity"))
              .select("_text_key", "_mentions", "match",
-                     F.posexplode(_parts(F.col("entity"), _kind(F.col("entity")), F.col("titled")))
+                     F.posexplode(_parts(entity, kind, F.col("titled")))
                      .alias("part", "p")).select("_text_key", "_mentions", "match", "part", "p.*"))
     parts = stored(parts, "personal-data")
     surrogates = distinct_surrogates(parts.where("kind != 'as_is' and value != ''"), key)
@@ -222,15 +237,18 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     pieces = F.array_sort(F.collect_list(F.struct("match", "part", new.alias("new"))))
     replaced = (parts.join(surrogates, ["kind", "value"], "left").groupBy("_text_key")
                 .agg(pieces.alias("_pieces"), F.first("_mentions").alias("_mentions")))
-    between = F.split(text, pattern, -1)
+    # The row travels as one column, so that no column of its own can clash with those used here.
+    row = F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("_row")
+    between = F.split(F.col("_text"), pattern, -1)
     woven = F.concat(between[0], F.array_join(F.transform(
         F.col("_pieces"), lambda p, i: F.concat(
             p["new"],
             F.when((i == F.size("_pieces") - 1) | (F.get("_pieces", i + 1)["match"] != p["match"]),
                    F.element_at(between, p["match"] + 2)).otherwise(F.lit("")))), ""))
     has = F.coalesce(text.rlike(HINT) & text.rlike(ENTITY), F.lit(False))
-    changed = (docs.where(has).withColumn("_text_key", F.md5(text)).join(replaced, "_text_key")
-               .withColumn(text_col, woven).select(*docs.columns))
+    changed = (docs.where(has).select(row, text.alias("_text"), F.md5(text).alias("_text_key"))
+               .join(replaced, "_text_key").select(F.col("_row").withField(f"`{text_col}`", woven).alias("_row"))
+               .select("_row.*"))
     return docs.where(~has).unionByName(changed)
 
 

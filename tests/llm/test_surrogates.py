@@ -105,3 +105,28 @@ def test_documents_lose_their_addresses(spark, sf_dir):
         if not re.search(r"\d", text):
             assert after[i] == text
     assert replace_personal_data(docs.limit(0), "k").count() == 0
+
+
+def test_family_names_are_replaced_where_they_stand_alone(spark):
+    new = replaced(spark, "Mr Carl Lind spoke. Lind then left Linden.", "Dr Weber came. Later Weber's dog left.")
+    word = "([A-Z][a-z]{3,})"
+    first, second = (re.fullmatch(p, t) for p, t in zip(
+        (rf"Mr {word} {word} spoke\. {word} then left Linden\.", rf"Dr {word} came\. Later {word}'s dog left\."), new))
+    assert first and first[2] == first[3] != "Lind"
+    assert second and second[1] == second[2] != "Weber"
+
+
+def test_short_forms_that_run_out_grow(spark):
+    few = [(i, f"see {c}@k.de!") for i, c in enumerate("0123456789abcdefghijklmnopqrstuvwxyz")]  # all of one form
+    few += [(100 + i, f"see {a}@{b}.de!") for i, (a, b) in enumerate((a, b) for a in "012345" for b in "abcdefghijklmnopqrst")]
+    rows = replace_personal_data(spark.createDataFrame(few, "doc_id long, text string").repartition(3), "k").collect()
+    texts = {r.text for r in rows}
+    assert len(texts) == len({t for _, t in few}) and not texts & {t for _, t in few}
+    assert all(re.fullmatch(r"see [a-z]*[a-z0-9]@[a-z]\.de!", t) for t in texts)
+
+
+def test_columns_with_the_names_of_helpers_stay(spark):
+    schema = "_pieces string, _mentions string, _text_key string, _row string, `a.b` string, text string"
+    docs = spark.createDataFrame([("p", "m", "t", "r", "x", "to a@b.org")] * 2 + [("p", "m", "t", "r", "x", None)], schema)
+    rows = replace_personal_data(docs, "k").collect()
+    assert [tuple(r)[:5] for r in rows] == [("p", "m", "t", "r", "x")] * 3 and len({r.text for r in rows}) == 2
