@@ -7,6 +7,7 @@ before it kept; its result is written and read again before the next begins.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,8 +32,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by surrogates, keyed by CORPUS_KEY where the environment has it."""
-    return replace_personal_data(docs, os.environ.get("CORPUS_KEY", "documents"))
+    """Replace personal data by surrogates.
+
+    Set CORPUS_KEY in the environment to a secret to get the same surrogates in every run;
+    without it a key is drawn that nobody can guess.
+    """
+    return replace_personal_data(docs, os.environ.get("CORPUS_KEY") or secrets.token_hex(32))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
