@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import join_heavy_apart
 from tessera.session import stored
 
 FEW_ARTISTS = 64
@@ -22,9 +23,9 @@ FEW_ARTISTS = 64
 
 def artist_listeners(listens: DataFrame, song_artists: DataFrame) -> DataFrame:
     """Distinct ``user_id, artist_id``: who has played a song credited to whom."""
-    heard = listens.select("user_id", "song_id").where(F.col("song_id").isNotNull()).distinct()
-    return heard.join(song_artists.select("song_id", "artist_id").distinct(), "song_id").select(
-        "user_id", "artist_id").distinct()
+    heard = stored(listens.select("user_id", "song_id").where(F.col("song_id").isNotNull()).distinct(), "heard-songs")
+    credits = song_artists.select("song_id", "artist_id").distinct()
+    return join_heavy_apart(heard, credits, "song_id").select("user_id", "artist_id").distinct()
 
 
 def _ranked(similar: DataFrame, k: int) -> DataFrame:
