@@ -20,7 +20,7 @@ from tessera.plans.shop_contracts import clock, products_contract
 from tessera.plans.shop_etl import ShopLoad, standardize_customers
 from tessera.plans.shop_publish import (cascade, ingest, load_summary, publish_quarantines, publish_shop_load,
                                         publish_tables, register_star_views)
-from tessera.plans.warehouse import TABLES, StarSchema, StoredStar
+from tessera.plans.warehouse import TABLES, StoredStar
 from tessera.session import scratch_path, stored, warehouse_path
 from tessera.streaming import events, listens
 from tessera.sources.sinks import latest_run
@@ -32,10 +32,6 @@ def shop_load(spark: SparkSession, data_dir: str, as_of: str | None = None, cach
     return ShopLoad(read_shop_tables(spark, data_dir), as_of=as_of, cache=cache)
 
 
-def star_schema(spark: SparkSession, data_dir: str, as_of: str | None = None) -> StarSchema:
-    return StarSchema(shop_load(spark, data_dir, as_of))
-
-
 def _source_state(spark: SparkSession, data_dir: str, as_of: str | None) -> str:
     return f"{table_state(spark, data_dir, list(SHOP_TABLES.values()))} {as_of or clock()[:10]}"
 
@@ -144,7 +140,7 @@ def quarantine_triage(spark: SparkSession, data_dir: str, as_of: str | None = No
 
 def star_table(name: str):
     def job(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
-        return getattr(star_schema(spark, data_dir, as_of), name)
+        return getattr(loaded_star(spark, data_dir, as_of), name)
     job.__doc__ = f"The {name} table of the shop star schema."
     job.__name__ = name
     return job
@@ -170,10 +166,10 @@ def top_customers_end_to_end(spark: SparkSession, data_dir: str, as_of: str | No
     """From raw customers, products and orders to the ten largest spenders.
 
     Only the three sources it needs are read: validation, the customer and
-    product checks of the cascade, then spend per surviving customer. The
-    validated sources stay cached for the other jobs of the session.
+    product checks of the cascade, then spend per surviving customer.
     """
     load = shop_load(spark, data_dir, as_of)
+    load.prepare(("customers", "products", "orders"))
     orders = load.survivors("orders")
     spend = orders.groupBy("customer_id").agg(
         F.sum(F.col("quantity") * F.col("unit_price")).alias("buy_sum"))
