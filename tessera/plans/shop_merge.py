@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.parse import parse_long
+from tessera.functions.text import strip_whitespace
 from tessera.operators.validation import TYPED, VALUE, essential, validate
 from tessera.plans.shop_contracts import (EVENT_TYPES, ORDER_CURRENCIES, ORDER_STATUSES, PAYMENT_CURRENCIES,
                                           PAYMENT_METHODS, PRODUCT_CATEGORIES, PRODUCT_CURRENCIES)
@@ -152,7 +153,7 @@ def repairs(source: str) -> dict[str, Column]:
     out = {}
     for column, values in ALLOWED_VALUES[source].items():
         known = F.create_map(*[F.lit(x) for v in values for x in (v.lower(), v)])
-        out[column] = F.coalesce(F.try_element_at(known, F.lower(F.trim(column))), F.col(column))
+        out[column] = F.coalesce(F.try_element_at(known, F.lower(strip_whitespace(F.col(column)))), F.col(column))
     for column in NUMBERS.get(source, ()):
         out[column] = F.translate(F.regexp_replace(column, r"(?U)\s", ""), ",", ".")
     return out

@@ -58,7 +58,7 @@ FIRST = {
     "products": [("1", "Lamp", " home", "1 299,50", "rub", "TRUE"), ("2", "Ball", "Sports", "5", "RUB", "TRUE"),
                  ("3", "Cup", "Home", "free", "RUB", "TRUE"), ("4", "Mug", "home", "5", "RUB", "TRUE"),
                  ("4", "Mug", "Home", "5", "RUB", "TRUE")],
-    "orders": [("1", "1", "1", "2", "5.0", "RUB", DAY, "completed"), ("2", "2", "2", "1", "7,5", "RUB", DAY, "Completed "),
+    "orders": [("1", "1", "1", "2", "5.0", "RUB", DAY, "completed"), ("2", "2", "2", "1", "7,5", "RUB", DAY, "Completed\t"),
                ("3", "3", "2", "1", "7", "RUB", DAY, "shipped"), ("4", "2", "2", "1", "7", "RUB", DAY, "shipped")],
     "payments": [("1", "1", "card", "10", "RUB", DAY), ("2", "2", "Card", "7", "RUB", DAY),
                  ("3", "3", "card", 'a,"\n^', "RUB", DAY)],
