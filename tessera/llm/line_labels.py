@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.words import map_batches, text_bytes
+from tessera.llm.words import drawn, map_batches, stored, text_bytes
 from tessera.sources.tables import read_table
 
 SYMBOLS = b"#*$%&|<>"
@@ -161,27 +161,30 @@ def fit_lines(features: np.ndarray, labels: np.ndarray, real: np.ndarray, steps:
 
 
 def train_line_model(docs: DataFrame, labels: DataFrame, sample_documents: int = 2000,
-                     sequence_lines: int = 64) -> LineModel:
+                     sequence_lines: int = 64, sample_sequences: int = 20_000) -> LineModel:
     """Fit the field on labelled documents.
 
-    At most ``sample_documents`` labelled documents are drawn, by a hash of their id.
-    All their lines are used, in sequences of up to ``sequence_lines``. Without any
-    labelled document, every line counts as content.
+    About ``sample_documents`` labelled documents are drawn, by a hash of their id. Their
+    lines are cut into sequences of up to ``sequence_lines``, of which ``sample_sequences``
+    or so are used, from all parts of the documents. Without any labelled document, every
+    line counts as content.
     """
-    drawn = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
-             .select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_documents))
+    chosen = drawn(labels.where(F.col("quality").isNotNull()), sample_documents).select("doc_id", "quality")
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [line_features(t.split(b"\n"))[0] for t in text_bytes(batch.column(0))]
-        return pa.record_batch([pa.array([f.astype(np.uint8).tobytes() for f in found], pa.binary()),
-                                batch.column(1).cast(pa.int32())], ["features", "quality"])
-
-    rows = map_batches(docs.join(F.broadcast(drawn), "doc_id").select("text", "quality"), run,
-                       "features binary, quality int").collect()
-    known = [(np.frombuffer(r.features, np.uint8).reshape(-1, len(FEATURES)), r.quality) for r in rows if r.features]
+        found = [(f[i:i + sequence_lines].astype(np.uint8).tobytes(), quality)
+                 for t, quality in zip(text_bytes(batch.column(0)), batch.column(1).to_pylist())
+                 for f in [line_features(t.split(b"\n"))[0]] for i in range(0, len(f), sequence_lines)]
+        return pa.record_batch([pa.array([f for f, _ in found], pa.binary()),
+                                pa.array([q for _, q in found], pa.int32())], ["features", "quality"])
+
+    sequences = stored(map_batches(docs.join(F.broadcast(chosen), "doc_id").select("text", "quality"), run,
+                                   "features binary, quality int")
+                       .withColumn("row", F.monotonically_increasing_id()), "line-sequences")
+    known = [(np.frombuffer(r.features, np.uint8).reshape(-1, len(FEATURES)), r.quality)
+             for r in drawn(sequences, sample_sequences, "row").collect()]
     if not known:
         return LineModel(np.eye(len(FEATURES), dtype=np.float32)[0], np.zeros(2), np.zeros((2, 2)))
-    known = [(x[i:i + sequence_lines], quality) for x, quality in known for i in range(0, len(x), sequence_lines)]
     known.sort(key=lambda r: (r[1], r[0].tobytes()))
     t = max(len(x) for x, _ in known)
     features = np.zeros((len(known), t, len(FEATURES)), np.float32)

@@ -5,6 +5,10 @@ mixture of good and bad. With the share of good text (the class prior), the erro
 bad text follows from the two: what the unlabelled text costs as "bad", less what its
 good part costs. A flexible model can push that difference below zero by fitting the
 examples themselves, so it is clipped there (non-negative unbiased risk).
+
+The prior is estimated from the same two kinds of text: among texts that look best to a
+first model, nearly all are good, so their share in unlabelled text over their share in
+good text is the share of good text (best bin estimation, Garg et al. 2021).
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.line_labels import FEATURES, line_features
-from tessera.llm.words import map_batches, text_bytes
+from tessera.llm.words import drawn, map_batches, text_bytes
 from tessera.sources.tables import read_table
 
 HIDDEN = 16
@@ -99,23 +103,34 @@ def fit_quality(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: i
     return QualityModel(mean, scale, *weights, prior)
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, sample_good: int = 15_000,
-                        sample_unlabelled: int = 15_000) -> QualityModel:
-    """Fit on ``docs``, trusting those that ``labels`` marks as good.
+def class_prior(good: np.ndarray, unlabelled: np.ndarray, doubt: float = 0.1) -> float:
+    """The share of good text among unlabelled text, from the scores a model gave to unseen texts of both kinds.
 
-    The sample is bounded: so many good and so many other documents at most, drawn by a
-    hash of their id; whether the others are good is not looked at. The class prior is
-    estimated over all labels, with one good and one bad text added.
+    The cut between the best texts and the others is where the upper bound of the estimate
+    is lowest. One good and one bad text are added, so the result lies between 0 and 1.
     """
-    counts = labels.agg(F.sum("quality"), F.count("quality")).first()
-    prior = ((counts[0] or 0) + 1) / (counts[1] + 2)
+    if not len(good) or not len(unlabelled):
+        return 0.5
+    cuts = np.unique(good)
+    of_good = 1 - np.searchsorted(np.sort(good), cuts) / len(good)
+    of_all = 1 - np.searchsorted(np.sort(unlabelled), cuts) / len(unlabelled)
+    error = np.sqrt(np.log(4 / doubt) / 2) * (len(good) ** -0.5 + len(unlabelled) ** -0.5)
+    best = np.argmin((of_all + error) / of_good)
+    return (min(1.0, of_all[best] / of_good[best]) * len(unlabelled) + 1) / (len(unlabelled) + 2)
 
-    def drawn(ids: DataFrame, n: int, good: bool) -> DataFrame:
-        order = F.xxhash64("doc_id", F.lit(good))
-        return (ids.where(F.col("doc_id").isNotNull()).select("doc_id").orderBy(order, "doc_id").limit(n).distinct()
-                .withColumn("good", F.lit(good)))
 
-    chosen = drawn(labels.where("quality = 1"), sample_good, True).unionByName(drawn(docs, sample_unlabelled, False))
+def train_quality_model(docs: DataFrame, labels: DataFrame, sample_good: int = 15_000,
+                        sample_unlabelled: int = 15_000) -> QualityModel:
+    """Fit on ``docs``, trusting those that ``labels`` marks as good; other labels are not read.
+
+    The sample is bounded: about so many good and so many unlabelled documents, drawn by a
+    hash of their id; whether the latter are good is not looked at. One half of it fits the
+    model whose scores of the other half give the class prior. Repeated rows count as often
+    as they come. Without good examples or documents every text scores 0.5.
+    """
+    chosen = (drawn(labels.where("quality = 1"), sample_good, seed=1).select("doc_id", F.lit(True).alias("good"))
+              .unionByName(drawn(docs, sample_unlabelled, seed=2).select("doc_id", F.lit(False).alias("good")))
+              .distinct())
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [text_features(t).tobytes() for t in text_bytes(batch.column(0))]
@@ -126,7 +141,10 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample_good: int = 1
     rows.sort(key=lambda r: (r.good, r.features))
     features = np.array([np.frombuffer(r.features, np.float32) for r in rows], float).reshape(-1, WIDTH)
     good = np.array([r.good for r in rows], bool)
-    return fit_quality(features[good], features[~good], prior)
+    good, unlabelled = features[good], features[~good]
+    first = fit_quality(good[::2], unlabelled[::2], 0.5)
+    prior = class_prior(first.score(good[1::2]), first.score(unlabelled[1::2]))
+    return fit_quality(good, unlabelled, prior)
 
 
 def quality_scores(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:

@@ -41,6 +41,16 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
     return df.mapInArrow(run, schema)
 
 
+def drawn(rows: DataFrame, n: int, key: str = "doc_id", seed: int = 0) -> DataFrame:
+    """About ``n`` of the rows that have a ``key``, chosen by its hash where they lie; all if there are fewer.
+
+    Rows that share a key are drawn together.
+    """
+    rows = rows.where(F.col(key).isNotNull())
+    total, fine = rows.count(), 1 << 40
+    return rows.where(F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(fine)) < n * fine // total) if n < total else rows
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 

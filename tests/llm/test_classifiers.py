@@ -4,7 +4,14 @@ import numpy as np
 import pytest
 
 from tessera.llm.languages import codewords, held_out_languages, predict_languages, train_languages
-from tessera.llm.text_quality import WIDTH, fit_quality, held_out_quality, quality_scores, train_quality_model
+from tessera.llm.text_quality import (
+    WIDTH,
+    class_prior,
+    fit_quality,
+    held_out_quality,
+    quality_scores,
+    train_quality_model,
+)
 from tessera.sources.tables import read_table
 
 
@@ -32,6 +39,23 @@ def test_risk_needs_no_bad_examples():
     assert model.score(good[2500:]).mean() > 0.9 and model.score(bad[500:]).mean() < 0.15
 
 
+def test_prior_is_the_share_of_good_text():
+    draw = np.random.default_rng(4)
+    for share in (0.1, 0.5, 0.9):
+        many = int(8000 * share)
+        unlabelled = np.concatenate([draw.normal(1, 1, many), draw.normal(-2, 1, 8000 - many)])
+        assert abs(class_prior(draw.normal(1, 1, 5000), unlabelled) - share) < 0.05
+    assert class_prior(np.zeros(0), np.zeros(5)) == 0.5 and 0 < class_prior(np.ones(1), np.zeros(9)) < 1
+
+
+def test_bad_labels_are_not_read(spark):
+    docs = spark.createDataFrame([(i, "a line of words. " * (i % 7 + 1)) for i in range(60)], "doc_id long, text string")
+    good = spark.createDataFrame([(i, 1) for i in range(0, 60, 7)], "doc_id long, quality int")
+    bad = spark.createDataFrame([(i, 0) for i in range(1, 60, 7)], "doc_id long, quality int")
+    models = [train_quality_model(docs, labels) for labels in (good, good.unionByName(bad))]
+    assert models[0].prior == models[1].prior and (models[0].inner == models[1].inner).all()
+
+
 def test_quality_of_odd_rows(spark, odd):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     model = train_quality_model(odd, none)
