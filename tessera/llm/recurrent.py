@@ -33,102 +33,124 @@ def unpack(flat: np.ndarray) -> dict[str, np.ndarray]:
     return {name: part.reshape(shape) for (name, shape), part in zip(SHAPES.items(), np.split(flat, cuts))}
 
 
-def _steps(net: dict, gates: np.ndarray, read: np.ndarray, state: np.ndarray, keep: bool = False):
-    """States after each step for the symbols ``read`` (steps, streams), and what training needs."""
-    steps, streams = read.shape
-    h = state.shape[1]
-    states, kept = np.empty((steps, streams, h), np.float32), []
-    fed = gates[read]
-    alive = (read != END).astype(np.float32)[:, :, None]
-    for t in range(steps):
+def _steps(net: dict, read: np.ndarray, state: np.ndarray, keep: bool = False):
+    """States after each step for the symbols ``read`` (steps, streams), and what training needs.
+
+    States lie with one row per unit and one column per stream, so that every gate is one
+    block of memory.
+    """
+    h = state.shape[0]
+    states, kept = np.empty((len(read), *state.shape), state.dtype), []
+    half = np.repeat(np.array([0.5, 0.5, 1], state.dtype), h)[:, None]  # the logistic function by way of tanh
+    embedded = net["embed"][read]
+    fed = (half * net["feed"].T) @ embedded.transpose(0, 2, 1)
+    fed += half * net["shift"][:, None]
+    alive = (read != END).astype(np.float32)
+    loop = half * net["loop"].T
+    for t in range(len(read)):
         before = state * alive[t]
-        looped = before @ net["loop"]
-        both = fed[t, :, :2 * h] + looped[:, :2 * h]
-        both *= 0.5  # the logistic function by way of tanh
+        looped = loop @ before
+        both = fed[t, :2 * h] + looped[:2 * h]
         np.tanh(both, out=both)
         both += 1
         both *= 0.5
-        new = both[:, h:] * looped[:, 2 * h:]
-        new += fed[t, :, 2 * h:]
+        new = both[h:] * looped[2 * h:]
+        new += fed[t, 2 * h:]
         np.tanh(new, out=new)
-        state = new - before
-        state *= both[:, :h]
+        state = np.subtract(new, before, out=states[t])
+        state *= both[:h]
         state += before
-        states[t] = state
         if keep:
-            kept.append((before, looped[:, 2 * h:], both, new))
-    return states, state, alive, kept
+            kept.append((before, looped[2 * h:], both, new))
+    return states, state, alive, embedded, kept
+
+
+def _soft(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per column, the logarithm of the chosen share; ``scores`` become exponentials, returned with their sums."""
+    np.minimum(scores, 60, out=scores)
+    np.maximum(scores, -60, out=scores)
+    at = scores[chosen, np.arange(len(chosen))]
+    np.exp(scores, out=scores)
+    total = np.ones(len(scores), scores.dtype) @ scores
+    return at - np.log(total), total
 
 
 def _choose(net: dict, states: np.ndarray, target: np.ndarray, grad: dict | None = None):
-    """Log-probabilities of ``target`` after ``states``; with ``grad``, also the slopes."""
-    members = net["to_member"].shape[2]
-    group, member = np.divmod(target, members)
-    n = len(target)
-
-    def soft(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        np.clip(scores, -60, 60, out=scores)
-        at = scores[np.arange(len(chosen)), chosen]
-        np.exp(scores, out=scores)
-        total = scores @ np.ones((scores.shape[1], 1), scores.dtype)
-        return at - np.log(total[:, 0]), total
-
-    scores = states @ net["to_class"] + net["class_shift"]
-    logs, total = soft(scores, group)
+    """Log-probabilities of ``target`` after ``states``, one column each; with ``grad``, also the slopes."""
+    classes, _, members = net["to_member"].shape
+    order = np.argsort((target // members).astype(np.int16), kind="stable")
+    states = states.take(order, axis=1)
+    group, member = np.divmod(target[order], members)
+    places = np.arange(len(target))
+    scores = net["to_class"].T @ states
+    scores += net["class_shift"][:, None]
+    logs, total = _soft(scores, group)
     back = None
     if grad is not None:
         scores /= -total
-        scores[np.arange(n), group] += 1
-        grad["to_class"] += states.T @ scores
-        grad["class_shift"] += scores.sum(axis=0)
-        back = scores @ net["to_class"].T
-    order = np.argsort(group.astype(np.int16), kind="stable")
-    cuts = np.searchsorted(group[order], np.arange(len(net["to_member"]) + 1))
+        scores[group, places] += 1
+        grad["to_class"] += states @ scores.T
+        grad["class_shift"] += scores.sum(axis=1)
+        back = net["to_class"] @ scores
+    cuts = np.searchsorted(group, np.arange(classes + 1)).tolist()
     for c, (a, b) in enumerate(zip(cuts, cuts[1:])):
         if a == b:
             continue
-        rows = order[a:b]
-        here, chosen = states[rows], member[rows]
-        scores = here @ net["to_member"][c] + net["member_shift"][c]
-        more, total = soft(scores, chosen)
-        logs[rows] += more
+        scores = net["to_member"][c].T @ states[:, a:b]
+        scores += net["member_shift"][c][:, None]
+        more, total = _soft(scores, member[a:b])
+        logs[a:b] += more
         if grad is not None:
             scores /= -total
-            scores[np.arange(b - a), chosen] += 1
-            grad["to_member"][c] += here.T @ scores
-            grad["member_shift"][c] += scores.sum(axis=0)
-            back[rows] += scores @ net["to_member"][c].T
-    return logs, back
+            scores[member[a:b], places[:b - a]] += 1
+            grad["to_member"][c] += states[:, a:b] @ scores.T
+            grad["member_shift"][c] += scores.sum(axis=1)
+            back[:, a:b] += net["to_member"][c] @ scores
+    place = np.empty_like(order)
+    place[order] = places
+    return logs[place], None if back is None else back.take(place, axis=1)
+
+
+def _columns(states: np.ndarray) -> np.ndarray:
+    """States of all steps and streams, one column each."""
+    return states.transpose(1, 0, 2).reshape(states.shape[1], -1)
 
 
 def window_slopes(net: dict, read: np.ndarray, target: np.ndarray, state: np.ndarray):
     """Log-likelihood of one window, its slope in every weight, and the state after it."""
-    h = state.shape[1]
-    gates = net["embed"] @ net["feed"] + net["shift"]
-    states, last, alive, kept = _steps(net, gates, read, state, keep=True)
+    h = state.shape[0]
+    states, last, alive, embedded, kept = _steps(net, read, state, keep=True)
     grad = {name: np.zeros_like(w) for name, w in net.items()}
-    logs, out = _choose(net, states.reshape(-1, h), target.ravel(), grad)
-    out = out.reshape(states.shape)
-    fed, looped = np.empty(read.shape + (3 * h,), np.float32), np.empty(read.shape + (3 * h,), np.float32)
+    logs, out = _choose(net, _columns(states), target.ravel(), grad)
+    out = out.reshape(h, *read.shape)
+    fed = np.empty((len(read), 3 * h, read.shape[1]), state.dtype)
     back = np.zeros_like(state)
     for t in range(len(read) - 1, -1, -1):
         before, into, both, new = kept[t]
-        back = back + out[t]
-        update, reset = both[:, :h], both[:, h:]
-        inner = back * update * (1 - new * new)
-        fed[t, :, :h] = back * (new - before) * update * (1 - update)
-        fed[t, :, h:2 * h] = inner * into * reset * (1 - reset)
-        fed[t, :, 2 * h:] = inner
-        looped[t, :, :2 * h] = fed[t, :, :2 * h]
-        looped[t, :, 2 * h:] = inner * reset
-        back = (back * (1 - update) + looped[t] @ net["loop"].T) * alive[t]
-    flat, symbols = fed.reshape(-1, 3 * h), read.ravel()
-    grad["loop"] = np.concatenate([k[0] for k in kept]).T @ looped.reshape(-1, 3 * h)
-    grad["shift"] = flat.sum(axis=0)
-    grad["feed"] = net["embed"][symbols].T @ flat
+        update, reset = both[:h], both[h:]
+        back += out[:, t]
+        inner = back * update
+        rest = back - inner
+        slope = fed[t]
+        np.multiply(rest, new - before, out=slope[:h])
+        slope[:h] *= update
+        inner *= 1 - new * new
+        slope[2 * h:] = inner
+        looped = slope.copy()
+        looped[2 * h:] *= reset
+        np.multiply(looped[2 * h:], into, out=slope[h:2 * h])
+        slope[h:2 * h] *= 1 - reset
+        looped[h:2 * h] = slope[h:2 * h]
+        grad["loop"] += before @ looped.T
+        back = net["loop"] @ looped
+        back += rest
+        back *= alive[t]
+    grad["shift"] = fed.sum(axis=(0, 2))
+    grad["feed"] = (fed @ embedded).sum(axis=0).T
+    symbols = read.ravel()
     order = np.argsort(symbols.astype(np.int16), kind="stable")
     seen, starts = np.unique(symbols[order], return_index=True)
-    grad["embed"][seen] = np.add.reduceat((flat @ net["feed"].T)[order], starts, axis=0)
+    grad["embed"][seen] = np.add.reduceat(_columns(net["feed"] @ fed).T[order], starts, axis=0)
     return float(logs.sum()), grad, last
 
 
@@ -146,7 +168,7 @@ def train(net: dict, symbols: np.ndarray, streams: int = 256, window: int = 32,
     whole = [a[:streams * length].reshape(streams, length).T for a in (before, symbols)]
     for _ in range(passes):
         for read, target in (whole, (before[len(symbols) - len(rest):, None], rest[:, None])):
-            state = np.zeros((read.shape[1], net["loop"].shape[0]), np.float32)
+            state = np.zeros((net["loop"].shape[0], read.shape[1]), np.float32)
             for t in range(0, len(read), window):
                 x, y = read[t:t + window], target[t:t + window]
                 _, grad, state = window_slopes(unpack(weights), x, y, state)
@@ -174,9 +196,8 @@ def log_probabilities(net: dict, symbols: np.ndarray, starts: np.ndarray, stream
         heapq.heappush(heap, (load + int(lengths[d]), i))
     places = sorted((np.concatenate(p) for p in dealt if p), key=len, reverse=True)
     sizes = np.array([len(p) for p in places])
-    gates = net["embed"] @ net["feed"] + net["shift"]
     before = np.concatenate([[END], symbols[:-1]])
-    state = np.zeros((len(places), net["loop"].shape[0]), np.float32)
+    state = np.zeros((net["loop"].shape[0], len(places)), np.float32)
     for t in range(0, int(sizes.max(initial=0)), window):
         active = int((sizes > t).sum())
         at = np.full((active, window), -1)
@@ -185,7 +206,7 @@ def log_probabilities(net: dict, symbols: np.ndarray, starts: np.ndarray, stream
             at[i, :len(part)] = part
         at = at[:, :min(window, int(sizes[0]) - t)].T
         real = at.ravel() >= 0
-        states, state, _, _ = _steps(net, gates, before[at], state[:active])
-        logs, _ = _choose(net, states.reshape(real.size, -1)[real], symbols[at.ravel()[real]])
+        states, state, *_ = _steps(net, before[at], state[:, :active])
+        logs, _ = _choose(net, _columns(states)[:, real], symbols[at.ravel()[real]])
         out[at.ravel()[real]] = logs
     return out

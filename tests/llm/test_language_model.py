@@ -6,9 +6,17 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm import recurrent
-from tessera.llm.language_model import build_vocabulary, fit_network, held_out_scores, score_documents, word_counts
+from tessera.llm.language_model import (
+    build_vocabulary,
+    fit_network,
+    held_out_scores,
+    read_words,
+    score_documents,
+    word_counts,
+)
 
 
 def test_slopes_equal_differences():
@@ -16,7 +24,7 @@ def test_slopes_equal_differences():
     net = {k: v.astype(float) for k, v in recurrent.new_network().items()}
     read, target = draw.integers(0, 1024, (6, 3)), draw.integers(0, 1024, (6, 3))
     read[2, 1] = recurrent.END
-    state = draw.normal(size=(3, 24))
+    state = draw.normal(size=(24, 3))
     slopes = recurrent.window_slopes(net, read, target, state)[1]
     for name, slope in slopes.items():
         at = np.unravel_index(np.argmax(np.abs(slope)), slope.shape)
@@ -48,7 +56,7 @@ def test_counts_and_base_score(spark):
         for _ in range(60))]
     rows = [(t, i, 0.5) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows + rows[3:4], "text string, doc_id long, score double")
-    got = score_documents(docs, docs.where("doc_id < 40"), frequent_words=100).collect()
+    got = score_documents(docs, F.col("doc_id") < 40, frequent_words=100).collect()
     assert len(got) == len(rows) + 1
     lower = "".join(chr(c + 32 * (65 <= c <= 90)) for c in range(128))
 
@@ -62,14 +70,14 @@ def test_counts_and_base_score(spark):
         base = sum(math.log10((counts[w] + .1) / (total + .1 * (len(counts) + 1))) for w in words)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in counts for w in words), total)
         assert abs(r.base_score - base) < 1e-6 * max(1, -base) and r.score < 0
-    assert score_documents(docs.limit(0), docs).count() == 0
+    assert score_documents(docs.limit(0), F.lit(True)).count() == 0
 
 
 def test_every_part_of_a_text_changes_the_weights(spark):
     words = (["a"] * 40 + ["b"] * 20 + ["a"] * 40 + ["c"] * 20 + ["a"] * 8) * 256  # 256 streams of 128 words
     docs = spark.createDataFrame([(1, " ".join(words[:-1]))], "doc_id long, text string")
     vocabulary = build_vocabulary(word_counts(docs))
-    after = recurrent.unpack(fit_network(docs, vocabulary, first_passes=0))["embed"]
+    after = recurrent.unpack(fit_network(read_words(docs, vocabulary), first_passes=0))["embed"]
     moved = np.abs(after - recurrent.new_network()["embed"]).max(axis=1)
     assert all(moved[vocabulary.symbol[vocabulary.index[w]]] > 1e-4 for w in (b"a", b"b", b"c"))
 
