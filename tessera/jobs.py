@@ -15,7 +15,7 @@ from tessera.functions.parse import parse_timestamp
 from tessera.operators import forecast as forecasting
 from tessera.operators import profiling
 from tessera.operators.dedup import drop_exact_duplicates
-from tessera.plans import audience, identity, music, quality, shop_analysis, shop_reports
+from tessera.plans import audience, charts, identity, music, quality, shop_analysis, shop_reports
 from tessera.plans.shop_contracts import clock, products_contract
 from tessera.plans.shop_etl import ShopLoad, standardize_customers
 from tessera.plans.shop_publish import (cascade, ingest, load_summary, publish_quarantines, publish_shop_load,
@@ -335,6 +335,16 @@ def artist_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.artist_recommendations(listeners, related)
 
 
+def weekly_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred most played songs of each week, with their course over the weeks before."""
+    return charts.weekly_chart(*_music(spark, data_dir, "listens", "songs"))
+
+
+def artist_royalties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's part of every month's royalties, by plays and by listeners."""
+    return charts.artist_royalties(*_music(spark, data_dir, "listens", "song_artists"))
+
+
 # -- shop analyses --------------------------------------------------------
 
 def purchase_funnel(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ as views under their names; the tests run them next to the Spark jobs.
 from tessera.functions.standardize import CLEAN_EMAIL_SQL, CLEAN_PHONE_SQL, PARSE_TIMESTAMPS_SQL
 from tessera.operators.profiling import SHOP_COLUMN_PROFILE_SQL, SHOP_VALUE_COUNTS_SQL
 from tessera.plans.audience import ARTIST_RECOMMENDATIONS_SQL, RELATED_ARTISTS_SQL
+from tessera.plans.charts import ARTIST_ROYALTIES_SQL, WEEKLY_CHART_SQL
 from tessera.plans.identity import (
     FOLD_PRODUCT_NAMES_SQL,
     HOMOGLYPH_GROUPS_SQL,
@@ -46,6 +47,8 @@ def reference_sql() -> dict[str, str]:
         "impute_mean": IMPUTE_MEAN_SQL,
         "related_artists": RELATED_ARTISTS_SQL,
         "artist_recommendations": ARTIST_RECOMMENDATIONS_SQL,
+        "weekly_chart": WEEKLY_CHART_SQL,
+        "artist_royalties": ARTIST_ROYALTIES_SQL,
         "correlation": DURATION_PLAY_CORRELATION_SQL,
         "monthly_series": ARTIST_MONTHLY_SERIES_SQL,
         "clean_email": CLEAN_EMAIL_SQL,
