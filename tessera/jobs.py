@@ -208,6 +208,12 @@ def customers_without_orders_not_in(spark: SparkSession, data_dir: str, as_of: s
     return shop_reports.customers_without_orders_not_in(star.dim_customer, star.fact_orders)
 
 
+def customer_rfm(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Buying customers scored by how recently, how often and for how much they ordered."""
+    star = loaded_star(spark, data_dir, as_of)
+    return shop_reports.customer_rfm(star.fact_orders, star.dim_customer, star.dim_date)
+
+
 def revenue_series(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Monthly revenue series per product category and currency."""
     star = loaded_star(spark, data_dir, as_of)

@@ -8,9 +8,12 @@ reports break ties on the natural key so results are deterministic; Spark plans
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.profiling import exact_quantiles
+from tessera.session import stored
+
 
 def top_customers(fact_orders: DataFrame, dim_customer: DataFrame, k: int = 10) -> DataFrame:
     """The k customers with the largest summed order amount."""
@@ -77,3 +80,29 @@ def revenue_series(fact_orders: DataFrame, dim_product: DataFrame, dim_date: Dat
     return (joined.groupBy(F.concat_ws("|", "category", "currency").alias("series_id"),
                            F.trunc("full_date", "month").alias("ds"))
             .agg(F.sum("y").alias("y")))
+
+
+def _score(rows: DataFrame, column: str, count: int, groups: int = 5) -> Column:
+    """1 to ``groups``: one more for each cut below the value, so that equal values score alike.
+
+    ``count * i / groups`` values, rounded up, lie at or below cut ``i``.
+    """
+    if not count:
+        return F.lit(1)
+    places = [-(-count * i // groups) - 1 for i in range(1, groups)]
+    cuts = exact_quantiles(rows, column, [(p + 0.5) / max(count - 1, 1) for p in places]).first()
+    return sum((F.when(F.col(column) > cuts[f"_lo{i}"], 1).otherwise(0) for i in range(groups - 1)), F.lit(1))
+
+
+def customer_rfm(fact_orders: DataFrame, dim_customer: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Every customer with an order, scored from 1 to 5 by how recently, how often and for how much they ordered."""
+    per = fact_orders.groupBy("customer_key").agg(
+        F.max("order_date_key").alias("date_key"), F.count(F.lit(1)).alias("orders"),
+        F.round(F.sum("total_amount"), 2).cast("double").alias("amount"))
+    rows = stored(per.join(dim_customer.select("customer_key", "customer_id"), "customer_key")
+                  .join(dim_date.select("date_key", F.col("full_date").alias("last_order_date")), "date_key", "left")
+                  .withColumn("day", F.unix_date("last_order_date")), "customer-orders")
+    count = rows.count()
+    return rows.select("customer_id", "last_order_date", "orders", "amount",
+                       _score(rows, "day", count).alias("recency"), _score(rows, "orders", count).alias("frequency"),
+                       _score(rows, "amount", count).alias("monetary"))
