@@ -37,3 +37,13 @@ def test_related_artists_equal_all_pairs(spark):
         expected += [(u, i + 1, b, -s, n) for i, (s, b, n) in enumerate(best)]
     rows = artist_recommendations(links, related_artists(links)).collect()
     assert sorted((r.user_id, r.rank, r.artist_id, round(r.score, 9), r.reasons) for r in rows) == sorted(expected)
+
+
+def joins_of_listeners(df):
+    plan = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    return [line for line in plan if "Join" in line and "user_id" in line]
+
+
+def test_pairs_of_artists_are_not_shuffled(spark):
+    links = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 2), (2, 3)], "user_id long, artist_id long")
+    assert not joins_of_listeners(related_artists(links))
