@@ -46,4 +46,6 @@ def joins_of_listeners(df):
 
 def test_pairs_of_artists_are_not_shuffled(spark):
     links = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 2), (2, 3)], "user_id long, artist_id long")
-    assert not joins_of_listeners(related_artists(links))
+    related = related_artists(links)
+    assert not joins_of_listeners(related)
+    assert not joins_of_listeners(artist_recommendations(links, related))
