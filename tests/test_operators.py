@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.components import connected_components
+from tessera.operators.dedup import drop_exact_duplicates
 from tessera.operators.keys import dense_codes, with_dense_key
 from tessera.operators.profiling import numeric_summary
+from tessera.operators.validation import Contract, Field, validate
 
 
 def test_dense_keys_do_not_depend_on_partitioning(spark):
@@ -229,3 +231,14 @@ def test_not_in_form_is_emptied_by_a_null_key(spark):
     assert customers_without_orders_not_in(dim, facts).count() == 0
     no_null = facts.where("customer_key IS NOT NULL")
     assert sorted(r[0] for r in customers_without_orders_not_in(dim, no_null).collect()) == [2, 3]
+
+
+def test_unique_rule_reads_the_deduplicated_rows_as_they_are(spark):
+    """Another filter below the deduplication would have every row shuffled a second time."""
+    raw = spark.createDataFrame([("1", "a"), ("1", "a"), ("2", "a"), ("2", "b"), (None, "c")], "id string, name string")
+    contract = Contract("t", (Field("id", "bigint", unique=True), Field("name")), key="id")
+    judged = validate(drop_exact_duplicates(raw.repartition(2)), contract)
+    assert sorted((r.id or "", r.name, r.valid) for r in judged.collect()) == [
+        ("", "c", True), ("1", "a", True), ("2", "a", False), ("2", "b", False)]
+    plan = judged._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert [line for line in plan if "Filter" in line and "count" not in line] == []
