@@ -1,5 +1,6 @@
 """Positions over weeks with a gap, and shares of a month, on small logs made for the test."""
 
+import re
 from datetime import date, datetime
 
 import pytest
@@ -37,3 +38,10 @@ def test_every_month_is_shared_out(spark, sf_dir):
     shares = artist_royalties(read_table(spark, sf_dir, "listens"), read_table(spark, sf_dir, "song_artists"))
     for r in shares.groupBy("month").sum("by_plays", "by_listeners").collect():
         assert r[1:] == (pytest.approx(1), pytest.approx(1))
+
+
+def test_no_window_holds_all_artists_of_a_month(spark):
+    listens = spark.createDataFrame([(1, 1, 10, datetime(2024, 5, 31))], LISTENS)
+    shares = artist_royalties(listens, spark.createDataFrame([(10, 7)], "song_id long, artist_id long"))
+    plan = shares._jdf.queryExecution().toString()
+    assert "Window" in plan and not re.search(r"Window \[.*\], \[month#\d+\]\n", plan)
