@@ -94,3 +94,14 @@ def test_flagship_equals_star_schema_report(spark, folder):
     n = sorted(tuple(r) for r in jobs.customers_without_orders_not_in(spark, d).collect())
     e = sorted(tuple(r) for r in jobs.customers_without_orders(spark, d).collect())
     assert n == e
+
+
+def test_verdicts_shuffle_no_stored_rows(spark, sf_dir):
+    load = ShopLoad(read_shop_tables(spark, sf_dir), as_of="2025-07-01 00:00:00")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "30k")  # less than the events, more than the missing ids
+    try:
+        plan = load.stored_rows("events")._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
