@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.components import connected_components
 from tessera.operators.dedup import drop_exact_duplicates
-from tessera.operators.keys import dense_codes, with_dense_key
+from tessera.operators.keys import dense_codes, id_ranks, with_dense_key, with_rank
 from tessera.operators.profiling import numeric_summary
 from tessera.operators.validation import Contract, Field, validate
 
@@ -23,6 +23,24 @@ def test_dense_keys_do_not_depend_on_partitioning(spark):
         assert sorted((r["id"], r["k"]) for r in got) == [(v, n + 1) for n, v in enumerate(sorted(ids))]
 
 
+def test_ranks_of_ids_near_and_far_apart(spark):
+    ids = [-(2 ** 63), -65, -64, -1, 0, 1, 62, 63, 64, 127, 128, 10 ** 12, 2 ** 63 - 1, *range(1000, 3000, 3)]
+    random.Random(2).shuffle(ids)
+    ranks = id_ranks(spark.createDataFrame([(i,) for i in [*ids, None]], "id long").repartition(7), "id")
+    sought = spark.createDataFrame([(i,) for i in [*ids, 63, 2, 10 ** 12 + 1, 5000, None]], "id long")
+    expected = {v: n + 1 for n, v in enumerate(sorted(ids))}
+    got = with_rank(sought, "id", ranks, "k").collect()
+    assert len(got) == len(ids) + 5
+    assert all(r["k"] == expected.get(r["id"]) for r in got)
+
+
+def test_ranking_rows_by_id_sorts_and_moves_none(spark):
+    ranks = id_ranks(spark.range(100_000), "id")
+    assert ranks.count() == 100_000 // 64 + 1
+    plan = with_rank(spark.range(100_000), "id", ranks, "k")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "rangepartitioning" not in plan
+
+
 def test_dense_codes_from_zero_with_nulls_and_repeats(spark):
     df = spark.createDataFrame([("b",), ("a",), (None,), ("b",), ("c",)], "v string")
     got = {r["v"]: r["c"] for r in dense_codes(df, "v", "c").collect()}
