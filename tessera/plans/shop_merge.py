@@ -24,7 +24,7 @@ from tessera.functions.text import strip_whitespace
 from tessera.operators.validation import TYPED, essential, validate
 from tessera.plans.shop_contracts import (EVENT_TYPES, ORDER_CURRENCIES, ORDER_STATUSES, PAYMENT_CURRENCIES,
                                           PAYMENT_METHODS, PRODUCT_CATEGORIES, PRODUCT_CURRENCIES)
-from tessera.plans.shop_etl import PARENTS, RAW_PREFIX, RECORD_COLUMN, SOURCES, ShopLoad, validation_input
+from tessera.plans.shop_etl import PARENTS, RAW_PREFIX, RECORD_COLUMN, SOURCES, ShopLoad
 from tessera.plans.shop_publish import publish_shop_load
 from tessera.sources.sinks import committed_runs, every_run, latest_run, read_output
 from tessera.sources.tables import SHOP_COLUMNS, union
@@ -87,7 +87,7 @@ class MergedLoad(ChangedLoad):
     """Stored rows with the raw rows of a new delivery."""
 
     def validate_source(self, source: str) -> DataFrame:
-        contract, record = self.contract(source), RECORD_COLUMN[source]
+        record = RECORD_COLUMN[source]
         prefix = RAW_PREFIX if source == "customers" else ""
         raw = [prefix + c for c in SHOP_COLUMNS[source]]
         held = self.held(source)
@@ -95,14 +95,13 @@ class MergedLoad(ChangedLoad):
         again = held.where(early).select(*[F.col(prefix + c).alias(c) for c in SHOP_COLUMNS[source]])
         held = held.where(~early)
 
-        new = self._keep(essential(validate(
-            validation_input(source, self.raw[source].unionByName(again, allowMissingColumns=True)),
-            contract, unique=False)))
-        # Stored rows matter to the delivery only where it has their id. Ids alone are shuffled to find those;
-        # text that is no number goes by its hash, since rows are compared in full afterwards.
-        found = F.coalesce(parse_long(record), F.xxhash64(record)).alias("_pk")
+        new = union([*self.distinct_rows(source, self.raw[source].unionByName(again, allowMissingColumns=True))])
+        # Stored rows matter to the delivery only where it has their id. Ids alone are shuffled to find those,
+        # and rows are compared in full afterwards.
+        found = self.id_number(source).alias("_pk")
         shared = self._keep(new.select(found).distinct().join(held.select(found), "_pk", "left_semi"))
-        same = self._keep(self._flag(held.select(record, *raw), found, shared, "_shared").where("_shared")
+        stored_text = held.select(record, TYPED + self.contract(source).key, *raw)
+        same = self._keep(self._flag(stored_text, found, shared, "_shared").where("_shared")
                           .select(parse_long(record).alias("_id"), *raw))
         new = new.alias("n").join(same.alias("s"), [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in raw],
                                   "left_anti")

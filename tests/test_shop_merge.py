@@ -24,6 +24,20 @@ def table(spark, root, name, run_id):
     return Counter(map(str, df.select(*sorted(df.columns)).collect()))
 
 
+def test_only_rows_whose_id_comes_again_are_compared(spark):
+    # Made-up products: a copy, ids that are equal as numbers, copies without a number or an id, single rows.
+    ids = ["1", "1", "2", " 2", "x", "x", None, None, *map(str, range(100, 150))]
+    raw = spark.createDataFrame([(i, "Lamp", "Other", "5", "EUR", "TRUE") for i in ids],
+                                ", ".join(f"{c} string" for c in SHOP_COLUMNS["products"]))
+    load = ShopLoad({"products": raw}, as_of=NOW)
+    single, shared = load.distinct_rows("products", raw)
+    assert sorted(int(r.product_id) for r in single.collect()) == list(range(100, 150))
+    assert Counter(r.product_id for r in shared.collect()) == Counter(["1", "2", " 2", "x", None])
+    whole = ShopLoad({"products": raw}, as_of=NOW, cache=False)
+    assert Counter(map(str, load.validated("products").collect())) == \
+        Counter(map(str, whole.validated("products").collect()))
+
+
 @pytest.mark.parametrize("folder", ["odd"])
 def test_merged_deliveries_equal_a_full_load(spark, folder):
     raw = read_shop_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
